@@ -265,11 +265,13 @@ def count_triples(triples: DataFrame, *group: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-TRIPLE_ORDER = [F.desc("n"), F.asc("subject"), F.asc("relation"), F.asc("object")]
+def triple_order() -> list[Column]:
+    """Most frequent first, ties ascending by subject, relation and object."""
+    return [F.desc("n"), F.asc("subject"), F.asc("relation"), F.asc("object")]
 
 
 def top_relation_triples(sentences: DataFrame, d: Dictionaries, k: int = 20) -> DataFrame:
     """(rank, subject, relation, object, n): the k most frequent triples, ties ascending by
     subject, relation and object."""
-    ranked = top_k(count_triples(relation_triples(sentences, d)), k, TRIPLE_ORDER)
+    ranked = top_k(count_triples(relation_triples(sentences, d)), k, triple_order())
     return ranked.select(F.col("rank").cast("int"), "subject", "relation", "object", "n")

@@ -8,7 +8,6 @@ temporary folder, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -24,6 +23,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # pandas warns on every per-key output that holds a null; the warning is harmless
+    "spark.executorEnv.PYTHONWARNINGS": "ignore::FutureWarning",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -117,7 +118,3 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [str(s.getPath().getName()) for s in fs.listStatus(hpath)]
-
-
-def env_path(name: str, default: str | None = None) -> str | None:
-    return os.environ.get(name, default)
