@@ -18,15 +18,15 @@ from tessera.sources.tables import SOCIAL_POSTS
 
 def read_post_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                      file_format: str = "parquet", glob: str | None = None) -> DataFrame:
-    """Stream the post files landing under ``path`` with the declared post schema; each
-    file is taken once (the query's checkpoint records which ones were)."""
-    reader = spark.readStream.schema(SOCIAL_POSTS).format(file_format)
+    """Stream the post files landing anywhere under ``path`` with the declared post
+    schema; each file is taken once (the query's checkpoint records which ones were)."""
+    reader = (spark.readStream.schema(SOCIAL_POSTS).format(file_format)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    # keep only the declared columns (a key=value folder layout would add its own)
-    return reader.load(path).select(*SOCIAL_POSTS.fieldNames())
+    return reader.load(path)
 
 
 class FirstDeliveries:
