@@ -3,7 +3,7 @@
 Fields are taken by position and as exact text: no quoting, trimming or header handling.
 Three parsing rules exist because the jobs disagree on what a rating is:
 
-- ``valid_rating_line``: the clean rule, a half-star rating 0.5..5.0 and numeric ids and time;
+- ``clean_line_rating``: the clean rule, a half-star rating 0.5..5.0 and numeric ids and time;
 - ``lenient_int_rating``: an optionally signed ASCII integer, anything else is 0 and flagged;
 - ``strict_decimal_rating``: any decimal number, anything else fails the job.
 """
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tessera.functions.text import strip_one_cr
 
 ASCII_DIGITS = r"^[0-9]+\z"
+# A clean line: digits, digits, digits with an optional fraction, digits; one trailing CR.
+CLEAN_LINE = r"^[0-9]+,[0-9]+,([0-9]+(?:\.[0-9]+)?),[0-9]+\r?\z"
+HALF_STARS = [i / 2 for i in range(1, 11)]
 HALF_STAR_TEXT = r"^[0-9]+(\.[0-9]+)?\z"
 SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
@@ -60,15 +63,18 @@ def half_star_value(text) -> Column:
     return F.when(ok, value)
 
 
-def valid_rating_line(parts) -> Column:
-    """True when the line has exactly 4 fields, numeric user, movie and time fields and a
-    half-star rating."""
-    p = _col(parts)
-    return ((F.size(p) == 4)
-            & field(p, 1).rlike(ASCII_DIGITS)
-            & field(p, 2).rlike(ASCII_DIGITS)
-            & field(p, 4).rlike(ASCII_DIGITS)
-            & half_star_value(field(p, 3)).isNotNull())
+def clean_line_rating(line) -> Column:
+    """The rating of a clean line as DOUBLE, else null. One regular expression checks
+    the whole line (field count, numeric ids and time, the rating's shape) and captures
+    the rating; the value must be one of the half stars 0.5..5.0."""
+    value = F.regexp_extract(_col(line), CLEAN_LINE, 1).try_cast("double")
+    return F.when(value.isin(*HALF_STARS), value)
+
+
+def is_clean_line(line) -> Column:
+    """True for a clean line (see :func:`clean_line_rating`), false otherwise."""
+    value = F.regexp_extract(_col(line), CLEAN_LINE, 1).try_cast("double")
+    return F.coalesce(value.isin(*HALF_STARS), F.lit(False))
 
 
 def lenient_int_rating(text) -> Column:

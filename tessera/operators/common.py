@@ -36,6 +36,22 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return df
 
 
+def explode_all(df: DataFrame, array: Column, name: str, *keep, pos: str | None = None) -> DataFrame:
+    """One row per element of ``array`` (named ``name``, with its 0-based index as ``pos``
+    when asked) carrying the ``keep`` columns; empty and null arrays give no rows.
+
+    Written as an outer explode followed by a null filter above it. A plain explode lets
+    the optimizer add a "non-empty array" filter below the generator, which evaluates the
+    whole array expression (regular expressions, name matching) a second time per row.
+    Elements are never null here, so the filter only removes the outer explode's rows.
+    """
+    if pos:
+        gen = F.posexplode_outer(array).alias(pos, name)
+    else:
+        gen = F.explode_outer(array).alias(name)
+    return df.select(*keep, gen).where(F.col(name).isNotNull())
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first k rows in ``order`` with a 1-based rank. Spark plans this as a
     TakeOrderedAndProject: each task keeps its own top k, so nothing big is sorted."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import sentences as sentence_array
 from tessera.functions.text import WORD_RUN_PATTERN, word_runs
-from tessera.operators.common import collect_small, top_k
+from tessera.operators.common import collect_small, explode_all, top_k
 
 # Upper bounds for dictionaries inlined into expressions.
 LEXICON_MAX = 200_000
@@ -93,8 +93,8 @@ def sentence_rows(posts: DataFrame, *keep) -> DataFrame:
     0, with its word runs (case kept). ``keep`` may hold per-post columns or expressions,
     which every sentence row of the post carries along, so per-post figures never need a
     join back."""
-    return (posts.select("post_id", *keep,
-                         F.posexplode(sentence_array("text")).alias("sent_idx", "sentence"))
+    return (explode_all(posts, sentence_array("text"), "sentence", "post_id", *keep,
+                        pos="sent_idx")
             .withColumn("sent_idx", F.col("sent_idx").cast("int"))
             .withColumn("tokens", word_runs("sentence")))
 
@@ -145,7 +145,7 @@ def lemma_of(token: Column, lemmas: Column) -> Column:
 
 def lemma_table(sentences: DataFrame, lemmas: Column) -> DataFrame:
     """(post_id, sent_idx, pos, token, lemma): base form of every word."""
-    return (sentences.select("post_id", "sent_idx", F.posexplode("tokens").alias("pos", "token"))
+    return (explode_all(sentences, F.col("tokens"), "token", "post_id", "sent_idx", pos="pos")
             .select("post_id", "sent_idx", F.col("pos").cast("int"), "token",
                     lemma_of(F.col("token"), lemmas).alias("lemma")))
 
@@ -184,7 +184,7 @@ def with_mentions(sentences: DataFrame, gazetteer: Column, name: str = "mentions
 def entity_mentions(sentences: DataFrame, gazetteer: Column) -> DataFrame:
     """(post_id, sent_idx, pos, n_tokens, entity, entity_type): one row per mention."""
     return (with_mentions(sentences, gazetteer)
-            .select("post_id", "sent_idx", F.explode("mentions").alias("_m"))
+            .transform(lambda df: explode_all(df, F.col("mentions"), "_m", "post_id", "sent_idx"))
             .select("post_id", "sent_idx", F.col("_m.pos").cast("int").alias("pos"),
                     F.col("_m.n_tokens").cast("int").alias("n_tokens"),
                     F.col("_m.entity").alias("entity"),
@@ -201,7 +201,7 @@ def person_mentions(posts: DataFrame, lexicon: Column, gazetteer: Column,
                           .alias("sentiment"))
     rows = with_mentions(sentence_rows(scored, "sentiment", *keep), gazetteer)
     persons = F.filter("mentions", lambda m: m["entity_type"] == F.lit("PERSON"))
-    return rows.select("post_id", *keep, F.explode(persons).alias("_m"), "sentiment") \
+    return explode_all(rows, persons, "_m", "post_id", *keep, "sentiment") \
         .select("post_id", *keep, F.col("_m.entity").alias("person"), "sentiment")
 
 
@@ -255,7 +255,7 @@ def with_triples(sentences: DataFrame, d: Dictionaries, name: str = "triples") -
 def relation_triples(sentences: DataFrame, d: Dictionaries) -> DataFrame:
     """(post_id, sent_idx, subject, relation, object), neither counted nor deduplicated."""
     return (with_triples(sentences, d)
-            .select("post_id", "sent_idx", F.explode("triples").alias("_t"))
+            .transform(lambda df: explode_all(df, F.col("triples"), "_t", "post_id", "sent_idx"))
             .select("post_id", "sent_idx", "_t.subject", "_t.relation", "_t.object"))
 
 

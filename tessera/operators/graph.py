@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import hashtag_set, pairs_within
+from tessera.operators.common import explode_all
 from tessera.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 64
@@ -57,7 +58,7 @@ def hashtag_links(posts: DataFrame, min_posts: int = 3) -> DataFrame:
     """(tag_a, tag_b): tag pairs (bare '#' excluded) carried together by at least
     ``min_posts`` distinct posts."""
     sets = posts.select(F.filter(hashtag_set("text"), lambda t: t != F.lit("#")).alias("_s"))
-    pairs = sets.where(F.size("_s") >= 2).select(F.explode(pairs_within("_s")).alias("_p"))
+    pairs = explode_all(sets.where(F.size("_s") >= 2), pairs_within("_s"), "_p")
     return (pairs.groupBy(F.col("_p.a").alias("tag_a"), F.col("_p.b").alias("tag_b"))
             .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_posts)
             .select("tag_a", "tag_b"))

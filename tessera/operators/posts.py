@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import hashtag_set, hashtag_tokens, lower_word_runs, pairs_within
-from tessera.operators.common import collect_small
+from tessera.operators.common import collect_small, explode_all
 
 # Phrase lists are tracking configuration; up to this many are inlined into the filter
 # expression, larger lists are matched with a join.
@@ -80,7 +80,7 @@ def phrase_matches(posts: DataFrame, phrases: DataFrame, *keep: str) -> DataFram
     words = lower_word_runs(F.col("text"))
     hits = F.array(*[F.when(_has_all(words, ts), F.lit(pid)) for pid, ts in terms]) \
         if terms else F.array().cast("array<int>")
-    return (posts.select(*keep, F.explode(F.array_compact(hits)).alias("phrase_id"))
+    return (explode_all(posts, F.array_compact(hits), "phrase_id", *keep)
             .select(*keep, F.col("phrase_id").cast("int")))
 
 
@@ -95,7 +95,7 @@ def format_post_lines(posts: DataFrame) -> DataFrame:
 
 def extract_hashtags(posts: DataFrame, *keep: str) -> DataFrame:
     """(post_id, keep..., pos, tag): every hashtag occurrence, exactly as written."""
-    return (posts.select("post_id", *keep, F.explode(hashtag_tokens("text")).alias("_t"))
+    return (explode_all(posts, hashtag_tokens("text"), "_t", "post_id", *keep)
             .select("post_id", *keep, F.col("_t.pos").alias("pos"), F.col("_t.tag").alias("tag")))
 
 
@@ -109,14 +109,14 @@ def post_tag_counts(text: Column) -> Column:
 def hashtag_counts_total(posts: DataFrame) -> DataFrame:
     """(tag, n, n_posts): occurrences and distinct posts per tag. Posts are unique, so
     each post contributes its own (tag, count) pairs and one shuffle on tag suffices."""
-    per_post = posts.select(F.explode(post_tag_counts(F.col("text"))).alias("_t"))
+    per_post = explode_all(posts, post_tag_counts(F.col("text")), "_t")
     return per_post.groupBy(F.col("_t.tag").alias("tag")).agg(
         F.sum("_t.n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_posts"))
 
 
 def post_tag_sets(posts: DataFrame, *keep: str) -> DataFrame:
     """(post_id, keep..., tag): each distinct tag of each post once."""
-    return posts.select("post_id", *keep, F.explode(hashtag_set("text")).alias("tag"))
+    return explode_all(posts, hashtag_set("text"), "tag", "post_id", *keep)
 
 
 def hashtag_counts_per_day(posts: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
     length), then counted with a partial aggregate; posts are never paired with posts.
     """
     sets = posts.select(hashtag_set("text").alias("_s")).where(F.size("_s") >= 2)
-    pairs = sets.select(F.explode(pairs_within("_s")).alias("_p"))
+    pairs = explode_all(sets, pairs_within("_s"), "_p")
     return (pairs.groupBy(F.col("_p.a").alias("tag_a"), F.col("_p.b").alias("tag_b"))
             .agg(F.count(F.lit(1)).alias("n_posts")))
 

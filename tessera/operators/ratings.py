@@ -155,12 +155,11 @@ def repeated_user_movie_ratings(lines: DataFrame) -> DataFrame:
 
 def rating_file_report(lines: DataFrame) -> DataFrame:
     """Per file: lines, blank, header, valid and invalid lines, and CRLF use."""
-    parts = R.fields("line")
     flagged = lines.select(
         "file_path",
         (strip_one_cr("line") == F.lit("")).alias("_blank"),
-        R.is_header_line(parts).alias("_header"),
-        R.valid_rating_line(parts).alias("_valid"),
+        F.lower(F.substring_index("line", ",", 1)).isin(*R.HEADER_FIRST_FIELDS).alias("_header"),
+        R.is_clean_line("line").alias("_valid"),
         F.col("line").endswith("\r").alias("_cr"))
     def as_int(c):
         return F.sum(F.col(c).cast("int")).cast("bigint")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import whitespace_words
+from tessera.operators.common import explode_all
 
 
 def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -27,7 +28,7 @@ def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.02) -> DataF
 
 def heavy_hitter_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
     """(word, n_est, total_words): words making up at least ``support`` of all words."""
-    counts = (lines.select(F.explode(whitespace_words("line")).alias("word"))
+    counts = (explode_all(lines, whitespace_words("line"), "word")
               .groupBy("word").agg(F.count(F.lit(1)).alias("n_est")))
     total = counts.agg(F.sum("n_est").alias("t")).scalar()
     return (counts.where(F.col("n_est") >= F.lit(support) * total)

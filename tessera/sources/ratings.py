@@ -46,13 +46,13 @@ def valid_ratings(lines: DataFrame, *keep: str) -> DataFrame:
     """The clean ratings of a set of lines: ``user_id, movie_id, rating DOUBLE,
     rated_at BIGINT`` (epoch seconds) plus ``keep`` columns, for lines passing the
     half-star rule. Ids stay text."""
-    return (lines.select(*keep, R.fields("line").alias("_f"))
-            .where(R.valid_rating_line("_f"))
-            .select(*keep,
-                    R.field("_f", 1).alias("user_id"),
-                    R.field("_f", 2).alias("movie_id"),
-                    R.half_star_value(R.field("_f", 3)).alias("rating"),
-                    R.field("_f", 4).try_cast("bigint").alias("rated_at")))
+    clean = lines.where(R.is_clean_line("line"))
+    parts = F.split(strip_one_cr("line"), ",", 4)
+    return clean.select(*keep,
+                        F.get(parts, 0).alias("user_id"),
+                        F.get(parts, 1).alias("movie_id"),
+                        F.get(parts, 2).cast("double").alias("rating"),
+                        F.get(parts, 3).try_cast("bigint").alias("rated_at"))
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:

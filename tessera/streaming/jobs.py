@@ -26,7 +26,7 @@ from tessera.functions.ratings import nonempty
 from tessera.functions.text import whitespace_words
 from tessera.operators import enrich as E
 from tessera.operators import posts as P
-from tessera.operators.common import top_k_per_group
+from tessera.operators.common import explode_all, top_k_per_group
 from tessera.session import list_files, path_exists
 from tessera.sources.tables import read_table
 from tessera.sources.text_files import text_stream
@@ -152,7 +152,7 @@ class _NlpSink(BatchTableSink):
         try:
             if "persons" in self.wanted:
                 persons = F.filter("mentions", lambda m: m["entity_type"] == F.lit("PERSON"))
-                (rows.select("post_id", F.explode(persons).alias("_m"), "sentiment")
+                (explode_all(rows, persons, "_m", "post_id", "sentiment")
                  .select("post_id", F.col("_m.entity").alias("person"), "sentiment")
                  .write.mode("overwrite").parquet(f"{self.root}/persons/batch_id={batch_id}"))
             if "triples" in self.wanted:
@@ -334,7 +334,7 @@ def stream_top_relation_triples(spark: SparkSession, cfg: StreamConfig, k: int =
         timed = P.with_interval(tracked(b), "received_at", interval_s)
         rows = E.sentence_rows(timed, "window_start")
         return E.count_triples(
-            E.with_triples(rows, d).select("window_start", F.explode("triples").alias("_t"))
+            explode_all(E.with_triples(rows, d), F.col("triples"), "_t", "window_start")
             .select("window_start", "_t.subject", "_t.relation", "_t.object"),
             "window_start")
     table, _ = _interval_job(spark, cfg, ["subject", "relation", "object"], partial,
@@ -368,7 +368,7 @@ def incremental_word_count(spark: SparkSession, landing: str, root: str,
     """Word counts kept current as text files land under ``landing``; each file is
     counted exactly once across restarts (the checkpoint records the files taken)."""
     lines = text_stream(spark, landing, max_files_per_trigger)
-    words = lines.select(F.explode(whitespace_words("line")).alias("word"))
+    words = explode_all(lines, whitespace_words("line"), "word")
     return _count_updates(spark, words, "word", root, trigger or dict(CATCH_UP),
                           f"{root}/_checkpoint")
 
