@@ -6,9 +6,12 @@ declared post schema; any other stream with the same columns works with the oper
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators.common import small_side
 from tessera.operators.posts import POST_COLUMNS, first_deliveries
@@ -34,13 +37,16 @@ class FirstDeliveries:
 
     Within a batch, the earliest copy of each post wins (a grouped ``min`` on
     received_at, exact whatever the order rows arrive in). Across batches, posts whose id
-    is in the ``seen`` table of an earlier batch are dropped with an anti-join. Each batch
-    writes the ids it let through to ``seen/batch_id=N``, overwriting on a replay, so a
-    restarted query neither repeats nor loses a post.
+    was let through by an earlier batch are dropped with an anti-join against the
+    ``seen`` table. Each batch writes the ids it let through to
+    ``seen/first_day=D/batch_id=N`` (dynamic partition overwrite, so a replayed batch
+    replaces its own folders), and a restarted query neither repeats nor loses a post.
 
     ``horizon_s`` bounds the ids consulted to those first delivered at most that long
-    before the batch's earliest delivery (redeliveries later than that would pass
-    again); ``None`` consults every id ever seen.
+    before the batch's earliest delivery: the day partitions older than that are pruned,
+    so each batch reads a bounded slice of the table (redeliveries later than the horizon
+    would pass again). ``None`` consults every id ever seen, which is exact but grows
+    with the history.
     """
 
     def __init__(self, root: str, horizon_s: int | None = None):
@@ -48,34 +54,45 @@ class FirstDeliveries:
         self.horizon_s = horizon_s
         self._held: list[DataFrame] = []
 
-    def _seen(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if not any(n.startswith("batch_id=") for n in list_files(spark, f"{self.root}/seen")):
+    def _seen(self, spark: SparkSession, batch_id: int, low) -> DataFrame | None:
+        if not any(n.startswith("first_day=") for n in list_files(spark, f"{self.root}/seen")):
             return None
-        seen = spark.read.parquet(f"{self.root}/seen").where(F.col("batch_id") < batch_id)
-        return seen.select("post_id", "received_at")
+        seen = (spark.read.schema(_SEEN_SCHEMA).parquet(f"{self.root}/seen")
+                .where(F.col("batch_id") < batch_id))
+        if self.horizon_s is not None and low is not None:
+            since = low - datetime.timedelta(seconds=self.horizon_s)
+            seen = seen.where(F.col("first_day") >= F.lit(since.date()))
+        return seen.select("post_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
         first = first_deliveries(batch, POST_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         self._held.append(first)
-        seen = self._seen(spark, batch_id)
+        low = None
+        if self.horizon_s is not None:
+            low = first.agg(F.min("received_at")).first()[0]
+        seen = self._seen(spark, batch_id, low)
         fresh = first
         if seen is not None:
-            if self.horizon_s is not None:
-                low = first.agg(F.min("received_at")).first()[0]
-                if low is not None:
-                    seen = seen.where(F.col("received_at") >= F.lit(low)
-                                      - F.expr(f"INTERVAL {self.horizon_s} SECONDS"))
             # ids of this batch that were seen before: the batch side is the small one
             repeated = seen.join(small_side(first.select("post_id")), "post_id", "left_semi")
-            fresh = first.join(repeated.select("post_id"), "post_id", "left_anti")
+            fresh = first.join(repeated, "post_id", "left_anti")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         self._held.append(fresh)
-        (fresh.select("post_id", "received_at").write.mode("overwrite")
-         .parquet(f"{self.root}/seen/batch_id={batch_id}"))
+        (fresh.select("post_id", F.to_date("received_at").alias("first_day"),
+                      F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("first_day", "batch_id").parquet(f"{self.root}/seen"))
         return fresh
 
     def release(self) -> None:
         for df in self._held:
             df.unpersist()
         self._held.clear()
+
+
+_SEEN_SCHEMA = T.StructType([
+    T.StructField("post_id", T.LongType()),
+    T.StructField("first_day", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+])

@@ -57,7 +57,7 @@ def dictionaries(spark, tables):
         .write.parquet(os.path.join(tables, "relation_verbs.parquet"))
 
 
-def run_in_waves(spark, tmp_path, job):
+def run_in_waves(spark, tmp_path, job, **config):
     rows = sorted(make_posts(), key=lambda r: r[2])
     tables, landing, root = str(tmp_path / "tables"), str(tmp_path / "landing"), str(tmp_path / "out")
     dictionaries(spark, tables)
@@ -65,7 +65,8 @@ def run_in_waves(spark, tmp_path, job):
     result = None
     for w in range(3):
         land(spark, landing, rows[cuts[w]:cuts[w + 1]], w)
-        cfg = S.StreamConfig(source=landing, tables=tables, root=root, max_files_per_trigger=1)
+        cfg = S.StreamConfig(source=landing, tables=tables, root=root, max_files_per_trigger=1,
+                             **config)
         result = job(spark, cfg)      # each wave restarts the query from its checkpoint
     return result, table(spark, "social_posts", rows), tables
 
@@ -87,6 +88,13 @@ def test_trending_tags_equal_batch_top_k(spark, tmp_path):
     assert sorted_rows(got) == sorted_rows(want, "window_start", "rank", "tag", "n")
 
 
+def test_feed_with_redelivery_horizon_lists_each_post_once(spark, tmp_path):
+    got, raw, tables = run_in_waves(spark, tmp_path, S.tracked_post_feed,
+                                    redelivery_horizon_s=3600)
+    want = P.format_post_lines(tracked_first(spark, raw, tables))
+    assert sorted_rows(got) == sorted_rows(want, *got.columns)
+
+
 def test_event_time_windows_drop_very_late_posts(spark, tmp_path):
     got, raw, tables = run_in_waves(spark, tmp_path, S.event_time_top_hashtags)
     first = tracked_first(spark, raw, tables)
