@@ -118,26 +118,44 @@ def sentence_sentiment(sentences: DataFrame, lexicon: Column) -> DataFrame:
                             sentence_class(F.col("tokens"), lexicon).alias("sentiment"))
 
 
-def post_sentiment_column(text: Column, lexicon: Column) -> Column:
-    """STRUCT<n_sentences INT, sentiment DOUBLE> of one post, computed inside its row:
-    the unweighted mean of its sentence classes (null sentiment when it has none)."""
-    classes = F.transform(sentence_array(text),
-                          lambda s: sentence_class(word_runs(s), lexicon))
-    n = F.size(classes)
-    total = F.aggregate(classes, F.lit(0), lambda acc, c: acc + c)
-    return F.struct(n.cast("int").alias("n_sentences"),
-                    F.when(n > 0, total.cast("double") / n).alias("sentiment"))
-
-
-def post_sentiment(posts: DataFrame, lexicon: Column, *keep: str) -> DataFrame:
-    """(post_id, keep..., n_sentences, sentiment) for posts with at least one sentence.
-    Each post is scored within its own row, so no shuffle is needed."""
-    scored = posts.select("post_id", *keep,
-                          post_sentiment_column(F.col("text"), lexicon).alias("_s"))
-    return (scored.where(F.col("_s.n_sentences") > 0)
+def sentence_classes(text: Column, lexicon: Column) -> Column:
+    """ARRAY<INT>: the class of each sentence of one text, in order."""
+    return F.transform(sentence_array(text), lambda s: sentence_class(word_runs(s), lexicon))
+
+
+def with_sentence_classes(posts: DataFrame, lexicon: Column, *keep) -> DataFrame:
+    """(post_id, keep..., _classes): the sentence classes as their own column, so later
+    steps read the array instead of re-splitting the text."""
+    return posts.select("post_id", *keep, sentence_classes(F.col("text"), lexicon)
+                        .alias("_classes"))
+
+
+def _mean_class() -> Column:
+    n = F.size("_classes")
+    total = F.aggregate("_classes", F.lit(0), lambda acc, c: acc + c)
+    return F.when(n > 0, total.cast("double") / n)
+
+
+def post_sentiment(posts: DataFrame, lexicon: Column, *keep) -> DataFrame:
+    """(post_id, keep..., n_sentences, sentiment) for posts with at least one sentence:
+    the unweighted mean of the sentence classes. Each post is scored within its own row,
+    so no shuffle is needed. Posts without a sentence are dropped above a generator, so
+    the optimizer cannot push that test down into a second evaluation of the text."""
+    staged = with_sentence_classes(posts, lexicon, *keep)
+    n = F.size("_classes")
+    summary = F.when(n > 0, F.array(F.struct(n.cast("int").alias("n_sentences"),
+                                             _mean_class().alias("sentiment"))))
+    return (explode_all(staged, summary, "_s", "post_id", *keep)
             .select("post_id", *keep, "_s.n_sentences", "_s.sentiment"))
 
 
+def with_post_sentiment(posts: DataFrame, lexicon: Column, *keep) -> DataFrame:
+    """(post_id, text, keep..., sentiment): every post with its mean sentence class (null
+    when it has no sentence)."""
+    staged = with_sentence_classes(posts, lexicon, "text", *keep)
+    return staged.select("post_id", "text", *keep, _mean_class().alias("sentiment"))
+
+
 def lemma_of(token: Column, lemmas: Column) -> Column:
     low = F.lower(token)
     return F.coalesce(F.try_element_at(lemmas, low), low)
@@ -196,9 +214,7 @@ def person_mentions(posts: DataFrame, lexicon: Column, gazetteer: Column,
     """(post_id, keep..., person, sentiment): every PERSON mention with its whole post's
     mean sentence class. The post's sentiment is computed in the post's row and carried
     onto its sentence rows, so mentions need no join with a sentiment table."""
-    scored = posts.select("post_id", "text", *keep,
-                          post_sentiment_column(F.col("text"), lexicon)["sentiment"]
-                          .alias("sentiment"))
+    scored = with_post_sentiment(posts, lexicon, *keep)
     rows = with_mentions(sentence_rows(scored, "sentiment", *keep), gazetteer)
     persons = F.filter("mentions", lambda m: m["entity_type"] == F.lit("PERSON"))
     return explode_all(rows, persons, "_m", "post_id", *keep, "sentiment") \

@@ -158,7 +158,8 @@ def rating_file_report(lines: DataFrame) -> DataFrame:
     flagged = lines.select(
         "file_path",
         (strip_one_cr("line") == F.lit("")).alias("_blank"),
-        F.lower(F.substring_index("line", ",", 1)).isin(*R.HEADER_FIRST_FIELDS).alias("_header"),
+        F.lower(F.substring_index(strip_one_cr("line"), ",", 1))
+        .isin(*R.HEADER_FIRST_FIELDS).alias("_header"),
         R.is_clean_line("line").alias("_valid"),
         F.col("line").endswith("\r").alias("_cr"))
     def as_int(c):

@@ -181,11 +181,7 @@ def delivery_lateness_report(spark, tables):
 
 def hashtag_sentiment(spark, tables):
     d = dictionaries(spark, tables, lexicon=True)
-    ps = posts(spark, tables, ["post_id", "text"])
-    scored = ps.select("post_id", "text",
-                       E.post_sentiment_column(F.col("text"), d.lexicon).alias("_s"))
-    scored = scored.where(F.col("_s.n_sentences") > 0).select(
-        "post_id", "text", F.col("_s.sentiment").alias("sentiment"))
+    scored = E.post_sentiment(posts(spark, tables, ["post_id", "text"]), d.lexicon, "text")
     return (P.post_tag_sets(scored, "sentiment").groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("sentiment").alias("avg_sentiment")))
 
@@ -193,10 +189,10 @@ def hashtag_sentiment(spark, tables):
 def sentiment_by_hour(spark, tables):
     d = dictionaries(spark, tables, lexicon=True)
     ps = posts(spark, tables, ["post_id", "created_at", "text"])
-    scored = ps.select(F.date_trunc("hour", "created_at").alias("hour"),
-                       E.post_sentiment_column(F.col("text"), d.lexicon).alias("_s"))
-    return (scored.where(F.col("_s.n_sentences") > 0).groupBy("hour").agg(
-        F.count(F.lit(1)).alias("n_posts"), F.avg("_s.sentiment").alias("avg_sentiment")))
+    scored = E.post_sentiment(ps.withColumn("hour", F.date_trunc("hour", "created_at")),
+                              d.lexicon, "hour")
+    return scored.groupBy("hour").agg(F.count(F.lit(1)).alias("n_posts"),
+                                      F.avg("sentiment").alias("avg_sentiment"))
 
 
 def hashtag_clusters(spark, tables, min_posts: int = 3):

@@ -144,9 +144,7 @@ class _NlpSink(BatchTableSink):
 
     def _annotate(self, batch: DataFrame, batch_id: int) -> None:
         d = self.d
-        scored = self.tracked(batch).select(
-            "post_id", "text",
-            E.post_sentiment_column(F.col("text"), d.lexicon)["sentiment"].alias("sentiment"))
+        scored = E.with_post_sentiment(self.tracked(batch), d.lexicon)
         rows = E.with_mentions(E.sentence_rows(scored, "sentiment"), d.gazetteer)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
