@@ -46,14 +46,6 @@ def nonempty(c) -> Column:
     return F.when(c != F.lit(""), c)
 
 
-def is_blank_line(line) -> Column:
-    return strip_one_cr(line) == F.lit("")
-
-
-def is_header_line(parts) -> Column:
-    return F.lower(field(parts, 1)).isin(*HEADER_FIRST_FIELDS)
-
-
 def half_star_value(text) -> Column:
     """The rating as DOUBLE when the text is ASCII digits with an optional fraction and the
     value is a multiple of 0.5 within 0.5..5.0, else null."""

@@ -7,7 +7,7 @@ text``) or of rows derived from them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import hashtag_set, hashtag_tokens, lower_word_runs, pairs_within
@@ -193,6 +193,27 @@ def stream_hashtag_counts(posts: DataFrame, seconds: int = 60) -> DataFrame:
     return tags.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n"))
 
 
+def hashtag_bursts(posts: DataFrame, interval_s: int = 60, history_s: int = 3600,
+                   factor: float = 3.0, min_count: int = 3) -> DataFrame:
+    """(window_start, tag, n, trailing_mean): intervals of posting time in which a tag
+    occurs at least ``min_count`` times and at least ``factor`` times its mean count per
+    interval over the preceding ``history_s`` (intervals without the tag count as 0).
+
+    Counts are aggregated per (interval, tag) first, so the window over a tag's history
+    holds one row per interval in which it occurs, however many posts carry it.
+    """
+    tags = extract_hashtags(with_interval(posts, "created_at", interval_s), "window_start")
+    counts = tags.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n"))
+    secs = F.unix_seconds("window_start")
+    history = (Window.partitionBy("tag").orderBy(secs)
+               .rangeBetween(-history_s, -interval_s))
+    slots = history_s // interval_s
+    trailing = F.coalesce(F.sum("n").over(history), F.lit(0)) / F.lit(float(slots))
+    return (counts.withColumn("trailing_mean", trailing)
+            .where((F.col("n") >= min_count) & (F.col("n") >= F.lit(factor) * F.col("trailing_mean")))
+            .select("window_start", "tag", "n", "trailing_mean"))
+
+
 def keyword_hits_per_interval(posts: DataFrame, phrases: DataFrame,
                               seconds: int = 60) -> DataFrame:
     """(window_start, phrase_id, n_posts): posts matching each phrase per interval."""

@@ -24,10 +24,6 @@ from tessera.operators.common import top_k
 from tessera.sources.ratings import nonblank_fields, valid_ratings
 
 
-class UnreadableRatingError(RuntimeError):
-    """A strict job met a rating it cannot read."""
-
-
 def _field_key(n: int, name: str):
     return R.nonempty(R.field("_f", n)).alias(name)
 
@@ -186,6 +182,15 @@ def monthly_rating_activity(lines: DataFrame) -> DataFrame:
                 F.avg("rating").alias("avg_rating")))
 
 
+def movie_rating_trend(lines: DataFrame) -> DataFrame:
+    """(movie_id, month, n, avg_rating): valid ratings and their mean per movie and UTC
+    calendar month of rating time, to follow how a movie's reception moves."""
+    month = F.trunc(F.to_date(F.timestamp_seconds("rated_at")), "month")
+    return (valid_ratings(lines).select("movie_id", month.alias("month"), "rating")
+            .groupBy("movie_id", "month").agg(F.count(F.lit(1)).alias("n"),
+                                              F.avg("rating").alias("avg_rating")))
+
+
 def approx_movie_rating_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """(movie_id, n, median_est, p90_est): approximate quantiles of valid ratings per movie,
     from mergeable Greenwald-Khanna summaries of bounded size."""

@@ -107,6 +107,10 @@ def monthly_rating_activity(spark, tables):
     return rops.monthly_rating_activity(rating_lines(spark, tables, ["line"]))
 
 
+def movie_rating_trend(spark, tables):
+    return rops.movie_rating_trend(rating_lines(spark, tables, ["line"]))
+
+
 def approx_movie_rating_quantiles(spark, tables):
     return rops.approx_movie_rating_quantiles(rating_lines(spark, tables, ["line"]))
 
@@ -169,6 +173,10 @@ def hashtag_pairs(spark, tables):
     return P.hashtag_pairs(posts(spark, tables, ["post_id", "text"]))
 
 
+def hashtag_bursts(spark, tables):
+    return P.hashtag_bursts(posts(spark, tables, ["post_id", "created_at", "text"]))
+
+
 def user_post_counts(spark, tables):
     return P.user_post_counts(posts(spark, tables, ["post_id", "user_id", "created_at", "text"]),
                               track_phrases(spark, tables))
