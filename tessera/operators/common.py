@@ -52,6 +52,22 @@ def explode_all(df: DataFrame, array: Column, name: str, *keep, pos: str | None
     return df.select(*keep, gen).where(F.col(name).isNotNull())
 
 
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows ordered by a text key in ascending byte order (``10`` before ``2``, ``B``
+    before ``a``), nulls first. A range-partitioned sort: no single task sorts all."""
+    return df.orderBy(F.asc_nulls_first(key))
+
+
+def count_order(key: str, count: str = "n") -> list[Column]:
+    """Most frequent first, ties by key in byte order."""
+    return [F.desc(count), F.asc(key)]
+
+
+def sort_by_count(df: DataFrame, key: str, count: str = "n") -> DataFrame:
+    """(count, key) rows, most frequent first, ties by key in byte order."""
+    return df.select(count, key).orderBy(*count_order(key, count))
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first k rows in ``order`` with a 1-based rank. Spark plans this as a
     TakeOrderedAndProject: each task keeps its own top k, so nothing big is sorted."""

@@ -6,38 +6,45 @@ table and a list of relation verbs), not from trained language models, so they a
 as good as those lists: negation, inflections missing from the lemma table and names
 missing from the name list are not recognised.
 
-Dictionaries are small by nature. Each is read once (with an explicit row bound) and
-inlined into the plan as a map or array literal, so every per-sentence step below is a
-narrow projection with no join and no shuffle; posts are only shuffled where results
-are grouped (per post, per person, per triple).
+Dictionaries are small by nature. Each is read once, with an explicit bound on its size:
+up to ``INLINE_MAX`` entries it is inlined into the plan as a map or array literal, so
+every per-sentence step is a narrow projection with no join and no shuffle. A larger
+dictionary stays a DataFrame and is joined instead: tokens are exploded, joined to it
+(broadcast when its size allows, a shuffle join otherwise) and gathered back per
+sentence. Posts are otherwise only shuffled where results are grouped.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import sentences as sentence_array
 from tessera.functions.text import WORD_RUN_PATTERN, word_runs
-from tessera.operators.common import collect_small, explode_all, top_k
+from tessera.operators.common import bounded_collect, explode_all, small_side, top_k
 
-# Upper bounds for dictionaries inlined into expressions.
-LEXICON_MAX = 200_000
-LEMMAS_MAX = 500_000
-RELATIONS_MAX = 50_000
-GAZETTEER_MAX = 5_000
+# Dictionaries with at most this many entries are inlined into expressions.
+INLINE_MAX = 20_000
+
+Lookup = Column | DataFrame   # an inlined literal, or a table to join
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """Dictionary inputs read once; each field is a literal Column ready to use."""
-    lexicon: Column | None = None      # MAP<STRING, INT>   lower-cased word -> score
-    lemmas: Column | None = None       # MAP<STRING, STRING> lower-cased word -> lemma
-    relations: Column | None = None    # ARRAY<STRING>       relation lemmas
-    gazetteer: Column | None = None    # ARRAY<STRUCT<words, entity, entity_type>>
+    """Dictionary inputs read once. Each field is an inlined literal Column, or, beyond
+    the inline bound, a DataFrame joined by the operators."""
+    lexicon: Lookup | None = None     # MAP<word, score>, or DataFrame(word, score)
+    lemmas: Lookup | None = None      # MAP<word, lemma>, or DataFrame(word, lemma)
+    relations: Lookup | None = None   # ARRAY<lemma>, or DataFrame(lemma)
+    gazetteer: Lookup | None = None   # MAP<first word, ARRAY<entry>>, or DataFrame of entries
+
+
+def _inline(df: DataFrame, inline_max: int):
+    """The rows of ``df`` when it has at most ``inline_max`` of them, else None."""
+    rows, more = bounded_collect(df, inline_max)
+    return None if more else rows
 
 
 def _map_literal(pairs, value_type: str) -> Column:
@@ -48,46 +55,84 @@ def _map_literal(pairs, value_type: str) -> Column:
     return F.map_from_arrays(keys, values)
 
 
-def lexicon_literal(lexicon: DataFrame) -> Column:
-    rows = collect_small(lexicon.select("word", "score"), LEXICON_MAX, "sentiment lexicon")
-    return _map_literal([(r["word"], int(r["score"])) for r in rows], "int")
+def load_lexicon(lexicon: DataFrame, inline_max: int = INLINE_MAX) -> Lookup:
+    """Sentiment lexicon: lower-case word -> score."""
+    table = lexicon.select("word", F.col("score").cast("int").alias("score"))
+    rows = _inline(table, inline_max)
+    if rows is None:
+        return table
+    return _map_literal([(r["word"], r["score"]) for r in rows], "int")
 
 
-def lemma_literal(lemma_map: DataFrame) -> Column:
-    rows = collect_small(lemma_map.select("word", "lemma"), LEMMAS_MAX, "lemma table")
+def load_lemmas(lemma_map: DataFrame, inline_max: int = INLINE_MAX) -> Lookup:
+    """Lemma table: lower-case inflected word -> base form."""
+    table = lemma_map.select("word", "lemma")
+    rows = _inline(table, inline_max)
+    if rows is None:
+        return table
     return _map_literal([(r["word"], r["lemma"]) for r in rows], "string")
 
 
-def relations_literal(relation_verbs: DataFrame) -> Column:
-    rows = collect_small(relation_verbs.select("lemma"), RELATIONS_MAX, "relation verb list")
+def load_relations(relation_verbs: DataFrame, inline_max: int = INLINE_MAX) -> Lookup:
+    """Relation verbs: base forms that make a relation."""
+    table = relation_verbs.select("lemma").distinct()
+    rows = _inline(table, inline_max)
+    if rows is None:
+        return table
     if not rows:
         return F.array().cast("array<string>")
     return F.array(*[F.lit(r["lemma"]) for r in rows])
 
 
-def gazetteer_literal(gazetteer: DataFrame) -> Column:
-    """The name list as MAP<first word, ARRAY<STRUCT<words, entity, entity_type>>>, so a
-    sentence position is only compared with entries starting with its own word. An
-    entry's words are its own word runs."""
-    rows = collect_small(gazetteer.select("entity", "entity_type"), GAZETTEER_MAX,
-                         "entity name list")
-    run = regex.compile(WORD_RUN_PATTERN)
+_ENTRY = "struct<words:array<string>,entity:string,entity_type:string>"
+
+
+def load_gazetteer(gazetteer: DataFrame, inline_max: int = INLINE_MAX) -> Lookup:
+    """Name list. An entry's words are its own word runs; entries are indexed by their
+    first word, so a sentence position is only compared with entries starting with it.
+    Inlined: MAP<first word, ARRAY<STRUCT<words, entity, entity_type>>>. Joined: a
+    DataFrame (first, words, entity, entity_type)."""
+    table = (gazetteer.select(F.regexp_extract_all("entity", F.lit(WORD_RUN_PATTERN), 0)
+                              .alias("words"), "entity", "entity_type")
+             .where(F.size("words") > 0)
+             .select(F.get("words", 0).alias("first"), "words", "entity", "entity_type"))
+    rows = _inline(table, inline_max)
+    if rows is None:
+        return table
     by_first: dict[str, list] = {}
     for r in rows:
-        ws = run.findall(r["entity"])
-        if ws:
-            by_first.setdefault(ws[0], []).append(F.struct(
-                F.array(*[F.lit(w) for w in ws]).alias("words"),
-                F.lit(r["entity"]).alias("entity"),
-                F.lit(r["entity_type"]).alias("entity_type")))
+        by_first.setdefault(r["first"], []).append(F.struct(
+            F.array(*[F.lit(w) for w in r["words"]]).alias("words"),
+            F.lit(r["entity"]).alias("entity"), F.lit(r["entity_type"]).alias("entity_type")))
     if not by_first:
-        return F.create_map().cast(
-            "map<string,array<struct<words:array<string>,entity:string,entity_type:string>>>")
+        return F.create_map().cast(f"map<string,array<{_ENTRY}>>")
     keys = list(by_first)
     return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
                              F.array(*[F.array(*by_first[k]) for k in keys]))
 
 
+def _inlined(lookup: Lookup) -> bool:
+    return isinstance(lookup, Column)
+
+
+def _per_token(sentences: DataFrame, source: str, table: DataFrame, key: str,
+               value: Column, name: str) -> DataFrame:
+    """Add ARRAY ``name`` aligned with the array column ``source`` of each sentence row:
+    ``value`` computed from ``table`` joined on ``key`` = the element (left join, so
+    ``value`` sees nulls for elements not in the table). The array is gathered back per
+    sentence: a sentence's own tokens, never a whole group of sentences."""
+    elems = explode_all(sentences.select("post_id", "sent_idx", source), F.col(source), "_e",
+                        "post_id", "sent_idx", pos="_pos")
+    side = small_side(table)
+    joined = elems.join(side, elems["_e"] == side[key], "left")
+    gathered = (joined.groupBy("post_id", "sent_idx")
+                .agg(F.sort_array(F.collect_list(F.struct("_pos", value.alias("_v")))).alias("_l"))
+                .select("post_id", "sent_idx", F.transform("_l", lambda x: x["_v"]).alias(name)))
+    return (sentences.join(gathered, ["post_id", "sent_idx"], "left")
+            .withColumn(name, F.coalesce(F.col(name), F.array().cast(
+                gathered.schema[name].dataType.simpleString()))))
+
+
 def sentence_rows(posts: DataFrame, *keep) -> DataFrame:
     """(post_id, keep..., sent_idx, sentence, tokens): one row per sentence, numbered from
     0, with its word runs (case kept). ``keep`` may hold per-post columns or expressions,
@@ -112,10 +157,13 @@ def sentence_class(tokens: Column, lexicon: Column) -> Column:
     return F.greatest(F.lit(0), F.least(F.lit(4), F.lit(2) + total)).cast("int")
 
 
-def sentence_sentiment(sentences: DataFrame, lexicon: Column) -> DataFrame:
+def sentence_sentiment(sentences: DataFrame, lexicon: Lookup) -> DataFrame:
     """(post_id, sent_idx, sentiment): dictionary class 0..4 of every sentence."""
-    return sentences.select("post_id", "sent_idx",
-                            sentence_class(F.col("tokens"), lexicon).alias("sentiment"))
+    if _inlined(lexicon):
+        return sentences.select("post_id", "sent_idx",
+                                sentence_class(F.col("tokens"), lexicon).alias("sentiment"))
+    return (_joined_sentence_classes(sentences, lexicon)
+            .select("post_id", "sent_idx", F.col("_class").alias("sentiment")))
 
 
 def sentence_classes(text: Column, lexicon: Column) -> Column:
@@ -123,11 +171,35 @@ def sentence_classes(text: Column, lexicon: Column) -> Column:
     return F.transform(sentence_array(text), lambda s: sentence_class(word_runs(s), lexicon))
 
 
-def with_sentence_classes(posts: DataFrame, lexicon: Column, *keep) -> DataFrame:
+def _with_lower_tokens(sentences: DataFrame) -> DataFrame:
+    return sentences.withColumn("_low", F.transform("tokens", lambda t: F.lower(t)))
+
+
+def _clamped_class(scores: Column) -> Column:
+    total = F.aggregate(scores, F.lit(0), lambda acc, v: acc + v)
+    return F.greatest(F.lit(0), F.least(F.lit(4), F.lit(2) + total)).cast("int")
+
+
+def _joined_sentence_classes(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Sentence rows plus ``_class``, scoring words by a join with the lexicon."""
+    scored = _per_token(_with_lower_tokens(sentences), "_low", lexicon, "word",
+                        F.coalesce(F.col("score"), F.lit(0)), "_scores")
+    return scored.withColumn("_class", _clamped_class(F.col("_scores"))).drop("_low", "_scores")
+
+
+def with_sentence_classes(posts: DataFrame, lexicon: Lookup, *keep) -> DataFrame:
     """(post_id, keep..., _classes): the sentence classes as their own column, so later
-    steps read the array instead of re-splitting the text."""
-    return posts.select("post_id", *keep, sentence_classes(F.col("text"), lexicon)
-                        .alias("_classes"))
+    steps read the array instead of re-splitting the text. With a joined lexicon the
+    classes are gathered back per post (one post's sentences, a bounded list)."""
+    if _inlined(lexicon):
+        return posts.select("post_id", *keep, sentence_classes(F.col("text"), lexicon)
+                            .alias("_classes"))
+    classes = _joined_sentence_classes(sentence_rows(posts.select("post_id", "text")), lexicon)
+    per_post = (classes.groupBy("post_id")
+                .agg(F.sort_array(F.collect_list(F.struct("sent_idx", "_class"))).alias("_l"))
+                .select("post_id", F.transform("_l", lambda x: x["_class"]).alias("_classes")))
+    return (posts.select("post_id", *keep).join(per_post, "post_id", "left")
+            .withColumn("_classes", F.coalesce("_classes", F.array().cast("array<int>"))))
 
 
 def _mean_class() -> Column:
@@ -161,11 +233,24 @@ def lemma_of(token: Column, lemmas: Column) -> Column:
     return F.coalesce(F.try_element_at(lemmas, low), low)
 
 
-def lemma_table(sentences: DataFrame, lemmas: Column) -> DataFrame:
+def lemma_table(sentences: DataFrame, lemmas: Lookup) -> DataFrame:
     """(post_id, sent_idx, pos, token, lemma): base form of every word."""
-    return (explode_all(sentences, F.col("tokens"), "token", "post_id", "sent_idx", pos="pos")
-            .select("post_id", "sent_idx", F.col("pos").cast("int"), "token",
-                    lemma_of(F.col("token"), lemmas).alias("lemma")))
+    words = (explode_all(sentences, F.col("tokens"), "token", "post_id", "sent_idx", pos="pos")
+             .select("post_id", "sent_idx", F.col("pos").cast("int"), "token"))
+    if _inlined(lemmas):
+        return words.withColumn("lemma", lemma_of(F.col("token"), lemmas))
+    side = small_side(lemmas.select(F.col("word").alias("_w"), F.col("lemma").alias("_lemma")))
+    return (words.join(side, F.lower(words["token"]) == side["_w"], "left")
+            .select("post_id", "sent_idx", "pos", "token",
+                    F.coalesce("_lemma", F.lower("token")).alias("lemma")))
+
+
+def _with_lemma_array(sentences: DataFrame, lemmas: Lookup) -> DataFrame:
+    """Sentence rows plus ``_lem``, the lemma of every token."""
+    if _inlined(lemmas):
+        return sentences.withColumn("_lem", F.transform("tokens", lambda t: lemma_of(t, lemmas)))
+    return (_per_token(_with_lower_tokens(sentences), "_low", lemmas, "word",
+                       F.coalesce(F.col("lemma"), F.col("_e")), "_lem").drop("_low"))
 
 
 def _positions(arr: Column) -> Column:
@@ -173,7 +258,23 @@ def _positions(arr: Column) -> Column:
         .otherwise(F.array().cast("array<int>"))
 
 
-def with_mentions(sentences: DataFrame, gazetteer: Column, name: str = "mentions") -> DataFrame:
+def _joined_candidates(sentences: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Sentence rows plus ``_found``: name-list matches found by joining each token with
+    the entries starting with it, then comparing the following tokens."""
+    toks = explode_all(sentences.select("post_id", "sent_idx", "tokens"), F.col("tokens"),
+                       "_t", "post_id", "sent_idx", "tokens", pos="_pos")
+    side = small_side(gazetteer)
+    hits = (toks.join(side, toks["_t"] == side["first"])
+            .where(F.slice("tokens", F.col("_pos") + 1, F.size("words")) == F.col("words")))
+    found = (hits.groupBy("post_id", "sent_idx").agg(F.collect_list(F.struct(
+        F.col("_pos").alias("pos"), F.size("words").alias("n_tokens"), "entity", "entity_type"))
+        .alias("_found")))
+    empty = "array<struct<pos:int,n_tokens:int,entity:string,entity_type:string>>"
+    return (sentences.join(found, ["post_id", "sent_idx"], "left")
+            .withColumn("_found", F.coalesce("_found", F.array().cast(empty))))
+
+
+def with_mentions(sentences: DataFrame, gazetteer: Lookup, name: str = "mentions") -> DataFrame:
     """Add ARRAY<STRUCT<pos, n_tokens, entity, entity_type>>: runs of tokens equal
     (case-sensitive) to a name-list entry, minus matches lying strictly inside another
     match's span. All matches are built in one projection and filtered in the next, so
@@ -182,14 +283,15 @@ def with_mentions(sentences: DataFrame, gazetteer: Column, name: str = "mentions
 
     def at(i):
         cands = F.coalesce(F.try_element_at(gazetteer, F.get(tokens, i)),
-                           F.array().cast(
-                               "array<struct<words:array<string>,entity:string,"
-                               "entity_type:string>>"))
+                           F.array().cast(f"array<{_ENTRY}>"))
         hits = F.filter(cands, lambda e: F.slice(tokens, i + 1, F.size(e["words"])) == e["words"])
         return F.transform(hits, lambda e: F.struct(
             i.alias("pos"), F.size(e["words"]).alias("n_tokens"),
             e["entity"].alias("entity"), e["entity_type"].alias("entity_type")))
-    found = sentences.withColumn("_found", F.flatten(F.transform(_positions(tokens), at)))
+    if _inlined(gazetteer):
+        found = sentences.withColumn("_found", F.flatten(F.transform(_positions(tokens), at)))
+    else:
+        found = _joined_candidates(sentences, gazetteer)
 
     def inside_other(m):
         return F.exists("_found", lambda o: (o["n_tokens"] > m["n_tokens"])
@@ -249,12 +351,17 @@ def with_triples(sentences: DataFrame, d: Dictionaries, name: str = "triples") -
     mention ending just before it, else the previous lemma; object is the mention
     starting just after it, else the next lemma.
     """
-    staged = with_mentions(sentences, d.gazetteer, "_mentions").withColumn(
-        "_lem", F.transform("tokens", lambda t: lemma_of(t, d.lemmas)))
+    staged = _with_lemma_array(with_mentions(sentences, d.gazetteer, "_mentions"), d.lemmas)
+    if _inlined(d.relations):
+        staged = staged.withColumn("_isrel", F.transform(
+            "_lem", lambda x: F.array_contains(d.relations, x)))
+    else:
+        staged = _per_token(staged, "_lem", d.relations, "lemma",
+                            F.col("lemma").isNotNull(), "_isrel")
     lem, mentions = F.col("_lem"), F.col("_mentions")
     inner = F.when(F.size(lem) >= 3, F.sequence(F.lit(1), F.size(lem) - 2)) \
         .otherwise(F.array().cast("array<int>"))
-    verbs = F.filter(inner, lambda i: F.array_contains(d.relations, F.get(lem, i)))
+    verbs = F.filter(inner, lambda i: F.get(F.col("_isrel"), i))
 
     def ending_at(i):
         return F.get(F.filter(mentions, lambda m: m["pos"] + m["n_tokens"] == i), 0)["entity"]
@@ -265,7 +372,7 @@ def with_triples(sentences: DataFrame, d: Dictionaries, name: str = "triples") -
         F.coalesce(ending_at(i), F.get(lem, i - 1)).alias("subject"),
         F.get(lem, i).alias("relation"),
         F.coalesce(starting_at(i + 1), F.get(lem, i + 1)).alias("object")))
-    return staged.withColumn(name, triples).drop("_mentions", "_lem")
+    return staged.withColumn(name, triples).drop("_mentions", "_lem", "_isrel")
 
 
 def relation_triples(sentences: DataFrame, d: Dictionaries) -> DataFrame:

@@ -37,15 +37,16 @@ def posts(spark: SparkSession, tables: str, columns=P.POST_COLUMNS) -> DataFrame
 
 
 def dictionaries(spark: SparkSession, tables: str, lexicon=False, lemmas=False,
-                 relations=False, gazetteer=False) -> E.Dictionaries:
+                 relations=False, gazetteer=False,
+                 inline_max: int = E.INLINE_MAX) -> E.Dictionaries:
+    """The dictionaries a report needs, inlined up to ``inline_max`` entries each."""
+    def load(flag, name, loader):
+        return loader(read_table(spark, tables, name), inline_max) if flag else None
     return E.Dictionaries(
-        lexicon=E.lexicon_literal(read_table(spark, tables, "sentiment_lexicon"))
-        if lexicon else None,
-        lemmas=E.lemma_literal(read_table(spark, tables, "lemma_map")) if lemmas else None,
-        relations=E.relations_literal(read_table(spark, tables, "relation_verbs"))
-        if relations else None,
-        gazetteer=E.gazetteer_literal(read_table(spark, tables, "entity_gazetteer"))
-        if gazetteer else None)
+        lexicon=load(lexicon, "sentiment_lexicon", E.load_lexicon),
+        lemmas=load(lemmas, "lemma_map", E.load_lemmas),
+        relations=load(relations, "relation_verbs", E.load_relations),
+        gazetteer=load(gazetteer, "entity_gazetteer", E.load_gazetteer))
 
 
 def track_phrases(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.common import sort_by_key
+
 
 def _text(c: str | Column) -> Column:
     c = F.col(c) if isinstance(c, str) else c
@@ -23,7 +25,7 @@ def write_kv_text(df: DataFrame, key: str, value: str, path: str,
                   order: list[Column] | None = None) -> None:
     """Write ``key<TAB>value`` lines sorted by ``order`` (default: key ascending, byte
     order). The sort is a range-partitioned shuffle, so no single task sorts everything."""
-    ordered = df.orderBy(*(order or [F.asc_nulls_first(key)]))
+    ordered = df.orderBy(*order) if order else sort_by_key(df, key)
     (ordered.select(F.concat_ws("\t", _text(key), _text(value)).alias("value"))
      .write.mode("errorifexists").option("lineSep", "\n").text(path))
 

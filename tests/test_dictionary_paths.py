@@ -1,0 +1,54 @@
+"""Dictionaries too large to inline are joined; both ways give the same rows on the
+sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import Column, DataFrame
+
+from tessera.operators import enrich as E
+from tessera.plans import reports
+
+from conftest import data_dir
+
+FOLDER = data_dir("sf0.01")
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.fixture(scope="module")
+def both(spark):
+    load = dict(lexicon=True, lemmas=True, relations=True, gazetteer=True)
+    return (reports.dictionaries(spark, FOLDER, **load),
+            reports.dictionaries(spark, FOLDER, inline_max=0, **load))
+
+
+@pytest.fixture(scope="module")
+def posts(spark):
+    return reports.posts(spark, FOLDER, ["post_id", "text"]).cache()
+
+
+def test_joined_dictionaries_are_dataframes(both):
+    inlined, joined = both
+    assert all(isinstance(x, Column) for x in vars(inlined).values())
+    assert all(isinstance(x, DataFrame) for x in vars(joined).values())
+
+
+@pytest.mark.parametrize("op", ["sentence_sentiment", "lemma_table", "entity_mentions",
+                                "relation_triples"])
+def test_sentence_level(posts, both, op):
+    sentences = E.sentence_table(posts)
+    a, b = both
+    args = {"sentence_sentiment": lambda d: (d.lexicon,), "lemma_table": lambda d: (d.lemmas,),
+            "entity_mentions": lambda d: (d.gazetteer,), "relation_triples": lambda d: (d,)}[op]
+    fn = getattr(E, op)
+    assert rows(fn(sentences, *args(a))) == rows(fn(sentences, *args(b)))
+
+
+def test_post_level(posts, both):
+    a, b = both
+    assert rows(E.post_sentiment(posts, a.lexicon)) == rows(E.post_sentiment(posts, b.lexicon))
+    assert rows(E.person_sentiment(posts, a.lexicon, a.gazetteer)) == \
+        rows(E.person_sentiment(posts, b.lexicon, b.gazetteer))

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from tessera.operators import enrich as E
 
 from helpers import sorted_rows, table
@@ -15,12 +17,18 @@ LEMMAS = [("paid", "pay"), ("was", "be"), ("left", "leave"), ("says", "say")]
 RELATIONS = [("pay",), ("be",), ("leave",)]
 
 
-def dicts(spark):
+def dicts(spark, inline_max=E.INLINE_MAX):
     return E.Dictionaries(
-        lexicon=E.lexicon_literal(table(spark, "sentiment_lexicon", LEXICON)),
-        lemmas=E.lemma_literal(table(spark, "lemma_map", LEMMAS)),
-        relations=E.relations_literal(table(spark, "relation_verbs", RELATIONS)),
-        gazetteer=E.gazetteer_literal(table(spark, "entity_gazetteer", GAZETTEER)))
+        lexicon=E.load_lexicon(table(spark, "sentiment_lexicon", LEXICON), inline_max),
+        lemmas=E.load_lemmas(table(spark, "lemma_map", LEMMAS), inline_max),
+        relations=E.load_relations(table(spark, "relation_verbs", RELATIONS), inline_max),
+        gazetteer=E.load_gazetteer(table(spark, "entity_gazetteer", GAZETTEER), inline_max))
+
+
+@pytest.fixture(params=["inlined", "joined"])
+def d(spark, request):
+    """Every enrichment test runs with the dictionaries inlined and with them joined."""
+    return dicts(spark, E.INLINE_MAX if request.param == "inlined" else 0)
 
 
 def posts(spark, texts):
@@ -28,8 +36,7 @@ def posts(spark, texts):
     return table(spark, "social_posts", [(i + 1, t, t, 1, "u", s) for i, s in enumerate(texts)])
 
 
-def test_post_sentiment_is_mean_of_sentence_classes(spark):
-    d = dicts(spark)
+def test_post_sentiment_is_mean_of_sentence_classes(spark, d):
     df = posts(spark, ["Tuvesk paid Tuvesk. It was excellent.", "   ", "awful awful BAD! not good"])
     got = {r.post_id: (r.n_sentences, r.sentiment) for r in E.post_sentiment(df, d.lexicon).collect()}
     assert got == {1: (2, 3.0), 3: (2, 1.5)}
@@ -37,15 +44,13 @@ def test_post_sentiment_is_mean_of_sentence_classes(spark):
     assert classes == [(1, 0, 2), (1, 1, 4), (3, 0, 0), (3, 1, 3)]
 
 
-def test_person_sentiment_repeats_mentions_with_post_mean(spark):
-    d = dicts(spark)
+def test_person_sentiment_repeats_mentions_with_post_mean(spark, d):
     got = sorted_rows(E.person_sentiment(posts(spark, ["Tuvesk paid Tuvesk. It was excellent.", ""]),
                                          d.lexicon, d.gazetteer))
     assert got == [(1, "Tuvesk", 3.0), (1, "Tuvesk", 3.0)]
 
 
-def test_mentions_drop_names_inside_longer_names(spark):
-    d = dicts(spark)
+def test_mentions_drop_names_inside_longer_names(spark, d):
     df = posts(spark, ["Marelo Tuvesk left Port Aldine. TUVESK met Maren Tuvesk Abelard and Tuvesk."])
     got = sorted_rows(E.entity_mentions(E.sentence_table(df), d.gazetteer),
                       "sent_idx", "pos", "n_tokens", "entity")
@@ -53,8 +58,7 @@ def test_mentions_drop_names_inside_longer_names(spark):
                    (1, 2, 3, "Maren Tuvesk Abelard"), (1, 6, 1, "Tuvesk")]
 
 
-def test_relation_triples_use_mentions_else_lemmas(spark):
-    d = dicts(spark)
+def test_relation_triples_use_mentions_else_lemmas(spark, d):
     df = posts(spark, ["Tuvesk paid Piravel. It was excellent. paid", "Marelo Tuvesk left Port Aldine"])
     got = sorted_rows(E.relation_triples(E.sentence_table(df), d), "post_id", "subject",
                       "relation", "object")
@@ -62,15 +66,13 @@ def test_relation_triples_use_mentions_else_lemmas(spark):
                    (2, "Marelo Tuvesk", "leave", "Port Aldine")]
 
 
-def test_lemmas_fall_back_to_lower_case(spark):
-    d = dicts(spark)
+def test_lemmas_fall_back_to_lower_case(spark, d):
     got = sorted_rows(E.lemma_table(E.sentence_table(posts(spark, ["Was Tuvesk"])), d.lemmas),
                       "pos", "token", "lemma")
     assert got == [(0, "Was", "be"), (1, "Tuvesk", "tuvesk")]
 
 
-def test_person_mean_weighs_repeated_mentions(spark):
-    d = dicts(spark)
+def test_person_mean_weighs_repeated_mentions(spark, d):
     df = posts(spark, ["Piravel and Piravel. excellent", "Piravel. awful"])
     row = E.person_mean_sentiment(df, d.lexicon, d.gazetteer).first()
     assert (row.person, row.n_mentions, row.n_posts) == ("Piravel", 3, 2)

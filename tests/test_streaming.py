@@ -107,16 +107,16 @@ def test_event_time_windows_drop_very_late_posts(spark, tmp_path):
 
 def test_person_sentiment_stream_emits_each_post_once(spark, tmp_path):
     got, raw, tables = run_in_waves(spark, tmp_path, S.person_sentiment_stream)
-    lex = E.lexicon_literal(spark.read.parquet(os.path.join(tables, "sentiment_lexicon.parquet")))
-    gaz = E.gazetteer_literal(spark.read.parquet(os.path.join(tables, "entity_gazetteer.parquet")))
+    lex = E.load_lexicon(spark.read.parquet(os.path.join(tables, "sentiment_lexicon.parquet")))
+    gaz = E.load_gazetteer(spark.read.parquet(os.path.join(tables, "entity_gazetteer.parquet")))
     want = E.person_sentiment(tracked_first(spark, raw, tables), lex, gaz)
     assert sorted_rows(got) == sorted_rows(want, *got.columns)
 
 
 def test_running_person_means(spark, tmp_path):
     got, raw, tables = run_in_waves(spark, tmp_path, S.stream_person_mean_sentiment)
-    lex = E.lexicon_literal(spark.read.parquet(os.path.join(tables, "sentiment_lexicon.parquet")))
-    gaz = E.gazetteer_literal(spark.read.parquet(os.path.join(tables, "entity_gazetteer.parquet")))
+    lex = E.load_lexicon(spark.read.parquet(os.path.join(tables, "sentiment_lexicon.parquet")))
+    gaz = E.load_gazetteer(spark.read.parquet(os.path.join(tables, "entity_gazetteer.parquet")))
     want = E.person_mean_sentiment(tracked_first(spark, raw, tables), lex, gaz)
     a = {r.person: (r.n_mentions, round(r.avg_sentiment, 9)) for r in got.collect()}
     b = {r.person: (r.n_mentions, round(r.avg_sentiment, 9)) for r in want.collect()}
