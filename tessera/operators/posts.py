@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import hashtag_set, hashtag_tokens, lower_word_runs, pairs_within
-from tessera.operators.common import collect_small, explode_all
+from tessera.operators.common import bounded_collect, explode_all, small_side
 
 # Phrase lists are tracking configuration; up to this many are inlined into the filter
-# expression, larger lists are matched with a join.
+# expression (the bound live tracking services commonly allow), larger lists are joined.
 INLINE_PHRASES_MAX = 400
 
 POST_COLUMNS = ("post_id", "created_at", "received_at", "user_id", "user_name", "text")
@@ -22,8 +22,9 @@ POST_COLUMNS = ("post_id", "created_at", "received_at", "user_id", "user_name",
 
 def first_deliveries(posts: DataFrame, columns=POST_COLUMNS) -> DataFrame:
     """Each post once, as its earliest delivery (rows equal in post_id and received_at are
-    copies, so ties do not matter). One shuffle on post_id; ``min_by`` aggregates
-    partially, so copies in the same task merge before the shuffle."""
+    copies, so ties do not matter). One shuffle on post_id: the minimum of
+    (received_at, columns...) structs is taken per task first, so copies in the same task
+    merge before the shuffle."""
     rest = [c for c in columns if c not in ("post_id", "received_at")]
     packed = F.struct(F.col("received_at"), *[F.col(c) for c in rest])
     merged = posts.groupBy("post_id").agg(F.min(packed).alias("_p"))
@@ -45,11 +46,22 @@ def merge_deliveries(posts: DataFrame) -> DataFrame:
                          "n_deliveries", "last_received_at")
 
 
-def phrase_terms(phrases: DataFrame) -> list[tuple[int, list[str]]]:
-    """The (phrase_id, terms) pairs of a small phrase table, read once on the driver."""
-    rows = collect_small(phrases.select("phrase_id", "phrase"), INLINE_PHRASES_MAX,
-                         "track phrase list")
-    return [(r["phrase_id"], [t for t in r["phrase"].split(" ") if t]) for r in rows]
+Phrases = list | DataFrame   # inlined (phrase_id, terms) pairs, or a table of terms to join
+
+
+def phrase_terms(phrases: DataFrame, inline_max: int = INLINE_PHRASES_MAX) -> Phrases:
+    """The phrase list as (phrase_id, terms) pairs when it has at most ``inline_max``
+    phrases, read once on the driver; a larger list stays a DataFrame
+    ``(phrase_id, term, n_terms)`` and is matched with a join. Phrases without terms
+    track nothing."""
+    table = (phrases.select("phrase_id", F.array_distinct(F.filter(
+        F.split("phrase", " ", -1), lambda t: t != F.lit(""))).alias("terms"))
+        .where(F.size("terms") > 0))
+    rows, more = bounded_collect(table, inline_max)
+    if not more:
+        return [(r["phrase_id"], list(r["terms"])) for r in rows]
+    return table.select("phrase_id", F.explode("terms").alias("term"),
+                        F.size("terms").alias("n_terms"))
 
 
 def _has_all(words: Column, terms: list[str]) -> Column:
@@ -60,7 +72,8 @@ def _has_all(words: Column, terms: list[str]) -> Column:
 
 
 def tracked_condition(text: Column, terms: list[tuple[int, list[str]]]) -> Column:
-    """True when, for some phrase, every term equals one of the text's lower-cased words."""
+    """True when, for some inlined phrase, every term equals one of the text's lower-cased
+    words."""
     words = lower_word_runs(text)
     cond = F.lit(False)
     for _, ts in terms:
@@ -68,15 +81,48 @@ def tracked_condition(text: Column, terms: list[tuple[int, list[str]]]) -> Colum
     return cond
 
 
-def track_filter(posts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Posts matching any tracked phrase: all its terms among the post's lower-cased word
-    runs, in any order. A narrow filter, no shuffle."""
-    return posts.where(tracked_condition(F.col("text"), phrase_terms(phrases)))
+def _joined_matches(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(post_id, phrase_id) for every phrase all of whose terms are among a post's
+    distinct lower-cased words: words join terms, and a phrase matches when the number of
+    its terms found equals its number of terms."""
+    words = explode_all(posts.select("post_id", F.array_distinct(lower_word_runs(F.col("text")))
+                                     .alias("_w")), F.col("_w"), "word", "post_id")
+    side = small_side(terms)
+    found = (words.join(side, words["word"] == side["term"])
+             .groupBy("post_id", "phrase_id", "n_terms").agg(F.count(F.lit(1)).alias("_k")))
+    return found.where(F.col("_k") == F.col("n_terms")).select("post_id", "phrase_id")
 
 
-def phrase_matches(posts: DataFrame, phrases: DataFrame, *keep: str) -> DataFrame:
+def track_filter(posts: DataFrame, phrases: DataFrame, terms: Phrases | None = None) -> DataFrame:
+    """Posts matching any tracked phrase: all its terms among the post's lower-cased word
+    runs, in any order. With an inlined phrase list this is a narrow filter (no shuffle);
+    a larger list is matched with a join and a semi-join back."""
+    terms = phrase_terms(phrases) if terms is None else terms
+    if isinstance(terms, list):
+        return posts.where(tracked_condition(F.col("text"), terms))
+    hits = _joined_matches(posts, terms).select("post_id").distinct()
+    return posts.join(hits, "post_id", "left_semi")
+
+
+def with_tracked_flag(posts: DataFrame, phrases: DataFrame, name: str = "tracked",
+                      terms: Phrases | None = None) -> DataFrame:
+    """Posts with a boolean column telling whether they match a tracked phrase."""
+    terms = phrase_terms(phrases) if terms is None else terms
+    if isinstance(terms, list):
+        return posts.withColumn(name, tracked_condition(F.col("text"), terms))
+    hits = _joined_matches(posts, terms).select("post_id").distinct() \
+        .withColumn(name, F.lit(True))
+    return (posts.join(hits, "post_id", "left")
+            .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
+
+
+def phrase_matches(posts: DataFrame, phrases: DataFrame, *keep: str,
+                   terms: Phrases | None = None) -> DataFrame:
     """(keep..., phrase_id): one row per post and phrase it matches."""
-    terms = phrase_terms(phrases)
+    terms = phrase_terms(phrases) if terms is None else terms
+    if not isinstance(terms, list):
+        hits = _joined_matches(posts, terms)
+        return (posts.join(hits, "post_id").select(*keep, F.col("phrase_id").cast("int")))
     words = lower_word_runs(F.col("text"))
     hits = F.array(*[F.when(_has_all(words, ts), F.lit(pid)) for pid, ts in terms]) \
         if terms else F.array().cast("array<int>")
@@ -153,8 +199,8 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
 
 def user_post_counts(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Per author: posts, tracked posts, first and last posting time."""
-    tracked = tracked_condition(F.col("text"), phrase_terms(phrases))
-    return (posts.select("user_id", "created_at", tracked.cast("int").alias("_t"))
+    flagged = with_tracked_flag(posts, phrases, "_tracked")
+    return (flagged.select("user_id", "created_at", F.col("_tracked").cast("int").alias("_t"))
             .groupBy("user_id").agg(
                 F.count(F.lit(1)).alias("n_posts"),
                 F.sum("_t").cast("bigint").alias("n_tracked"),

@@ -68,8 +68,10 @@ def _posts(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
 
 
 def _tracker(spark: SparkSession, cfg: StreamConfig):
-    terms = P.phrase_terms(read_table(spark, cfg.tables, "track_phrases"))
-    return lambda df: df.where(P.tracked_condition(F.col("text"), terms))
+    """A filter keeping tracked posts; the phrase list is read once per job."""
+    phrases = read_table(spark, cfg.tables, "track_phrases")
+    terms = P.phrase_terms(phrases)
+    return lambda df: P.track_filter(df, phrases, terms)
 
 
 def _dicts(spark: SparkSession, cfg: StreamConfig, **which) -> E.Dictionaries:
