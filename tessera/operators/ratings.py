@@ -135,18 +135,25 @@ def movie_rating_histogram(lines: DataFrame) -> DataFrame:
 def repeated_user_movie_ratings(lines: DataFrame) -> DataFrame:
     """User and movie pairs with at least two valid lines, and how their ratings differ.
 
-    last_rating is the rating of the latest line, ties by the larger rating: the max of
-    (time, rating) structs, which aggregates partially like any max.
+    Every aggregate is fixed-width, so Spark runs one hash aggregate with one shuffle:
+    half-star ratings are the integers 1..10 when doubled, so the distinct ratings of a
+    pair are the bits set in an OR of ``1 << 2*rating``, and "the rating of the latest
+    line, ties by the larger rating" is the largest ``16 * time + 2 * rating`` (exact in
+    double precision for any epoch second below 5.6e14).
     """
+    halves = (F.col("rating") * 2).cast("int")
+    latest = F.col("rated_at").cast("double") * 16 + halves
     return (valid_ratings(lines).groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("rating").alias("n_distinct_ratings"),
+        F.bit_or(F.expr("shiftleft(1, CAST(rating * 2 AS INT))")).alias("_bits"),
         F.min("rated_at").alias("first_time"),
         F.max("rated_at").alias("last_time"),
-        F.max(F.struct("rated_at", "rating")).alias("_last"))
+        F.max(latest).alias("_latest"))
         .where(F.col("n_lines") >= 2)
-        .select("user_id", "movie_id", "n_lines", "n_distinct_ratings", "first_time",
-                "last_time", F.col("_last.rating").alias("last_rating")))
+        .select("user_id", "movie_id", "n_lines",
+                F.bit_count("_bits").cast("bigint").alias("n_distinct_ratings"),
+                "first_time", "last_time",
+                ((F.col("_latest") % 16) / 2).alias("last_rating")))
 
 
 def rating_file_report(lines: DataFrame) -> DataFrame:
