@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import enrich as E
+from tessera.operators import graph as G
 from tessera.operators import posts as P
 from tessera.operators import ratings as rops
 from tessera.operators import sketches as S
@@ -205,8 +206,7 @@ def sentiment_by_hour(spark, tables):
 
 
 def hashtag_clusters(spark, tables, min_posts: int = 3):
-    from tessera.operators.graph import hashtag_clusters as clusters
-    return clusters(posts(spark, tables, ["post_id", "text"]), min_posts)
+    return G.hashtag_clusters(posts(spark, tables, ["post_id", "text"]), min_posts)
 
 
 # --- enrichment ---------------------------------------------------------------------
