@@ -55,7 +55,7 @@ def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
 
 def score(predicted: DataFrame, labels: DataFrame) -> HeldOutScore:
     """Exact and within-one accuracy of predictions against (post_id, label)."""
-    row = (predicted.join(labels, "post_id")
+    row = (predicted.join(labels.select("post_id", "label"), "post_id")
            .agg(F.count(F.lit(1)).alias("n"),
                 F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("exact"),
                 F.avg((F.abs(F.col("predicted") - F.col("label")) <= 1).cast("double"))

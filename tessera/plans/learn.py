@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +30,18 @@ def learned_post_sentiment(spark: SparkSession, tables: str, model_path: str | N
     all_posts = posts(spark, tables, ["post_id", "text"])
     labels = read_table(spark, tables, "post_labels").withColumnRenamed("sentiment", "label")
     held = (F.col("post_id") % HOLD_OUT_MOD) == HOLD_OUT_REMAINDER
-    labelled = all_posts.join(labels, "post_id")
-    model = L.train(labelled.where(~held), reg_param=reg_param)
+    # the labelled posts are a small share of all posts; keep them for the several passes
+    # of fitting (feature weights, then the regression's iterations) and for scoring
+    labelled = all_posts.join(labels, "post_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = L.train(labelled.where(~held), reg_param=reg_param)
+        result = L.score(L.predict(model, labelled.where(held)), labelled.where(held))
+    finally:
+        labelled.unpersist()
     path = model_path or fresh_path(spark, "post-sentiment-model")
     model.write().save(path)
-    predicted = L.predict(model, all_posts)
-    result = L.score(predicted.where(held), labels.where(held))
     log.warning("post sentiment hold-out: n=%d exact=%.3f within_one=%.3f (model at %s)",
                 result.n, result.exact, result.within_one, path)
     spark.createDataFrame([(json.dumps(result.__dict__),)], "value string") \
         .write.mode("overwrite").text(path + "-holdout-score")
-    return predicted
+    return L.predict(model, all_posts)
