@@ -30,7 +30,8 @@ from tessera.operators.common import explode_all, top_k_per_group
 from tessera.session import list_files, path_exists
 from tessera.sources.tables import read_table
 from tessera.sources.text_files import text_stream
-from tessera.streaming.sinks import BatchTableSink, IntervalSink, prepared, read_batches
+from tessera.streaming.sinks import (BatchTableSink, ConsoleSink, IntervalSink, prepared,
+                                     read_batches)
 from tessera.streaming.sources import FirstDeliveries, read_post_stream
 
 LIVE_FEED = {"processingTime": "60 seconds"}
@@ -118,6 +119,15 @@ def tracked_post_feed(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     return sink.table(spark, "lines")
 
 
+def watch_tracked_feed(spark: SparkSession, cfg: StreamConfig, rows: int = 20):
+    """Print the tracked feed lines of each micro-batch (up to ``rows`` per batch) to the
+    console; returns the running query."""
+    tracked = _tracker(spark, cfg)
+    sink = ConsoleSink({"lines": lambda b: P.format_post_lines(tracked(b)).select("line")},
+                       rows, cfg.first_deliveries())
+    return _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+
+
 def stream_post_sentiment(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """(post_id, received_at, n_sentences, sentiment) of every tracked post."""
     tracked = _tracker(spark, cfg)

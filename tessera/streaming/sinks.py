@@ -69,6 +69,24 @@ class BatchTableSink:
         return read_batches(spark, f"{self.root}/{name}")
 
 
+class ConsoleSink:
+    """foreachBatch callable that prints the first ``rows`` rows of each output of a
+    batch, for watching a live stream; only that many rows reach the driver."""
+
+    def __init__(self, outputs: dict[str, Callable[[DataFrame], DataFrame]], rows: int = 20,
+                 prepare=None):
+        self.outputs, self.rows, self.prepare = outputs, rows, prepare
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch, release = prepared(self.prepare, batch, batch_id)
+        try:
+            for name, fn in self.outputs.items():
+                print(f"-- batch {batch_id}: {name}")
+                fn(batch).show(self.rows, truncate=False)
+        finally:
+            release()
+
+
 class IntervalSink:
     """foreachBatch callable for per-interval aggregates over a stream in arrival order.
 
