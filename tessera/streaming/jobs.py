@@ -27,11 +27,10 @@ from tessera.functions.text import whitespace_words
 from tessera.operators import enrich as E
 from tessera.operators import posts as P
 from tessera.operators.common import explode_all, top_k_per_group
-from tessera.session import list_files, path_exists
 from tessera.sources.tables import read_table
 from tessera.sources.text_files import text_stream
-from tessera.streaming.sinks import (BatchTableSink, ConsoleSink, IntervalSink, prepared,
-                                     read_batches)
+from tessera.streaming.sinks import (BatchTableSink, ConsoleSink, IntervalSink,
+                                     RunningTotalsSink, prepared, read_batches)
 from tessera.streaming.sources import FirstDeliveries, read_post_stream
 
 LIVE_FEED = {"processingTime": "60 seconds"}
@@ -211,37 +210,6 @@ def stream_person_mean_sentiment(spark: SparkSession, cfg: StreamConfig) -> Data
                          (F.col("sentiment_sum") / F.col("n_mentions")).alias("avg_sentiment"))
 
 
-class RunningTotalsSink:
-    """foreachBatch callable keeping running sums per key in ``totals/batch_id=N``: the
-    previous batch's totals plus this batch's partial sums."""
-
-    def __init__(self, root: str, keys: list[str], partial, prepare=None):
-        self.root, self.keys, self.partial, self.prepare = root, keys, partial, prepare
-
-    def _path(self, batch_id) -> str:
-        return f"{self.root}/totals/batch_id={batch_id}"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch, release = prepared(self.prepare, batch, batch_id)
-        try:
-            part = self.partial(batch)
-            if batch_id > 0 and path_exists(spark, self._path(batch_id - 1)):
-                part = part.unionByName(spark.read.parquet(self._path(batch_id - 1)))
-            sums = [F.sum(c).alias(c) for c in part.columns if c not in self.keys]
-            (part.groupBy(*self.keys).agg(*sums).write.mode("overwrite")
-             .parquet(self._path(batch_id)))
-        finally:
-            release()
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        ids = [int(n.split("=", 1)[1]) for n in list_files(spark, f"{self.root}/totals")
-               if n.startswith("batch_id=")]
-        if not ids:
-            raise RuntimeError("the stream has not completed a batch yet")
-        return spark.read.parquet(self._path(max(ids)))
-
-
 # --- per-interval outputs ------------------------------------------------------------
 
 
