@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-class TooLargeError(ValueError):
-    """A side input that must stay small (a dictionary, a phrase list) is too large."""
-
-
 def bounded_collect(df: DataFrame, max_rows: int):
     """Collect at most ``max_rows`` rows; returns (rows, more) where ``more`` tells whether
     rows were left behind. Only used on inputs that are small by nature."""
@@ -20,14 +16,6 @@ def bounded_collect(df: DataFrame, max_rows: int):
     return rows[:max_rows], len(rows) > max_rows
 
 
-def collect_small(df: DataFrame, max_rows: int, what: str):
-    """Collect a dictionary-sized input, failing clearly if it outgrows ``max_rows``."""
-    rows, more = bounded_collect(df, max_rows)
-    if more:
-        raise TooLargeError(f"{what} has more than {max_rows} rows")
-    return rows
-
-
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` for a join when it has at most ``max_rows`` rows; otherwise return
     it unchanged so Spark plans a shuffle join. The check reads at most max_rows+1 rows."""

@@ -131,3 +131,9 @@ def test_incremental_word_count_counts_each_file_once(spark, tmp_path):
         (landing / f"wave-{i}" / name).write_bytes(body.encode())
         got = S.incremental_word_count(spark, str(landing), root)
     assert {r.word: r.n for r in got.collect()} == {"x": 2, "y": 2, "z": 2, "q": 1}
+
+
+def test_console_viewer_prints_tracked_lines(spark, tmp_path, capsys):
+    run_in_waves(spark, tmp_path, lambda sp, cfg: S.watch_tracked_feed(sp, cfg, rows=3))
+    out = capsys.readouterr().out
+    assert "-- batch 0: lines" in out and "says at" in out
