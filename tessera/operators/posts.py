@@ -260,10 +260,10 @@ def hashtag_bursts(posts: DataFrame, interval_s: int = 60, history_s: int = 3600
             .select("window_start", "tag", "n", "trailing_mean"))
 
 
-def keyword_hits_per_interval(posts: DataFrame, phrases: DataFrame,
-                              seconds: int = 60) -> DataFrame:
+def keyword_hits_per_interval(posts: DataFrame, phrases: DataFrame, seconds: int = 60,
+                              terms: Phrases | None = None) -> DataFrame:
     """(window_start, phrase_id, n_posts): posts matching each phrase per interval."""
     hits = phrase_matches(with_interval(posts, "received_at", seconds), phrases,
-                          "window_start", "post_id")
+                          "window_start", "post_id", terms=terms)
     return hits.groupBy("window_start", "phrase_id").agg(F.count(F.lit(1)).alias("n_posts"))
 

@@ -277,9 +277,10 @@ def keyword_hits_per_interval(spark: SparkSession, cfg: StreamConfig,
                               interval_s: int = 60) -> DataFrame:
     """(window_start, phrase_id, n_posts): posts matching each phrase per interval."""
     phrases = read_table(spark, cfg.tables, "track_phrases")
+    terms = P.phrase_terms(phrases)   # read once per job, not once per batch
 
     def partial(b):
-        hits = P.keyword_hits_per_interval(b, phrases, interval_s)
+        hits = P.keyword_hits_per_interval(b, phrases, interval_s, terms)
         return hits.withColumnRenamed("n_posts", "n")
     table, _ = _interval_job(spark, cfg, ["phrase_id"], partial, lambda c: c,
                              interval_s=interval_s)
