@@ -25,8 +25,6 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # pandas warns on every per-key output that holds a null; the warning is harmless
-    "spark.executorEnv.PYTHONWARNINGS": "ignore::FutureWarning",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
