@@ -29,7 +29,7 @@ from tessera.operators import posts as P
 from tessera.operators.common import explode_all, top_k_per_group
 from tessera.sources.tables import read_table
 from tessera.sources.text_files import text_stream
-from tessera.streaming.sinks import (BatchTableSink, ConsoleSink, IntervalSink,
+from tessera.streaming.sinks import (BatchTableSink, ConsoleSink, FoldedTable, IntervalSink,
                                      RunningTotalsSink, prepared, read_batches)
 from tessera.streaming.sources import FirstDeliveries, read_post_stream
 
@@ -103,7 +103,13 @@ def post_stream_ingest(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """
     sink = BatchTableSink(cfg.root, {"summaries": P.merge_deliveries})
     _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
-    return merge_delivery_summaries(sink.table(spark, "summaries"))
+    return post_table(cfg.root).read(spark)
+
+
+def post_table(root: str) -> FoldedTable:
+    """The ingested posts table of a job root: per-batch summaries folded per post;
+    ``post_table(root).compact(spark)`` snapshots it so later reads stay bounded."""
+    return FoldedTable(root, "summaries", merge_delivery_summaries)
 
 
 # --- per-post outputs ----------------------------------------------------------------
@@ -324,10 +330,12 @@ def stream_top_relation_triples(spark: SparkSession, cfg: StreamConfig, k: int =
 # --- files landing in a folder ---------------------------------------------------------
 
 
-def _latest_counts(spark: SparkSession, root: str, key: str) -> DataFrame:
-    updates = spark.read.parquet(f"{root}/updates")
-    return (updates.groupBy(key).agg(F.max_by("n", "batch_id").alias("n"))
-            .select(key, "n"))
+def count_table(root: str, key: str) -> FoldedTable:
+    """The running counts of an incremental counter's root: the newest total per key;
+    ``count_table(root, key).compact(spark)`` snapshots it so later reads stay bounded."""
+    def latest(updates: DataFrame) -> DataFrame:
+        return updates.groupBy(key).agg(F.max_by("n", "batch_id").alias("n")).select(key, "n")
+    return FoldedTable(root, "updates", latest)
 
 
 def _count_updates(spark, counted: DataFrame, key: str, root: str, trigger: dict,
@@ -338,7 +346,7 @@ def _count_updates(spark, counted: DataFrame, key: str, root: str, trigger: dict
         batch.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
     totals = counted.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     _run(totals, write, checkpoint, trigger, output_mode="update")
-    return _latest_counts(spark, root, key)
+    return count_table(root, key).read(spark)
 
 
 def incremental_word_count(spark: SparkSession, landing: str, root: str,

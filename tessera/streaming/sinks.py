@@ -45,6 +45,51 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
+class FoldedTable:
+    """A table kept as per-batch deltas under ``root/<deltas>/batch_id=N`` and read as their
+    fold (``fold`` maps deltas, with their batch_id column, to the table).
+
+    ``compact`` writes the fold as of the newest delta to ``root/snapshots/as_of=N``;
+    reads then fold that snapshot with only the deltas after it (pruned by batch_id), so
+    the cost of a read is bounded by the deltas since the last compaction rather than by
+    the whole history. Compaction may run while the stream keeps writing deltas.
+    """
+
+    def __init__(self, root: str, deltas: str, fold: Callable[[DataFrame], DataFrame]):
+        self.root, self.deltas, self.fold = root, deltas, fold
+
+    def _ids(self, spark: SparkSession, sub: str, prefix: str) -> list[int]:
+        return [int(n.split("=", 1)[1]) for n in list_files(spark, f"{self.root}/{sub}")
+                if n.startswith(prefix) and n.split("=", 1)[1].isdigit()]
+
+    def _unfolded(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        deltas = spark.read.parquet(f"{self.root}/{self.deltas}")
+        deltas = deltas.withColumn("batch_id", F.col("batch_id").cast("long"))
+        if upto is not None:
+            deltas = deltas.where(F.col("batch_id") <= upto)
+        snaps = [s for s in self._ids(spark, "snapshots", "as_of=") if upto is None or s <= upto]
+        if snaps:
+            last = max(snaps)
+            base = spark.read.parquet(f"{self.root}/snapshots/as_of={last}")
+            deltas = deltas.where(F.col("batch_id") > last).unionByName(base)
+        return deltas
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.fold(self._unfolded(spark))
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Snapshot the fold as of the newest delta; returns its batch id."""
+        ids = self._ids(spark, self.deltas, "batch_id=")
+        if not ids:
+            return None
+        last = max(ids)
+        path = f"{self.root}/snapshots/as_of={last}"
+        if not path_exists(spark, path):
+            (self.fold(self._unfolded(spark, last)).withColumn("batch_id", F.lit(last).cast("long"))
+             .write.mode("errorifexists").parquet(path))
+        return last
+
+
 class BatchTableSink:
     """foreachBatch callable: ``outputs`` maps an output name to a function of the batch
     DataFrame; each output is written under ``root/<name>/batch_id=N``. The batch is

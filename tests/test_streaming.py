@@ -81,6 +81,17 @@ def test_ingest_merges_copies_across_restarts(spark, tmp_path):
     assert sorted_rows(got) == sorted_rows(P.merge_deliveries(raw))
 
 
+def test_ingest_reads_the_same_after_compaction(spark, tmp_path):
+    def ingest_then_compact(sp, cfg):
+        table = S.post_stream_ingest(sp, cfg)
+        S.post_table(cfg.root).compact(sp)
+        return table
+    got, raw, _ = run_in_waves(spark, tmp_path, ingest_then_compact)
+    root = str(tmp_path / "out")
+    assert sorted_rows(S.post_table(root).read(spark)) == sorted_rows(P.merge_deliveries(raw))
+    assert sorted_rows(got) == sorted_rows(P.merge_deliveries(raw))
+
+
 def test_trending_tags_equal_batch_top_k(spark, tmp_path):
     got, raw, tables = run_in_waves(spark, tmp_path, S.trending_hashtags)
     counts = P.stream_hashtag_counts(tracked_first(spark, raw, tables))
@@ -130,6 +141,8 @@ def test_incremental_word_count_counts_each_file_once(spark, tmp_path):
         (landing / f"wave-{i}").mkdir(parents=True)
         (landing / f"wave-{i}" / name).write_bytes(body.encode())
         got = S.incremental_word_count(spark, str(landing), root)
+        if i == 1:
+            S.count_table(root, "word").compact(spark)
     assert {r.word: r.n for r in got.collect()} == {"x": 2, "y": 2, "z": 2, "q": 1}
 
 
