@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # text stages are CPU-heavy per row: keep small shuffles spread over the cores
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # iterative jobs checkpoint every round; drop those files once nothing refers to them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
