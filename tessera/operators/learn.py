@@ -29,7 +29,7 @@ class HeldOutScore:
     within_one: float
 
 
-def sentiment_pipeline(reg_param: float = 0.03, max_iter: int = 30) -> Pipeline:
+def sentiment_pipeline(reg_param: float = 0.03, max_iter: int = 20) -> Pipeline:
     """text -> words -> bigrams -> hashed term counts -> IDF -> logistic regression."""
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=WORD_RUN_PATTERN,
                            gaps=False, toLowercase=True)
