@@ -1,11 +1,14 @@
 """Connected components of a link graph, as distributed DataFrame iterations.
 
-Labels start as each vertex's smallest neighbour (or itself) and shrink each round by
-two steps: *propagation* (take the smallest label among neighbours) and *pointer
-jumping* (take the label of one's label). Pointer jumping halves label-chain lengths, so
-long chains converge in a logarithmic number of rounds rather than one round per hop.
-Each round's labels are checkpointed to ``spark.checkpoint.dir`` to cut the lineage and
-to survive lost executors; vertices and edges are never gathered in one place.
+Every round moves links towards the smallest vertex of their component: each vertex hands its
+larger neighbours, and then its smaller ones, to the smallest vertex it knows. Links between
+far ends of a chain appear early, so the number of rounds grows with the logarithm of the
+longest chain, however its vertices are named. The work ends when every vertex is linked to its
+component's smallest vertex and nothing else.
+
+Each round's links are written under ``spark.checkpoint.dir`` and read back, which keeps plans
+small and lets lost executors resume from the last round. Neighbours are only ever reduced to a
+minimum; no task gathers those of one vertex.
 """
 
 from __future__ import annotations
@@ -15,43 +18,44 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import hashtag_set, pairs_within
 from tessera.operators.common import explode_all
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import fresh_path
+
 
-MAX_ROUNDS = 64
+def _hand_over(links: DataFrame) -> DataFrame:
+    """One round over links (hi, lo) with hi > lo: a vertex passes its larger neighbours to the
+    smallest vertex it knows, then every vertex joins its smaller neighbours the same way."""
+    both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    least = both.groupBy("hi").agg(F.min("lo").alias("m"))
+    passed = (links.join(least.withColumnRenamed("hi", "lo"), "lo")
+              .select("hi", F.least("lo", "m").alias("lo")).distinct())
+    down = passed.groupBy("hi").agg(F.min("lo").alias("m"))
+    joined = passed.join(down, "hi").where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return joined.unionByName(down.select("hi", F.col("m").alias("lo"))).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) where component is the smallest vertex of its component.
 
-    ``edges`` holds undirected links; vertices without a link do not appear.
+    ``edges`` holds undirected links; vertices without a link to another one do not appear.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-    both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    both = both.checkpoint()
-    labels = (both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
-              .withColumnRenamed("u", "vertex")).checkpoint()
-    for _ in range(max_rounds):
-        # propagation: smallest label over the vertex itself and its neighbours
-        nbr = (both.join(labels.withColumnRenamed("vertex", "v"), "v")
-               .groupBy("u").agg(F.min("label").alias("nl")))
-        prop = (labels.join(nbr.withColumnRenamed("u", "vertex"), "vertex", "left")
-                .select("vertex", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # pointer jumping: adopt the label of one's label
-        parent = prop.select(F.col("vertex").alias("label"), F.col("label").alias("pl"))
-        jumped = (prop.join(parent, "label", "left")
-                  .select("vertex", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+
+    def settled(links: DataFrame) -> tuple[DataFrame, tuple]:
+        path = fresh_path(spark, "links")
+        links.write.parquet(path)
+        links = spark.read.parquet(path)
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        return links, tuple(state)
+
+    links, state = settled(edges.where(F.col(src) != F.col(dst)).select(
+        F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo")).distinct())
+    while True:
+        links, new = settled(_hand_over(links))
+        if new == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        state = new
+    roots = links.select(F.col("lo").alias("vertex"), F.col("lo").alias("component")).distinct()
+    return links.select(F.col("hi").alias("vertex"), F.col("lo").alias("component")).unionByName(roots)
 
 
 def hashtag_links(posts: DataFrame, min_posts: int = 3) -> DataFrame:
