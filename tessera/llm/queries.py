@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import contamination, mixing, secrets, shards, token_records, url_filter
+from tessera.llm import contamination, mixing, near_duplicates, secrets, shards, token_records, url_filter
 from tessera.session import fresh_path
 
 
@@ -46,3 +46,8 @@ def linked_credentials(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge_urls(_table(spark, folder, "pages"))
+
+
+def near_duplicates_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose word shingles largely agree."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
