@@ -31,6 +31,7 @@ PERCENT = 85           # least similarity
 MOST_MATCHES = 8       # largest l
 SLOTS = 1 << 20        # counters for shingle frequencies
 ID_ROWS = 2_000_000    # document ids that are broadcast; more are joined by a shuffle
+_ROWS = 1000           # texts hashed at once
 _VERIFY = 0.01         # cost of comparing one shingle of a candidate, in index entries
 _SEPARATES = separator_table(BLANKS)
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)   # factors for a word's place in a shingle
@@ -55,14 +56,23 @@ def shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarra
     return mix(total[place]), np.concatenate([[0], ends])
 
 
-def _sets(texts: pa.Array, levels: np.ndarray | None = None, words: int = WORDS) -> Iterator[np.ndarray]:
-    """Each row's distinct shingles, sorted; with ``levels`` (by slot), from rare to common."""
-    hashes, bounds = shingles(texts, words)
-    if levels is not None:
-        level = levels[(hashes & np.uint64(len(levels) - 1)).astype(np.int64)].astype(np.uint64)
-        hashes = (hashes >> np.uint64(6)) | (level << np.uint64(58))
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        yield np.unique(hashes[a:b])
+def _sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
+    """Each row's distinct shingles, sorted."""
+    for k in range(0, len(texts), _ROWS):
+        hashes, bounds = shingles(texts.slice(k, _ROWS), words)
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            yield np.unique(hashes[a:b])
+
+
+def _class_of(items: np.ndarray) -> int | None:
+    """A 64-bit digest of a shingle set."""
+    return int(mix(items + np.uint64(len(items))).sum().astype(np.int64)) if len(items) else None
+
+
+def _rare_first(items: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The shingles with their frequency level in the upper bits, sorted."""
+    level = levels[(items & np.uint64(len(levels) - 1)).astype(np.int64)].astype(np.uint64)
+    return np.sort((items >> np.uint64(6)) | (level << np.uint64(58)))
 
 
 def shingle_classes(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -70,10 +80,8 @@ def shingle_classes(docs: DataFrame, words: int = WORDS) -> DataFrame:
     64-bit digest of the set. Null for documents without words."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(_sets(batch.column(1), words=words))
-            n = [len(s) for s in sets]
-            own = [int(mix(s + np.uint64(len(s))).sum().astype(np.int64)) if len(s) else None for s in sets]
+        for batch in filter(len, batches):
+            n, own = zip(*[(len(s), _class_of(s)) for s in _sets(batch.column(1), words)])
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_shingles": pa.array(n, pa.int64()),
                                               "class": pa.array(own, pa.int64())})
 
@@ -101,37 +109,55 @@ def _prefix(n: int, ordered: np.ndarray, percent: int) -> tuple[int, int]:
     return base + 1 + best, best + 1
 
 
+def _pack(n: np.ndarray, pos: np.ndarray, l: np.ndarray) -> np.ndarray:
+    """n, pos and l in one number: the index is shuffled, and narrow rows halve it."""
+    return (n << 32) | (pos << 4) | l
+
+
+def _unpacked(info: str = "info") -> list[Column]:
+    bits = lambda at, n: F.shiftright(info, at).bitwiseAND(F.lit((1 << n) - 1)).cast("long")
+    return [bits(32, 28).alias("n"), bits(4, 28).alias("pos"), bits(0, 4).alias("l")]
+
+
 def prefix_index(docs: DataFrame, levels: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """(shingle, class, n, pos, l) for every shingle in every document's prefix."""
+    """(shingle, class, info) for every shingle in every document's prefix; info packs the number
+    of shingles n, the shingle's place among them and the document's l."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, len(batch), 1000):
-                texts = batch.column(0).slice(k, 1000)
-                rows: list[tuple] = []
-                for ordered, plain in zip(_sets(texts, shared.value, words), _sets(texts, words=words)):
-                    n = len(plain)
-                    if n:
-                        length, matches = _prefix(n, ordered, percent)
-                        own = mix(plain + np.uint64(n)).sum()
-                        rows.append((ordered[:length], own, n, length, matches))
-                if rows:
-                    kept, own, n, length, matches = zip(*rows)
-                    yield pa.RecordBatch.from_pydict({
-                        "shingle": np.concatenate(kept).view(np.int64),
-                        "class": np.repeat(np.array(own, np.uint64).view(np.int64), length),
-                        "n": np.repeat(np.array(n, np.int32), length),
-                        "pos": np.concatenate([np.arange(x, dtype=np.int32) for x in length]),
-                        "l": np.repeat(np.array(matches, np.int32), length)})
-
-    return docs.select("text").mapInArrow(index, "shingle bigint, class bigint, n int, pos int, l int")
+            for k in range(0, len(batch), _ROWS):
+                kept, own, info = [], [], []
+                for items in _sets(batch.column(0).slice(k, _ROWS), words):
+                    if len(items):
+                        ordered = _rare_first(items, shared.value)
+                        length, matches = _prefix(len(items), ordered, percent)
+                        kept.append(ordered[:length])
+                        own.append(np.full(length, _class_of(items)))
+                        info.append(_pack(len(items), np.arange(length), matches))
+                if kept:
+                    yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(kept).view(np.int64),
+                                                      "class": np.concatenate(own), "info": np.concatenate(info)})
+
+    return docs.select("text").mapInArrow(index, "shingle bigint, class bigint, info bigint")
 
 
 def _close(n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar."""
     return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
 
 
+def _rest(n: Column, l: Column, percent: int) -> Column:
+    """Shingles beyond a document's prefix."""
+    return F.ceil(percent * n / 100) - l
+
+
+def _likely(shared: Column, rest: Column, n: Column, percent: int) -> Column:
+    """Whether two sets of ``n`` shingles together can be similar: all they have in common is
+    ``shared`` by their prefixes or lies in the ``rest`` of the one whose prefix ends first."""
+    return 100 * (shared + rest) >= percent * (n - shared - rest)
+
+
 def verify(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The pairs (a, b) of classes with ``linked``, decided on whole shingle sets."""
     spark = docs.sparkSession
@@ -144,7 +170,7 @@ def verify(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int = W
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"class": batch.column(0), "items": pa.array(
-                [s.tobytes() for s in _sets(batch.column(1), words=words)], pa.binary())})
+                [s.tobytes() for s in _sets(batch.column(1), words)], pa.binary())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,10 +182,11 @@ def verify(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int = W
                 linked.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_pydict({"a": batch.column(0), "b": batch.column(1), "linked": pa.array(linked, pa.bool_())})
 
-    sets = _stored(texts.mapInArrow(collect, "class bigint, items binary").dropDuplicates(["class"]), "shingle-sets")
+    sets = _stored(texts.mapInArrow(collect, "class bigint, items binary"), "shingle-sets")
     first = pairs.join(sets.select(F.col("class").alias("a"), F.col("items").alias("x")), "a")
     both = first.join(sets.select(F.col("class").alias("b"), F.col("items").alias("y")), "b")
-    return _stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint, linked boolean"), "verified")
+    return _stored(both.select("a", "b", "x", "y").mapInArrow(
+        compare, "a bigint, b bigint, linked boolean").distinct(), "verified")
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -171,16 +198,21 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(a, b): links between classes, enough to connect all that are connected."""
     index = prefix_index(docs, frequency_levels(docs, words), words, percent)
-    # the holder with the fewest rarer shingles before this one is the most typical
-    rank = F.shiftleft((F.col("pos").cast("long") * (1 << 20) / F.col("n")).cast("long"), 40).bitwiseOR(
-        F.col("class").bitwiseAND(F.lit((1 << 40) - 1)))
-    typical = (index.groupBy("shingle").agg(F.min_by("class", rank).alias("hub"), F.min_by("n", rank).alias("hub_n"),
-                                            F.min("class").alias("_a"), F.max("class").alias("_b"))
-               .where("_a <> _b").drop("_a", "_b"))
-    held = _stored(index.join(typical, "shingle").distinct(), "shared-shingles")
-
-    pair = [F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")]
-    near_hub = held.where((F.col("class") != F.col("hub")) & _close(F.col("n"), F.col("hub_n"), percent)).select(*pair).distinct()
+    # the holder with the fewest rarer shingles before this one is the most typical; the rank
+    # also carries its number of shingles
+    part = F.col("pos") * (1 << 16) / F.col("n")
+    rank = F.shiftleft(part.cast("long"), 44) + F.shiftleft("n", 16) + F.col("class").bitwiseAND(F.lit(0xFFFF))
+    typical = (index.select("shingle", "class", *_unpacked()).groupBy("shingle").agg(
+        F.min_by("class", rank).alias("hub"), F.min(rank).alias("_r"), F.min("class").alias("_a"), F.max("class").alias("_b"))
+        .where("_a <> _b").select("shingle", "hub", F.shiftright("_r", 16).bitwiseAND(F.lit((1 << 28) - 1)).alias("hub_n")))
+    held = _stored(index.join(typical, "shingle").distinct().select("shingle", "class", "hub", "hub_n", *_unpacked()),
+                   "shared-shingles")
+
+    near_hub = (held.where((F.col("class") != F.col("hub")) & _close(F.col("n"), F.col("hub_n"), percent))
+                .groupBy(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
+                .agg(F.count(F.lit(1)).alias("shared"), F.max(_rest(F.col("n"), F.col("l"), percent)).alias("rest"),
+                     F.max(F.col("n") + F.col("hub_n")).alias("n"))
+                .where(_likely(F.col("shared"), F.col("rest"), F.col("n"), percent)).select("a", "b"))
     first = verify(docs, classes, near_hub, words, percent)
 
     # documents with a common label are connected: by a link to the same one, or to each other
@@ -200,11 +232,10 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, per
                     & ((F.col("y.label") == F.col("y.hub_label")) | (F.col("x.class") < F.col("y.class")))
                     & _close(F.col("x.n"), F.col("y.n"), percent))
     shared = met.groupBy(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.first(F.least("x.l", "y.l")).alias("needed"),
-        F.max(F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))).alias("most"),
-        F.first(F.col("x.n") + F.col("y.n")).alias("n"))
-    # nothing rarer than the first shared shingle is shared, which bounds the intersection
-    likely = shared.where((F.col("shared") >= F.col("needed")) & (100 * F.col("most") >= percent * (F.col("n") - F.col("most"))))
+        F.count(F.lit(1)).alias("shared"), F.max(F.least("x.l", "y.l")).alias("needed"),
+        F.max(F.greatest(_rest(F.col("x.n"), F.col("x.l"), percent), _rest(F.col("y.n"), F.col("y.l"), percent))).alias("rest"),
+        F.max(F.col("x.n") + F.col("y.n")).alias("n"))
+    likely = shared.where((F.col("shared") >= F.col("needed")) & _likely(F.col("shared"), F.col("rest"), F.col("n"), percent))
     rest = verify(docs, classes, likely.select("a", "b").join(first, ["a", "b"], "left_anti"), words, percent)
     return links.unionByName(rest.where("linked")).select("a", "b")
 
