@@ -44,6 +44,6 @@ def count_features(docs: DataFrame, column: str, features: Callable[[pa.Array],
 
     added = docs.select(column).mapInArrow(count, _SCHEMA).repartition("chunk").mapInArrow(add, _SCHEMA)
     table = np.zeros((slots // min(_CHUNK, slots), min(_CHUNK, slots)), np.int64)
-    for row in added.toLocalIterator():
+    for row in added.collect():      # never more than the table itself
         table[row.chunk] = np.frombuffer(row.counts, np.int64)
     return table.reshape(-1)
