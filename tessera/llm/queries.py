@@ -6,8 +6,10 @@ Each function takes (spark, folder) and returns a DataFrame over whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import contamination, mixing, near_duplicates, secrets, shards, token_records, url_filter
+from tessera.llm import (backoff, contamination, mixing, near_duplicates, neighbours, quality, secrets, shards,
+                         token_records, url_filter)
 from tessera.session import fresh_path
 
 
@@ -51,3 +53,18 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose word shingles largely agree."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors for every fiftieth one."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document is predicted by word pairs of the whole corpus."""
+    return backoff.score_documents(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a classifier taught by the labelled ones."""
+    return quality.score_quality(_table(spark, folder, "documents"), quality.acceptable(_table(spark, folder, "labels")))
