@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _CHUNK = 1 << 13
+_ROWS = 1000      # texts worked on at once
 _SCHEMA = "chunk int, counts binary"
 
 
@@ -27,7 +28,9 @@ def count_features(docs: DataFrame, column: str, features: Callable[[pa.Array],
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(slots, np.int64)
         for batch in batches:
-            table += np.bincount((features(batch.column(0)) & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+            for k in range(0, len(batch), _ROWS):
+                own = (features(batch.column(0).slice(k, _ROWS)) & np.uint64(slots - 1)).astype(np.int64)
+                np.add.at(table, own, 1)
         parts = table.reshape(-1, min(_CHUNK, slots))
         used = np.flatnonzero(parts.any(axis=1))
         yield pa.RecordBatch.from_pydict({"chunk": pa.array(used, pa.int32()),

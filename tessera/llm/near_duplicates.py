@@ -147,6 +147,13 @@ def _close(n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
 
 
+def _aligned(n_a: Column, pos_a: Column, n_b: Column, pos_b: Column, percent: int) -> Column:
+    """Whether sets that share the shingles at these places can be similar: before and after
+    them, they share no more than the one with fewer shingles there has."""
+    most = F.least(pos_a, pos_b) + F.least(n_a - pos_a, n_b - pos_b)
+    return 100 * most >= percent * (n_a + n_b - most)
+
+
 def _rest(n: Column, l: Column, percent: int) -> Column:
     """Shingles beyond a document's prefix."""
     return F.ceil(percent * n / 100) - l
@@ -230,7 +237,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, per
     right = labelled.alias("y")
     met = left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
                     & ((F.col("y.label") == F.col("y.hub_label")) | (F.col("x.class") < F.col("y.class")))
-                    & _close(F.col("x.n"), F.col("y.n"), percent))
+                    & _close(F.col("x.n"), F.col("y.n"), percent) & _aligned(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"), percent))
     shared = met.groupBy(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).agg(
         F.count(F.lit(1)).alias("shared"), F.max(F.least("x.l", "y.l")).alias("needed"),
         F.max(F.greatest(_rest(F.col("x.n"), F.col("x.l"), percent), _rest(F.col("y.n"), F.col("y.l"), percent))).alias("rest"),
