@@ -14,6 +14,7 @@ files of lost or repeated tasks are never part of a data set.
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -29,7 +30,7 @@ from tessera.llm.crc32c import crc32c, masked
 END_ID = 2
 FILE_BYTES = 64 << 20        # a task starts another file beyond this size
 _CHUNK_IDS = 1 << 20         # ids framed or checked at once
-_KNOWN_WORDS = 200_000       # words whose ids a task remembers at a time
+_KNOWN_WORDS = 800_000       # words whose ids a Python worker remembers, from task to task
 _NO_ID = -(1 << 63)          # stands for a null document id
 _HEAD, _TAIL = 12, 4         # bytes around a payload
 
@@ -37,6 +38,7 @@ _INDEX = "doc_id bigint, file string, part int, file_no int, offset bigint, n_by
 _RECORD = "doc_id bigint, start bigint, ids binary"
 
 
+@functools.cache
 def word_encoder(tokenizer_file: str, id_type: str) -> Callable[[str], bytes]:
     """Encode texts with a tokenizer whose tokens never hold or cross white space, as bytes of
     ``id_type``. Words between spaces are then tokenized alike wherever they stand, so each is
