@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import SCHEMAS
@@ -25,3 +27,7 @@ def sorted_rows(df, *cols):
 
 def col_list(df, c):
     return [r[0] for r in df.select(F.col(c)).collect()]
+
+
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

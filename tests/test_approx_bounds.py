@@ -11,7 +11,7 @@ import regex
 from tessera.plans import reports
 from tessera.sources.tables import table_path
 
-from conftest import data_dir
+from helpers import data_dir
 
 FOLDER = data_dir("sf0.01")
 

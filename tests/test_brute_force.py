@@ -13,7 +13,7 @@ import regex
 from tessera.plans import jobs, reports
 from tessera.sources.tables import table_path
 
-from conftest import data_dir
+from helpers import data_dir
 
 WORD = regex.compile(r"[\p{L}\p{N}_]+")
 BREAK = regex.compile(r"(?<=[.!?])[ \t\n\x0b\f\r]+")

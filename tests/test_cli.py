@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from tessera import cli
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_every_report_and_job_is_runnable():

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from tessera.operators import enrich as E
 from tessera.plans import reports
 
-from conftest import data_dir
+from helpers import data_dir
 
 FOLDER = data_dir("sf0.01")
 

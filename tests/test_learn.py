@@ -8,7 +8,7 @@ from tessera.operators import learn as L
 from tessera.plans.reports import posts
 from tessera.sources.tables import read_table
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_held_out_accuracy(spark):

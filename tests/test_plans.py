@@ -11,7 +11,7 @@ import pytest
 from tessera import cli
 from tessera.plans import reports
 
-from conftest import data_dir
+from helpers import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin")
