@@ -138,11 +138,11 @@ def repeated_user_movie_ratings(lines: DataFrame) -> DataFrame:
     Every aggregate is fixed-width, so Spark runs one hash aggregate with one shuffle:
     half-star ratings are the integers 1..10 when doubled, so the distinct ratings of a
     pair are the bits set in an OR of ``1 << 2*rating``, and "the rating of the latest
-    line, ties by the larger rating" is the largest ``16 * time + 2 * rating`` (exact in
-    double precision for any epoch second below 5.6e14).
+    line, ties by the larger rating" is the largest ``16 * time + 2 * rating``, a decimal,
+    which is exact for any time.
     """
     halves = (F.col("rating") * 2).cast("int")
-    latest = F.col("rated_at").cast("double") * 16 + halves
+    latest = F.col("rated_at").cast("decimal(20,0)") * 16 + halves
     return (valid_ratings(lines).groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.bit_or(F.expr("shiftleft(1, CAST(rating * 2 AS INT))")).alias("_bits"),
@@ -153,7 +153,7 @@ def repeated_user_movie_ratings(lines: DataFrame) -> DataFrame:
         .select("user_id", "movie_id", "n_lines",
                 F.bit_count("_bits").cast("bigint").alias("n_distinct_ratings"),
                 "first_time", "last_time",
-                ((F.col("_latest") % 16) / 2).alias("last_rating")))
+                ((F.col("_latest") % 16).cast("double") / 2).alias("last_rating")))
 
 
 def rating_file_report(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from tessera.operators import ratings as R
 from tessera.plans import jobs
 from tessera.sources import ratings as S
 
-from helpers import as_dict, sorted_rows, table
+from helpers import as_dict, lines_df, sorted_rows, table
 
 
 def rating_lines(spark, lines, file_path="/r/a.csv"):
@@ -91,3 +91,9 @@ def test_jobs_write_sorted_kv_lines_and_refuse_existing_output(spark, tmp_path):
     assert text == "10\t1\n2\t2\nB\t1\na\t1\n"
     with pytest.raises(FileExistsError):
         jobs.user_rating_count_job(spark, str(folder), str(out))
+
+
+def test_last_rating_is_exact_for_very_large_times(spark):
+    lines = lines_df(spark, ["1,2,3.5,9007199254740993", "1,2,4.5,9007199254740992"])
+    row = R.repeated_user_movie_ratings(lines).first()
+    assert (row.last_time, row.last_rating, row.n_distinct_ratings) == (9007199254740993, 3.5, 2)
