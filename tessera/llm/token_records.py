@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -30,7 +31,7 @@ from tessera.llm.crc32c import crc32c, masked
 END_ID = 2
 FILE_BYTES = 64 << 20        # a task starts another file beyond this size
 _CHUNK_IDS = 1 << 20         # ids framed or checked at once
-_KNOWN_WORDS = 800_000       # words whose ids a Python worker remembers, from task to task
+_KNOWN_WORDS = 1_500_000     # words whose ids a Python worker remembers, from task to task
 _NO_ID = -(1 << 63)          # stands for a null document id
 _HEAD, _TAIL = 12, 4         # bytes around a payload
 
@@ -42,17 +43,34 @@ _RECORD = "doc_id bigint, start bigint, ids binary"
 def word_encoder(tokenizer_file: str, id_type: str) -> Callable[[str], bytes]:
     """Encode texts with a tokenizer whose tokens never hold or cross white space, as bytes of
     ``id_type``. Words between spaces are then tokenized alike wherever they stand, so each is
-    encoded once and remembered."""
+    encoded once and remembered. Where the tokenizer passes plain letters to its model in lower
+    case, apart from a comma or full stop behind them, such words go to the model directly."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    model = tokenizer.model
+
+    def pieces(word: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(word))]
+
+    letters = string.ascii_lowercase
+    direct = (tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None
+              and all(pieces(letters.upper() + end) == [letters, end] for end in ",."))
+
+    def encode(word: str) -> list[int]:
+        if direct and word.isascii() and word.isalpha():
+            return [token.id for token in model.tokenize(word.lower())]
+        return tokenizer.encode(word, add_special_tokens=False).ids
 
     class Known(dict):
         def __missing__(self, word: str) -> bytes:
             if len(self) >= _KNOWN_WORDS:
                 self.clear()
-            ids = tokenizer.encode(word, add_special_tokens=False).ids
-            self[word] = found = np.array(ids, id_type).tobytes()
+            if direct and word[-1:] in (",", ".") and word[:-1].isascii() and word[:-1].isalpha():
+                found = self[word[:-1]] + self[word[-1]]
+            else:
+                found = np.array(encode(word), id_type).tobytes()
+            self[word] = found
             return found
 
     known = Known()
