@@ -21,7 +21,8 @@ SEEDS = 32           # hash seeds tried for each source
 
 def count_words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(F.length(inner) > 0, F.size(F.split(inner, r"[\x20\x09-\x0D]+"))).otherwise(0).cast("long")
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), source: str = "source") -> Column:
