@@ -1,29 +1,10 @@
-"""Shared plan helpers: size-checked broadcasts, bounded collects and top-k ranking."""
+"""Shared plan helpers: array rows, sort orders and top-k ranking."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A join side is broadcast only when it holds at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_collect(df: DataFrame, max_rows: int):
-    """Collect at most ``max_rows`` rows; returns (rows, more) where ``more`` tells whether
-    rows were left behind. Only used on inputs that are small by nature."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows[:max_rows], len(rows) > max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` for a join when it has at most ``max_rows`` rows; otherwise return
-    it unchanged so Spark plans a shuffle join. The check reads at most max_rows+1 rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def explode_all(df: DataFrame, array: Column, name: str, *keep, pos: str | None = None) -> DataFrame:
     """One row per element of ``array`` (named ``name``, with its 0-based index as ``pos``
     when asked) carrying the ``keep`` columns; empty and null arrays give no rows.

@@ -6,12 +6,8 @@ table and a list of relation verbs), not from trained language models, so they a
 as good as those lists: negation, inflections missing from the lemma table and names
 missing from the name list are not recognised.
 
-Dictionaries are small by nature. Each is read once, with an explicit bound on its size:
-up to ``INLINE_MAX`` entries it is inlined into the plan as a map or array literal, so
-every per-sentence step is a narrow projection with no join and no shuffle. A larger
-dictionary stays a DataFrame and is joined instead: tokens are exploded, joined to it
-(broadcast when its size allows, a shuffle join otherwise) and gathered back per
-sentence. Posts are otherwise only shuffled where results are grouped.
+Dictionaries are tables. Tokens are exploded, joined to them and gathered back per sentence, so
+the cost per token does not depend on the size of a dictionary.
 """
 
 from __future__ import annotations
@@ -23,96 +19,40 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import sentences as sentence_array
 from tessera.functions.text import WORD_RUN_PATTERN, word_runs
-from tessera.operators.common import bounded_collect, explode_all, small_side, top_k
-
-# Dictionaries with at most this many entries are inlined into expressions.
-INLINE_MAX = 20_000
-
-Lookup = Column | DataFrame   # an inlined literal, or a table to join
+from tessera.operators.common import explode_all, top_k
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """Dictionary inputs read once. Each field is an inlined literal Column, or, beyond
-    the inline bound, a DataFrame joined by the operators."""
-    lexicon: Lookup | None = None     # MAP<word, score>, or DataFrame(word, score)
-    lemmas: Lookup | None = None      # MAP<word, lemma>, or DataFrame(word, lemma)
-    relations: Lookup | None = None   # ARRAY<lemma>, or DataFrame(lemma)
-    gazetteer: Lookup | None = None   # MAP<first word, ARRAY<entry>>, or DataFrame of entries
-
-
-def _inline(df: DataFrame, inline_max: int):
-    """The rows of ``df`` when it has at most ``inline_max`` of them, else None."""
-    rows, more = bounded_collect(df, inline_max)
-    return None if more else rows
-
+    """The dictionary tables that an operator needs."""
+    lexicon: DataFrame | None = None     # (word, score)
+    lemmas: DataFrame | None = None      # (word, lemma)
+    relations: DataFrame | None = None   # (lemma)
+    gazetteer: DataFrame | None = None   # (first, words, entity, entity_type)
 
-def _map_literal(pairs, value_type: str) -> Column:
-    if not pairs:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    keys = F.array(*[F.lit(k) for k, _ in pairs])
-    values = F.array(*[F.lit(v) for _, v in pairs]).cast(f"array<{value_type}>")
-    return F.map_from_arrays(keys, values)
 
-
-def load_lexicon(lexicon: DataFrame, inline_max: int = INLINE_MAX) -> Lookup:
+def load_lexicon(lexicon: DataFrame) -> DataFrame:
     """Sentiment lexicon: lower-case word -> score."""
-    table = lexicon.select("word", F.col("score").cast("int").alias("score"))
-    rows = _inline(table, inline_max)
-    if rows is None:
-        return table
-    return _map_literal([(r["word"], r["score"]) for r in rows], "int")
+    return lexicon.select("word", F.col("score").cast("int").alias("score"))
 
 
-def load_lemmas(lemma_map: DataFrame, inline_max: int = INLINE_MAX) -> Lookup:
+def load_lemmas(lemma_map: DataFrame) -> DataFrame:
     """Lemma table: lower-case inflected word -> base form."""
-    table = lemma_map.select("word", "lemma")
-    rows = _inline(table, inline_max)
-    if rows is None:
-        return table
-    return _map_literal([(r["word"], r["lemma"]) for r in rows], "string")
+    return lemma_map.select("word", "lemma")
 
 
-def load_relations(relation_verbs: DataFrame, inline_max: int = INLINE_MAX) -> Lookup:
+def load_relations(relation_verbs: DataFrame) -> DataFrame:
     """Relation verbs: base forms that make a relation."""
-    table = relation_verbs.select("lemma").distinct()
-    rows = _inline(table, inline_max)
-    if rows is None:
-        return table
-    if not rows:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(r["lemma"]) for r in rows])
-
-
-_ENTRY = "struct<words:array<string>,entity:string,entity_type:string>"
-
-
-def load_gazetteer(gazetteer: DataFrame, inline_max: int = INLINE_MAX) -> Lookup:
-    """Name list. An entry's words are its own word runs; entries are indexed by their
-    first word, so a sentence position is only compared with entries starting with it.
-    Inlined: MAP<first word, ARRAY<STRUCT<words, entity, entity_type>>>. Joined: a
-    DataFrame (first, words, entity, entity_type)."""
-    table = (gazetteer.select(F.regexp_extract_all("entity", F.lit(WORD_RUN_PATTERN), 0)
-                              .alias("words"), "entity", "entity_type")
-             .where(F.size("words") > 0)
-             .select(F.get("words", 0).alias("first"), "words", "entity", "entity_type"))
-    rows = _inline(table, inline_max)
-    if rows is None:
-        return table
-    by_first: dict[str, list] = {}
-    for r in rows:
-        by_first.setdefault(r["first"], []).append(F.struct(
-            F.array(*[F.lit(w) for w in r["words"]]).alias("words"),
-            F.lit(r["entity"]).alias("entity"), F.lit(r["entity_type"]).alias("entity_type")))
-    if not by_first:
-        return F.create_map().cast(f"map<string,array<{_ENTRY}>>")
-    keys = list(by_first)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.array(*by_first[k]) for k in keys]))
-
-
-def _inlined(lookup: Lookup) -> bool:
-    return isinstance(lookup, Column)
+    return relation_verbs.select("lemma").distinct()
+
+
+def load_gazetteer(gazetteer: DataFrame) -> DataFrame:
+    """Name list. An entry's words are its own word runs; entries are found by their first
+    word, so a sentence position is only compared with entries starting with it."""
+    return (gazetteer.select(F.regexp_extract_all("entity", F.lit(WORD_RUN_PATTERN), 0)
+                             .alias("words"), "entity", "entity_type")
+            .where(F.size("words") > 0)
+            .select(F.get("words", 0).alias("first"), "words", "entity", "entity_type"))
 
 
 def _per_token(sentences: DataFrame, source: str, table: DataFrame, key: str,
@@ -123,8 +63,7 @@ def _per_token(sentences: DataFrame, source: str, table: DataFrame, key: str,
     sentence: a sentence's own tokens, never a whole group of sentences."""
     elems = explode_all(sentences.select("post_id", "sent_idx", source), F.col(source), "_e",
                         "post_id", "sent_idx", pos="_pos")
-    side = small_side(table)
-    joined = elems.join(side, elems["_e"] == side[key], "left")
+    joined = elems.join(table, elems["_e"] == table[key], "left")
     gathered = (joined.groupBy("post_id", "sent_idx")
                 .agg(F.sort_array(F.collect_list(F.struct("_pos", value.alias("_v")))).alias("_l"))
                 .select("post_id", "sent_idx", F.transform("_l", lambda x: x["_v"]).alias(name)))
@@ -149,28 +88,12 @@ def sentence_table(posts: DataFrame) -> DataFrame:
     return sentence_rows(posts).select("post_id", "sent_idx", "sentence", "tokens")
 
 
-def sentence_class(tokens: Column, lexicon: Column) -> Column:
-    """2 + the sum of lexicon scores of the lower-cased tokens, limited to 0..4."""
-    total = F.aggregate(tokens, F.lit(0),
-                        lambda acc, t: acc + F.coalesce(F.try_element_at(lexicon, F.lower(t)),
-                                                        F.lit(0)))
-    return F.greatest(F.lit(0), F.least(F.lit(4), F.lit(2) + total)).cast("int")
-
-
-def sentence_sentiment(sentences: DataFrame, lexicon: Lookup) -> DataFrame:
+def sentence_sentiment(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(post_id, sent_idx, sentiment): dictionary class 0..4 of every sentence."""
-    if _inlined(lexicon):
-        return sentences.select("post_id", "sent_idx",
-                                sentence_class(F.col("tokens"), lexicon).alias("sentiment"))
-    return (_joined_sentence_classes(sentences, lexicon)
+    return (_with_sentence_class(sentences, lexicon)
             .select("post_id", "sent_idx", F.col("_class").alias("sentiment")))
 
 
-def sentence_classes(text: Column, lexicon: Column) -> Column:
-    """ARRAY<INT>: the class of each sentence of one text, in order."""
-    return F.transform(sentence_array(text), lambda s: sentence_class(word_runs(s), lexicon))
-
-
 def _with_lower_tokens(sentences: DataFrame) -> DataFrame:
     return sentences.withColumn("_low", F.transform("tokens", lambda t: F.lower(t)))
 
@@ -180,21 +103,18 @@ def _clamped_class(scores: Column) -> Column:
     return F.greatest(F.lit(0), F.least(F.lit(4), F.lit(2) + total)).cast("int")
 
 
-def _joined_sentence_classes(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _with_sentence_class(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Sentence rows plus ``_class``, scoring words by a join with the lexicon."""
     scored = _per_token(_with_lower_tokens(sentences), "_low", lexicon, "word",
                         F.coalesce(F.col("score"), F.lit(0)), "_scores")
     return scored.withColumn("_class", _clamped_class(F.col("_scores"))).drop("_low", "_scores")
 
 
-def with_sentence_classes(posts: DataFrame, lexicon: Lookup, *keep) -> DataFrame:
+def with_sentence_classes(posts: DataFrame, lexicon: DataFrame, *keep) -> DataFrame:
     """(post_id, keep..., _classes): the sentence classes as their own column, so later
-    steps read the array instead of re-splitting the text. With a joined lexicon the
-    classes are gathered back per post (one post's sentences, a bounded list)."""
-    if _inlined(lexicon):
-        return posts.select("post_id", *keep, sentence_classes(F.col("text"), lexicon)
-                            .alias("_classes"))
-    classes = _joined_sentence_classes(sentence_rows(posts.select("post_id", "text")), lexicon)
+    steps read the array instead of re-splitting the text. They are gathered back per post
+    (one post's sentences, a bounded list)."""
+    classes = _with_sentence_class(sentence_rows(posts.select("post_id", "text")), lexicon)
     per_post = (classes.groupBy("post_id")
                 .agg(F.sort_array(F.collect_list(F.struct("sent_idx", "_class"))).alias("_l"))
                 .select("post_id", F.transform("_l", lambda x: x["_class"]).alias("_classes")))
@@ -208,10 +128,9 @@ def _mean_class() -> Column:
     return F.when(n > 0, total.cast("double") / n)
 
 
-def post_sentiment(posts: DataFrame, lexicon: Column, *keep) -> DataFrame:
+def post_sentiment(posts: DataFrame, lexicon: DataFrame, *keep) -> DataFrame:
     """(post_id, keep..., n_sentences, sentiment) for posts with at least one sentence:
-    the unweighted mean of the sentence classes. Each post is scored within its own row,
-    so no shuffle is needed. Posts without a sentence are dropped above a generator, so
+    the unweighted mean of the sentence classes. Posts without a sentence are dropped above a generator, so
     the optimizer cannot push that test down into a second evaluation of the text."""
     staged = with_sentence_classes(posts, lexicon, *keep)
     n = F.size("_classes")
@@ -221,50 +140,35 @@ def post_sentiment(posts: DataFrame, lexicon: Column, *keep) -> DataFrame:
             .select("post_id", *keep, "_s.n_sentences", "_s.sentiment"))
 
 
-def with_post_sentiment(posts: DataFrame, lexicon: Column, *keep) -> DataFrame:
+def with_post_sentiment(posts: DataFrame, lexicon: DataFrame, *keep) -> DataFrame:
     """(post_id, text, keep..., sentiment): every post with its mean sentence class (null
     when it has no sentence)."""
     staged = with_sentence_classes(posts, lexicon, "text", *keep)
     return staged.select("post_id", "text", *keep, _mean_class().alias("sentiment"))
 
 
-def lemma_of(token: Column, lemmas: Column) -> Column:
-    low = F.lower(token)
-    return F.coalesce(F.try_element_at(lemmas, low), low)
-
-
-def lemma_table(sentences: DataFrame, lemmas: Lookup) -> DataFrame:
+def lemma_table(sentences: DataFrame, lemmas: DataFrame) -> DataFrame:
     """(post_id, sent_idx, pos, token, lemma): base form of every word."""
     words = (explode_all(sentences, F.col("tokens"), "token", "post_id", "sent_idx", pos="pos")
              .select("post_id", "sent_idx", F.col("pos").cast("int"), "token"))
-    if _inlined(lemmas):
-        return words.withColumn("lemma", lemma_of(F.col("token"), lemmas))
-    side = small_side(lemmas.select(F.col("word").alias("_w"), F.col("lemma").alias("_lemma")))
+    side = lemmas.select(F.col("word").alias("_w"), F.col("lemma").alias("_lemma"))
     return (words.join(side, F.lower(words["token"]) == side["_w"], "left")
             .select("post_id", "sent_idx", "pos", "token",
                     F.coalesce("_lemma", F.lower("token")).alias("lemma")))
 
 
-def _with_lemma_array(sentences: DataFrame, lemmas: Lookup) -> DataFrame:
+def _with_lemma_array(sentences: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Sentence rows plus ``_lem``, the lemma of every token."""
-    if _inlined(lemmas):
-        return sentences.withColumn("_lem", F.transform("tokens", lambda t: lemma_of(t, lemmas)))
     return (_per_token(_with_lower_tokens(sentences), "_low", lemmas, "word",
                        F.coalesce(F.col("lemma"), F.col("_e")), "_lem").drop("_low"))
 
 
-def _positions(arr: Column) -> Column:
-    return F.when(F.size(arr) > 0, F.sequence(F.lit(0), F.size(arr) - 1)) \
-        .otherwise(F.array().cast("array<int>"))
-
-
-def _joined_candidates(sentences: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def _with_candidates(sentences: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Sentence rows plus ``_found``: name-list matches found by joining each token with
     the entries starting with it, then comparing the following tokens."""
     toks = explode_all(sentences.select("post_id", "sent_idx", "tokens"), F.col("tokens"),
                        "_t", "post_id", "sent_idx", "tokens", pos="_pos")
-    side = small_side(gazetteer)
-    hits = (toks.join(side, toks["_t"] == side["first"])
+    hits = (toks.join(gazetteer, toks["_t"] == gazetteer["first"])
             .where(F.slice("tokens", F.col("_pos") + 1, F.size("words")) == F.col("words")))
     found = (hits.groupBy("post_id", "sent_idx").agg(F.collect_list(F.struct(
         F.col("_pos").alias("pos"), F.size("words").alias("n_tokens"), "entity", "entity_type"))
@@ -274,24 +178,12 @@ def _joined_candidates(sentences: DataFrame, gazetteer: DataFrame) -> DataFrame:
             .withColumn("_found", F.coalesce("_found", F.array().cast(empty))))
 
 
-def with_mentions(sentences: DataFrame, gazetteer: Lookup, name: str = "mentions") -> DataFrame:
+def with_mentions(sentences: DataFrame, gazetteer: DataFrame, name: str = "mentions") -> DataFrame:
     """Add ARRAY<STRUCT<pos, n_tokens, entity, entity_type>>: runs of tokens equal
     (case-sensitive) to a name-list entry, minus matches lying strictly inside another
     match's span. All matches are built in one projection and filtered in the next, so
     the match list is computed once per sentence."""
-    tokens = F.col("tokens")
-
-    def at(i):
-        cands = F.coalesce(F.try_element_at(gazetteer, F.get(tokens, i)),
-                           F.array().cast(f"array<{_ENTRY}>"))
-        hits = F.filter(cands, lambda e: F.slice(tokens, i + 1, F.size(e["words"])) == e["words"])
-        return F.transform(hits, lambda e: F.struct(
-            i.alias("pos"), F.size(e["words"]).alias("n_tokens"),
-            e["entity"].alias("entity"), e["entity_type"].alias("entity_type")))
-    if _inlined(gazetteer):
-        found = sentences.withColumn("_found", F.flatten(F.transform(_positions(tokens), at)))
-    else:
-        found = _joined_candidates(sentences, gazetteer)
+    found = _with_candidates(sentences, gazetteer)
 
     def inside_other(m):
         return F.exists("_found", lambda o: (o["n_tokens"] > m["n_tokens"])
@@ -301,7 +193,7 @@ def with_mentions(sentences: DataFrame, gazetteer: Lookup, name: str = "mentions
             .drop("_found"))
 
 
-def entity_mentions(sentences: DataFrame, gazetteer: Column) -> DataFrame:
+def entity_mentions(sentences: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """(post_id, sent_idx, pos, n_tokens, entity, entity_type): one row per mention."""
     return (with_mentions(sentences, gazetteer)
             .transform(lambda df: explode_all(df, F.col("mentions"), "_m", "post_id", "sent_idx"))
@@ -311,7 +203,7 @@ def entity_mentions(sentences: DataFrame, gazetteer: Column) -> DataFrame:
                     F.col("_m.entity_type").alias("entity_type")))
 
 
-def person_mentions(posts: DataFrame, lexicon: Column, gazetteer: Column,
+def person_mentions(posts: DataFrame, lexicon: DataFrame, gazetteer: DataFrame,
                     *keep: str) -> DataFrame:
     """(post_id, keep..., person, sentiment): every PERSON mention with its whole post's
     mean sentence class. The post's sentiment is computed in the post's row and carried
@@ -323,13 +215,13 @@ def person_mentions(posts: DataFrame, lexicon: Column, gazetteer: Column,
         .select("post_id", *keep, F.col("_m.entity").alias("person"), "sentiment")
 
 
-def person_sentiment(posts: DataFrame, lexicon: Column, gazetteer: Column) -> DataFrame:
+def person_sentiment(posts: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """(post_id, person, sentiment): every PERSON mention, repeats kept, with its whole
     post's mean sentence sentiment."""
     return person_mentions(posts, lexicon, gazetteer)
 
 
-def person_mean_sentiment(posts: DataFrame, lexicon: Column, gazetteer: Column) -> DataFrame:
+def person_mean_sentiment(posts: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """(person, n_mentions, n_posts, avg_sentiment) over all posts; a post naming someone
     twice weighs twice."""
     return person_mentions(posts, lexicon, gazetteer).groupBy("person").agg(
@@ -338,7 +230,7 @@ def person_mean_sentiment(posts: DataFrame, lexicon: Column, gazetteer: Column)
         F.avg("sentiment").alias("avg_sentiment"))
 
 
-def entity_mention_counts(sentences: DataFrame, gazetteer: Column) -> DataFrame:
+def entity_mention_counts(sentences: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """(entity, entity_type, n_mentions, n_posts) for every entry mentioned at least once."""
     return entity_mentions(sentences, gazetteer).groupBy("entity", "entity_type").agg(
         F.count(F.lit(1)).alias("n_mentions"), F.count_distinct("post_id").alias("n_posts"))
@@ -352,12 +244,7 @@ def with_triples(sentences: DataFrame, d: Dictionaries, name: str = "triples") -
     starting just after it, else the next lemma.
     """
     staged = _with_lemma_array(with_mentions(sentences, d.gazetteer, "_mentions"), d.lemmas)
-    if _inlined(d.relations):
-        staged = staged.withColumn("_isrel", F.transform(
-            "_lem", lambda x: F.array_contains(d.relations, x)))
-    else:
-        staged = _per_token(staged, "_lem", d.relations, "lemma",
-                            F.col("lemma").isNotNull(), "_isrel")
+    staged = _per_token(staged, "_lem", d.relations, "lemma", F.col("lemma").isNotNull(), "_isrel")
     lem, mentions = F.col("_lem"), F.col("_mentions")
     inner = F.when(F.size(lem) >= 3, F.sequence(F.lit(1), F.size(lem) - 2)) \
         .otherwise(F.array().cast("array<int>"))

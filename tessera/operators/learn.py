@@ -29,8 +29,9 @@ class HeldOutScore:
     within_one: float
 
 
-def sentiment_pipeline(reg_param: float = 0.03, max_iter: int = 20) -> Pipeline:
-    """text -> words -> bigrams -> hashed term counts -> IDF -> logistic regression."""
+def sentiment_pipeline(reg_param: float = 0.03, tolerance: float = 1e-4) -> Pipeline:
+    """text -> words -> bigrams -> hashed term counts -> IDF -> logistic regression, fitted until
+    the loss changes by less than ``tolerance``."""
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=WORD_RUN_PATTERN,
                            gaps=False, toLowercase=True)
     bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
@@ -38,7 +39,7 @@ def sentiment_pipeline(reg_param: float = 0.03, max_iter: int = 20) -> Pipeline:
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                            regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter)
+                            regParam=reg_param, elasticNetParam=0.0, maxIter=1000, tol=tolerance)
     return Pipeline(stages=[words, bigrams, terms, tf, idf, lr])
 
 

@@ -11,11 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import hashtag_set, hashtag_tokens, lower_word_runs, pairs_within
-from tessera.operators.common import bounded_collect, explode_all, small_side
-
-# Phrase lists are tracking configuration; up to this many are inlined into the filter
-# expression (the bound live tracking services commonly allow), larger lists are joined.
-INLINE_PHRASES_MAX = 400
+from tessera.operators.common import explode_all
 
 POST_COLUMNS = ("post_id", "created_at", "received_at", "user_id", "user_name", "text")
 
@@ -46,88 +42,43 @@ def merge_deliveries(posts: DataFrame) -> DataFrame:
                          "n_deliveries", "last_received_at")
 
 
-Phrases = list | DataFrame   # inlined (phrase_id, terms) pairs, or a table of terms to join
+def phrase_terms(phrases: DataFrame) -> DataFrame:
+    """(phrase_id, phrase, term, n_terms): the different terms of each phrase. Phrases without terms
+    track nothing."""
+    terms = F.array_distinct(F.filter(F.split("phrase", " ", -1), lambda t: t != F.lit("")))
+    return (phrases.select("phrase_id", "phrase", terms.alias("_terms")).distinct()
+            .select("phrase_id", "phrase", F.explode("_terms").alias("term"), F.size("_terms").alias("n_terms")))
 
 
-def phrase_terms(phrases: DataFrame, inline_max: int = INLINE_PHRASES_MAX) -> Phrases:
-    """The phrase list as (phrase_id, terms) pairs when it has at most ``inline_max``
-    phrases, read once on the driver; a larger list stays a DataFrame
-    ``(phrase_id, term, n_terms)`` and is matched with a join. Phrases without terms
-    track nothing."""
-    table = (phrases.select("phrase_id", F.array_distinct(F.filter(
-        F.split("phrase", " ", -1), lambda t: t != F.lit(""))).alias("terms"))
-        .where(F.size("terms") > 0))
-    rows, more = bounded_collect(table, inline_max)
-    if not more:
-        return [(r["phrase_id"], list(r["terms"])) for r in rows]
-    return table.select("phrase_id", F.explode("terms").alias("term"),
-                        F.size("terms").alias("n_terms"))
-
-
-def _has_all(words: Column, terms: list[str]) -> Column:
-    cond = F.lit(True)
-    for t in terms:
-        cond = cond & F.array_contains(words, F.lit(t))
-    return cond
-
-
-def tracked_condition(text: Column, terms: list[tuple[int, list[str]]]) -> Column:
-    """True when, for some inlined phrase, every term equals one of the text's lower-cased
-    words."""
-    words = lower_word_runs(text)
-    cond = F.lit(False)
-    for _, ts in terms:
-        cond = cond | _has_all(words, ts)
-    return cond
-
-
-def _joined_matches(posts: DataFrame, terms: DataFrame) -> DataFrame:
+def _matches(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     """(post_id, phrase_id) for every phrase all of whose terms are among a post's
     distinct lower-cased words: words join terms, and a phrase matches when the number of
-    its terms found equals its number of terms."""
+    its terms found equals its number of terms. The cost does not depend on the number of
+    phrases, only on the words that they share with posts."""
     words = explode_all(posts.select("post_id", F.array_distinct(lower_word_runs(F.col("text")))
                                      .alias("_w")), F.col("_w"), "word", "post_id")
-    side = small_side(terms)
-    found = (words.join(side, words["word"] == side["term"])
-             .groupBy("post_id", "phrase_id", "n_terms").agg(F.count(F.lit(1)).alias("_k")))
+    terms = phrase_terms(phrases)
+    found = (words.join(terms, words["word"] == terms["term"])
+             .groupBy("post_id", "phrase_id", "phrase", "n_terms").agg(F.count(F.lit(1)).alias("_k")))
     return found.where(F.col("_k") == F.col("n_terms")).select("post_id", "phrase_id")
 
 
-def track_filter(posts: DataFrame, phrases: DataFrame, terms: Phrases | None = None) -> DataFrame:
+def track_filter(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Posts matching any tracked phrase: all its terms among the post's lower-cased word
-    runs, in any order. With an inlined phrase list this is a narrow filter (no shuffle);
-    a larger list is matched with a join and a semi-join back."""
-    terms = phrase_terms(phrases) if terms is None else terms
-    if isinstance(terms, list):
-        return posts.where(tracked_condition(F.col("text"), terms))
-    hits = _joined_matches(posts, terms).select("post_id").distinct()
-    return posts.join(hits, "post_id", "left_semi")
+    runs, in any order."""
+    return posts.join(_matches(posts, phrases).select("post_id"), "post_id", "left_semi")
 
 
-def with_tracked_flag(posts: DataFrame, phrases: DataFrame, name: str = "tracked",
-                      terms: Phrases | None = None) -> DataFrame:
+def with_tracked_flag(posts: DataFrame, phrases: DataFrame, name: str = "tracked") -> DataFrame:
     """Posts with a boolean column telling whether they match a tracked phrase."""
-    terms = phrase_terms(phrases) if terms is None else terms
-    if isinstance(terms, list):
-        return posts.withColumn(name, tracked_condition(F.col("text"), terms))
-    hits = _joined_matches(posts, terms).select("post_id").distinct() \
-        .withColumn(name, F.lit(True))
+    hits = _matches(posts, phrases).select("post_id").distinct().withColumn(name, F.lit(True))
     return (posts.join(hits, "post_id", "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 
 
-def phrase_matches(posts: DataFrame, phrases: DataFrame, *keep: str,
-                   terms: Phrases | None = None) -> DataFrame:
+def phrase_matches(posts: DataFrame, phrases: DataFrame, *keep: str) -> DataFrame:
     """(keep..., phrase_id): one row per post and phrase it matches."""
-    terms = phrase_terms(phrases) if terms is None else terms
-    if not isinstance(terms, list):
-        hits = _joined_matches(posts, terms)
-        return (posts.join(hits, "post_id").select(*keep, F.col("phrase_id").cast("int")))
-    words = lower_word_runs(F.col("text"))
-    hits = F.array(*[F.when(_has_all(words, ts), F.lit(pid)) for pid, ts in terms]) \
-        if terms else F.array().cast("array<int>")
-    return (explode_all(posts, F.array_compact(hits), "phrase_id", *keep)
-            .select(*keep, F.col("phrase_id").cast("int")))
+    return posts.join(_matches(posts, phrases), "post_id").select(*keep, F.col("phrase_id").cast("int"))
 
 
 def format_post_lines(posts: DataFrame) -> DataFrame:
@@ -260,10 +211,9 @@ def hashtag_bursts(posts: DataFrame, interval_s: int = 60, history_s: int = 3600
             .select("window_start", "tag", "n", "trailing_mean"))
 
 
-def keyword_hits_per_interval(posts: DataFrame, phrases: DataFrame, seconds: int = 60,
-                              terms: Phrases | None = None) -> DataFrame:
+def keyword_hits_per_interval(posts: DataFrame, phrases: DataFrame, seconds: int = 60) -> DataFrame:
     """(window_start, phrase_id, n_posts): posts matching each phrase per interval."""
     hits = phrase_matches(with_interval(posts, "received_at", seconds), phrases,
-                          "window_start", "post_id", terms=terms)
+                          "window_start", "post_id")
     return hits.groupBy("window_start", "phrase_id").agg(F.count(F.lit(1)).alias("n_posts"))
 

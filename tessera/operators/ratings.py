@@ -15,7 +15,7 @@ input is split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import ratings as R
@@ -23,6 +23,8 @@ from tessera.functions.text import strip_one_cr
 from tessera.operators.common import top_k
 from tessera.sources.ratings import nonblank_fields, valid_ratings
 
+LAST_SECOND = 253_402_300_799   # of the year 9999, as epoch time
+
 
 def _field_key(n: int, name: str):
     return R.nonempty(R.field("_f", n)).alias(name)
@@ -178,9 +180,16 @@ def rating_file_report(lines: DataFrame) -> DataFrame:
         .alias("n_invalid"), "crlf")
 
 
+def _month(seconds: str) -> Column:
+    """First day of the UTC calendar month of an epoch time; null beyond the year 9999."""
+    day = F.date_from_unix_date(F.floor(F.col(seconds) / 86400).cast("int"))
+    return F.when(F.col(seconds) <= LAST_SECOND, F.trunc(day, "month"))
+
+
 def monthly_rating_activity(lines: DataFrame) -> DataFrame:
-    """(month, n, n_users, n_movies, avg_rating) per UTC calendar month of rating time."""
-    month = F.trunc(F.to_date(F.timestamp_seconds("rated_at")), "month")
+    """(month, n, n_users, n_movies, avg_rating) per UTC calendar month of rating time. Times
+    beyond the year 9999 count under a null month."""
+    month = _month("rated_at")
     return (valid_ratings(lines).select(month.alias("month"), "user_id", "movie_id", "rating")
             .groupBy("month").agg(
                 F.count(F.lit(1)).alias("n"),
@@ -192,7 +201,7 @@ def monthly_rating_activity(lines: DataFrame) -> DataFrame:
 def movie_rating_trend(lines: DataFrame) -> DataFrame:
     """(movie_id, month, n, avg_rating): valid ratings and their mean per movie and UTC
     calendar month of rating time, to follow how a movie's reception moves."""
-    month = F.trunc(F.to_date(F.timestamp_seconds("rated_at")), "month")
+    month = _month("rated_at")
     return (valid_ratings(lines).select("movie_id", month.alias("month"), "rating")
             .groupBy("movie_id", "month").agg(F.count(F.lit(1)).alias("n"),
                                               F.avg("rating").alias("avg_rating")))

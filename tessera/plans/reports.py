@@ -38,11 +38,10 @@ def posts(spark: SparkSession, tables: str, columns=P.POST_COLUMNS) -> DataFrame
 
 
 def dictionaries(spark: SparkSession, tables: str, lexicon=False, lemmas=False,
-                 relations=False, gazetteer=False,
-                 inline_max: int = E.INLINE_MAX) -> E.Dictionaries:
-    """The dictionaries a report needs, inlined up to ``inline_max`` entries each."""
+                 relations=False, gazetteer=False) -> E.Dictionaries:
+    """The dictionaries a report needs."""
     def load(flag, name, loader):
-        return loader(read_table(spark, tables, name), inline_max) if flag else None
+        return loader(read_table(spark, tables, name)) if flag else None
     return E.Dictionaries(
         lexicon=load(lexicon, "sentiment_lexicon", E.load_lexicon),
         lemmas=load(lemmas, "lemma_map", E.load_lemmas),

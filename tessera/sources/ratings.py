@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions import ratings as R
 from tessera.functions.text import strip_one_cr
-from tessera.operators.common import bounded_collect, small_side
 
 log = logging.getLogger(__name__)
 
@@ -71,20 +70,13 @@ def missing_manifest_paths(manifests: DataFrame, lines: DataFrame) -> DataFrame:
     return listed.join(existing_paths(lines), "file_path", "left_anti")
 
 
-def warn_missing_paths(manifests: DataFrame, lines: DataFrame, max_names: int = 1000) -> int:
-    """Log one warning per missing listed path; returns how many paths are missing.
-
-    Missing paths come from manifests, which are listings, so they are few; at most
-    ``max_names`` are named individually and the rest are counted.
-    """
-    missing = missing_manifest_paths(manifests, lines)
-    names, more = bounded_collect(missing.orderBy("file_path"), max_names)
-    for row in names:
+def warn_missing_paths(manifests: DataFrame, lines: DataFrame) -> int:
+    """Log one warning per missing listed path; returns how many paths are missing. The names
+    pass through one partition at a time, so any number of them can be listed."""
+    total = 0
+    for row in missing_manifest_paths(manifests, lines).orderBy("file_path").toLocalIterator():
         log.warning("manifest lists a missing rating file, skipped: %r", row["file_path"])
-    total = len(names)
-    if more:
-        total = missing.count()
-        log.warning("%d further missing rating files not named", total - len(names))
+        total += 1
     return total
 
 
@@ -92,12 +84,12 @@ def manifest_scan(manifests: DataFrame, lines: DataFrame) -> DataFrame:
     """Read every rating file listed in the manifests, once per listing.
 
     Each entry whose path equals a file_path byte for byte emits that file's non-empty
-    lines as positional fields; unmatched entries emit nothing. The manifest side is a
-    listing (small, size-checked) and is broadcast, so the big line table is never shuffled.
+    lines as positional fields; unmatched entries emit nothing. A manifest is a small
+    listing, which Spark broadcasts by its size, so the big line table is not shuffled.
     """
     entries = manifest_entries(manifests).select("entry_id", F.col("path").alias("file_path"))
     scanned = nonblank_fields(lines, "file_path", "line_no")
-    return (scanned.join(small_side(entries), "file_path")
+    return (scanned.join(entries, "file_path")
             .select("entry_id", "file_path", "line_no",
                     R.field("_f", 1).alias("user_id"),
                     R.field("_f", 2).alias("movie_id"),

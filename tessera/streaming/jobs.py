@@ -6,7 +6,9 @@ outputs (see :mod:`tessera.streaming.sinks`), so it can be stopped and restarted
 point without losing or repeating a post. ``trigger`` is passed to
 ``DataStreamWriter.trigger``: ``{"processingTime": "60 seconds"}`` for a live feed,
 ``{"availableNow": True}`` to process what has landed and stop (replays, backfills,
-scheduled runs).
+scheduled runs). A job that processes what has landed returns its table; a live job
+returns the running query, and its tables under ``root`` can be read with
+:func:`tessera.streaming.sinks.read_batches` while it runs.
 
 Post streams are first reduced to each post's earliest delivery
 (:func:`tessera.streaming.sources.first_delivery_stream`); per-batch work then reuses
@@ -47,31 +49,34 @@ class StreamConfig:
     trigger: dict = field(default_factory=lambda: dict(CATCH_UP))
     max_files_per_trigger: int | None = None
     source_glob: str | None = None
-    redelivery_horizon_s: int | None = None   # None: every post id seen is remembered
 
     def first_deliveries(self) -> FirstDeliveries:
-        return FirstDeliveries(f"{self.root}/first_deliveries", self.redelivery_horizon_s)
+        return FirstDeliveries(f"{self.root}/first_deliveries")
 
 
 def _run(df: DataFrame, sink, checkpoint: str, trigger: dict, output_mode: str = "append"):
     query = (df.writeStream.foreachBatch(sink).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(**trigger).start())
-    if trigger.get("availableNow") or trigger.get("once"):
+    if _finished(trigger):
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
     return query
 
 
+def _finished(trigger: dict) -> bool:
+    """Whether a query with this trigger has ended once it was run."""
+    return bool(trigger.get("availableNow") or trigger.get("once"))
+
+
 def _posts(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     return read_post_stream(spark, cfg.source, cfg.max_files_per_trigger, glob=cfg.source_glob)
 
 
 def _tracker(spark: SparkSession, cfg: StreamConfig):
-    """A filter keeping tracked posts; the phrase list is read once per job."""
+    """A filter keeping tracked posts."""
     phrases = read_table(spark, cfg.tables, "track_phrases")
-    terms = P.phrase_terms(phrases)
-    return lambda df: P.track_filter(df, phrases, terms)
+    return lambda df: P.track_filter(df, phrases)
 
 
 def _dicts(spark: SparkSession, cfg: StreamConfig, **which) -> E.Dictionaries:
@@ -102,7 +107,9 @@ def post_stream_ingest(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     table as of the end of the run.
     """
     sink = BatchTableSink(cfg.root, {"summaries": P.merge_deliveries})
-    _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    if not _finished(cfg.trigger):
+        return query
     return post_table(cfg.root).read(spark)
 
 
@@ -120,7 +127,9 @@ def tracked_post_feed(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     tracked = _tracker(spark, cfg)
     sink = BatchTableSink(cfg.root, {"lines": lambda b: P.format_post_lines(tracked(b))},
                           cfg.first_deliveries())
-    _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    if not _finished(cfg.trigger):
+        return query
     return sink.table(spark, "lines")
 
 
@@ -140,7 +149,9 @@ def stream_post_sentiment(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     sink = BatchTableSink(cfg.root, {
         "sentiment": lambda b: E.post_sentiment(tracked(b), d.lexicon, "received_at")},
         cfg.first_deliveries())
-    _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    if not _finished(cfg.trigger):
+        return query
     return sink.table(spark, "sentiment")
 
 
@@ -182,18 +193,22 @@ def post_nlp(spark: SparkSession, cfg: StreamConfig, outputs=("persons", "triple
     outputs. Returns {output name: DataFrame}."""
     d = _dicts(spark, cfg, lexicon=True, lemmas=True, relations=True, gazetteer=True)
     sink = _NlpSink(cfg.root, _tracker(spark, cfg), d, list(outputs), cfg.first_deliveries())
-    _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    if not _finished(cfg.trigger):
+        return query
     return {name: read_batches(spark, f"{cfg.root}/{name}") for name in outputs}
 
 
 def person_sentiment_stream(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """(post_id, person, sentiment) for every PERSON mention in a tracked post."""
-    return post_nlp(spark, cfg, ("persons",))["persons"]
+    out = post_nlp(spark, cfg, ("persons",))
+    return out["persons"] if _finished(cfg.trigger) else out
 
 
 def relation_triples_stream(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """(post_id, sent_idx, subject, relation, object) of tracked posts."""
-    return post_nlp(spark, cfg, ("triples",))["triples"]
+    out = post_nlp(spark, cfg, ("triples",))
+    return out["triples"] if _finished(cfg.trigger) else out
 
 
 def stream_person_mean_sentiment(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
@@ -210,7 +225,9 @@ def stream_person_mean_sentiment(spark: SparkSession, cfg: StreamConfig) -> Data
                 .groupBy("person").agg(F.count(F.lit(1)).alias("n_mentions"),
                                        F.sum("sentiment").alias("sentiment_sum")))
     sink = RunningTotalsSink(cfg.root, ["person"], partial, cfg.first_deliveries())
-    _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    if not _finished(cfg.trigger):
+        return query
     totals = sink.table(spark)
     return totals.select("person", "n_mentions",
                          (F.col("sentiment_sum") / F.col("n_mentions")).alias("avg_sentiment"))
@@ -219,13 +236,13 @@ def stream_person_mean_sentiment(spark: SparkSession, cfg: StreamConfig) -> Data
 # --- per-interval outputs ------------------------------------------------------------
 
 
-def _interval_job(spark, cfg, keys, partial, finish, lateness_s=0, interval_s=60):
+def _interval_job(spark, cfg, keys, partial, finish, columns, lateness_s=0, interval_s=60):
+    """Emit each interval once posts from beyond its end have arrived; the last ones stay open
+    until then."""
     sink = IntervalSink(cfg.root, keys, partial, finish, interval_s, "received_at", lateness_s,
                         cfg.first_deliveries())
     query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
-    if cfg.trigger.get("availableNow"):
-        sink.flush(spark)
-    return sink.table(spark), query
+    return sink.table(spark).select("window_start", *columns) if _finished(cfg.trigger) else query
 
 
 def _top(keys_order, k=10):
@@ -244,19 +261,19 @@ def trending_hashtags(spark: SparkSession, cfg: StreamConfig, k: int = 10,
 
     def partial(b):
         return P.stream_hashtag_counts(tracked(b), interval_s)
-    table, _ = _interval_job(spark, cfg, ["tag"], partial,
-                             _top([F.desc("n"), F.asc("tag")], k), interval_s=interval_s)
-    return table.select("window_start", "rank", "tag", "n")
+    return _interval_job(spark, cfg, ["tag"], partial,
+                             _top([F.desc("n"), F.asc("tag")], k), interval_s=interval_s,
+                         columns=["rank", "tag", "n"])
 
 
 def stream_hashtag_counts(spark: SparkSession, cfg: StreamConfig,
                           interval_s: int = 60) -> DataFrame:
     """(window_start, tag, n): tag occurrences of tracked posts per arrival interval."""
     tracked = _tracker(spark, cfg)
-    table, _ = _interval_job(spark, cfg, ["tag"],
+    return _interval_job(spark, cfg, ["tag"],
                              lambda b: P.stream_hashtag_counts(tracked(b), interval_s),
-                             lambda c: c, interval_s=interval_s)
-    return table.select("window_start", "tag", "n")
+                             lambda c: c, interval_s=interval_s,
+                         columns=["tag", "n"])
 
 
 def event_time_top_hashtags(spark: SparkSession, cfg: StreamConfig, k: int = 10,
@@ -273,24 +290,23 @@ def event_time_top_hashtags(spark: SparkSession, cfg: StreamConfig, k: int = 10,
         tags = P.extract_hashtags(P.with_interval(on_time, "created_at", interval_s),
                                   "window_start")
         return tags.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n"))
-    table, _ = _interval_job(spark, cfg, ["tag"], partial,
+    return _interval_job(spark, cfg, ["tag"], partial,
                              _top([F.desc("n"), F.asc("tag")], k),
-                             lateness_s=max_delay_s, interval_s=interval_s)
-    return table.select("window_start", "rank", "tag", "n")
+                             lateness_s=max_delay_s, interval_s=interval_s,
+                         columns=["rank", "tag", "n"])
 
 
 def keyword_hits_per_interval(spark: SparkSession, cfg: StreamConfig,
                               interval_s: int = 60) -> DataFrame:
     """(window_start, phrase_id, n_posts): posts matching each phrase per interval."""
     phrases = read_table(spark, cfg.tables, "track_phrases")
-    terms = P.phrase_terms(phrases)   # read once per job, not once per batch
 
     def partial(b):
-        hits = P.keyword_hits_per_interval(b, phrases, interval_s, terms)
+        hits = P.keyword_hits_per_interval(b, phrases, interval_s)
         return hits.withColumnRenamed("n_posts", "n")
-    table, _ = _interval_job(spark, cfg, ["phrase_id"], partial, lambda c: c,
-                             interval_s=interval_s)
-    return table.select("window_start", "phrase_id", F.col("n").alias("n_posts"))
+    return _interval_job(spark, cfg, ["phrase_id"], partial, lambda c: c,
+                             interval_s=interval_s,
+                         columns=["phrase_id", F.col("n").alias("n_posts")])
 
 
 def top_persons_per_interval(spark: SparkSession, cfg: StreamConfig, k: int = 10,
@@ -304,9 +320,9 @@ def top_persons_per_interval(spark: SparkSession, cfg: StreamConfig, k: int = 10
         timed = P.with_interval(tracked(b), "received_at", interval_s)
         return (E.person_mentions(timed, d.lexicon, d.gazetteer, "window_start")
                 .groupBy("window_start", "person").agg(F.count(F.lit(1)).alias("n")))
-    table, _ = _interval_job(spark, cfg, ["person"], partial,
-                             _top([F.desc("n"), F.asc("person")], k), interval_s=interval_s)
-    return table.select("window_start", "rank", "person", "n")
+    return _interval_job(spark, cfg, ["person"], partial,
+                             _top([F.desc("n"), F.asc("person")], k), interval_s=interval_s,
+                         columns=["rank", "person", "n"])
 
 
 def stream_top_relation_triples(spark: SparkSession, cfg: StreamConfig, k: int = 10,
@@ -322,9 +338,9 @@ def stream_top_relation_triples(spark: SparkSession, cfg: StreamConfig, k: int =
             explode_all(E.with_triples(rows, d), F.col("triples"), "_t", "window_start")
             .select("window_start", "_t.subject", "_t.relation", "_t.object"),
             "window_start")
-    table, _ = _interval_job(spark, cfg, ["subject", "relation", "object"], partial,
-                             _top(E.triple_order(), k), interval_s=interval_s)
-    return table.select("window_start", "rank", "subject", "relation", "object", "n")
+    return _interval_job(spark, cfg, ["subject", "relation", "object"], partial,
+                             _top(E.triple_order(), k), interval_s=interval_s,
+                         columns=["rank", "subject", "relation", "object", "n"])
 
 
 # --- files landing in a folder ---------------------------------------------------------

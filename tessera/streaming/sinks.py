@@ -62,12 +62,16 @@ class FoldedTable:
         return [int(n.split("=", 1)[1]) for n in list_files(spark, f"{self.root}/{sub}")
                 if n.startswith(prefix) and n.split("=", 1)[1].isdigit()]
 
+    def _finished(self, spark: SparkSession, snapshot: int) -> bool:
+        return path_exists(spark, f"{self.root}/snapshots/as_of={snapshot}/_SUCCESS")
+
     def _unfolded(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         deltas = spark.read.parquet(f"{self.root}/{self.deltas}")
         deltas = deltas.withColumn("batch_id", F.col("batch_id").cast("long"))
         if upto is not None:
             deltas = deltas.where(F.col("batch_id") <= upto)
-        snaps = [s for s in self._ids(spark, "snapshots", "as_of=") if upto is None or s <= upto]
+        snaps = [s for s in self._ids(spark, "snapshots", "as_of=")
+                 if (upto is None or s <= upto) and self._finished(spark, s)]
         if snaps:
             last = max(snaps)
             base = spark.read.parquet(f"{self.root}/snapshots/as_of={last}")
@@ -83,10 +87,9 @@ class FoldedTable:
         if not ids:
             return None
         last = max(ids)
-        path = f"{self.root}/snapshots/as_of={last}"
-        if not path_exists(spark, path):
+        if not self._finished(spark, last):
             (self.fold(self._unfolded(spark, last)).withColumn("batch_id", F.lit(last).cast("long"))
-             .write.mode("errorifexists").parquet(path))
+             .write.mode("overwrite").parquet(f"{self.root}/snapshots/as_of={last}"))
         return last
 
 
@@ -170,8 +173,8 @@ class IntervalSink:
     progress is the largest ``progress_col`` seen so far minus ``lateness``; an interval
     [start, start + interval) is complete once progress reaches its end. Complete
     intervals go through ``finish`` (e.g. a per-interval top k) into
-    ``root/final/batch_id=N``. Rows for an interval that was already emitted are late:
-    they are dropped.
+    ``root/final/batch_id=N``; an interval still open is never emitted. Counts for an interval
+    that was emitted before are late: they go to ``root/late/batch_id=N``.
     """
 
     def __init__(self, root: str, keys: list[str], partial: Callable[[DataFrame], DataFrame],
@@ -218,7 +221,8 @@ class IntervalSink:
                 cur = cand if prev is None else max(prev, cand)
             part = self.partial(batch)
             if prev is not None:
-                # rows of intervals emitted by an earlier batch arrived too late
+                part.where(self._ends_by(prev)).write.mode("overwrite").parquet(
+                    batch_path(f"{self.root}/late", batch_id))
                 part = part.where(~self._ends_by(prev))
             if batch_id > 0 and path_exists(spark, self._open(batch_id - 1)):
                 part = part.unionByName(spark.read.parquet(self._open(batch_id - 1)))
@@ -236,15 +240,5 @@ class IntervalSink:
                 merged.unpersist()
             release()
 
-    def flush(self, spark: SparkSession) -> None:
-        """Emit the intervals still open after the last batch: used when a finite input
-        (a replay or backfill) has been read to its end."""
-        ids = [int(n.split("=", 1)[1]) for n in list_files(spark, f"{self.root}/open")
-               if n.startswith("batch_id=")]
-        if ids:
-            last_open = spark.read.parquet(self._open(max(ids)))
-            self.finish(last_open).write.mode("overwrite").parquet(
-                batch_path(f"{self.root}/final", "end"))
-
     def table(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, f"{self.root}/final")

@@ -6,14 +6,11 @@ declared post schema; any other stream with the same columns works with the oper
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.common import small_side
 from tessera.operators.posts import POST_COLUMNS, first_deliveries
 from tessera.session import list_files
 from tessera.sources.tables import SOCIAL_POSTS
@@ -32,6 +29,10 @@ def read_post_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.load(path)
 
 
+def _posted_day() -> Column:
+    return F.to_date("created_at").alias("posted_day")
+
+
 class FirstDeliveries:
     """Reduce each micro-batch of a post stream to posts delivered for the first time.
 
@@ -39,50 +40,39 @@ class FirstDeliveries:
     received_at, exact whatever the order rows arrive in). Across batches, posts whose id
     was let through by an earlier batch are dropped with an anti-join against the
     ``seen`` table. Each batch writes the ids it let through to
-    ``seen/first_day=D/batch_id=N`` (dynamic partition overwrite, so a replayed batch
+    ``seen/posted_day=D/batch_id=N`` (dynamic partition overwrite, so a replayed batch
     replaces its own folders), and a restarted query neither repeats nor loses a post.
 
-    ``horizon_s`` bounds the ids consulted to those first delivered at most that long
-    before the batch's earliest delivery: the day partitions older than that are pruned,
-    so each batch reads a bounded slice of the table (redeliveries later than the horizon
-    would pass again). ``None`` consults every id ever seen, which is exact but grows
-    with the history.
+    All copies of a post carry the same posting time, so a batch reads only the ids of the days
+    on which its posts were posted, and a copy is recognised however late it comes.
     """
 
-    def __init__(self, root: str, horizon_s: int | None = None):
+    def __init__(self, root: str):
         self.root = root
-        self.horizon_s = horizon_s
         self._held: list[DataFrame] = []
 
-    def _seen(self, spark: SparkSession, batch_id: int, low) -> DataFrame | None:
-        if not any(n.startswith("first_day=") for n in list_files(spark, f"{self.root}/seen")):
+    def _seen(self, first: DataFrame, batch_id: int) -> DataFrame | None:
+        """The ids let through by earlier batches, of the days that ``first`` has."""
+        spark = first.sparkSession
+        if not any(n.startswith("posted_day=") for n in list_files(spark, f"{self.root}/seen")):
             return None
-        seen = (spark.read.schema(_SEEN_SCHEMA).parquet(f"{self.root}/seen")
-                .where(F.col("batch_id") < batch_id))
-        if self.horizon_s is not None and low is not None:
-            since = low - datetime.timedelta(seconds=self.horizon_s)
-            seen = seen.where(F.col("first_day") >= F.lit(since.date()))
-        return seen.select("post_id")
+        days = [r[0] for r in first.select(_posted_day()).distinct().collect()]
+        on_days = F.col("posted_day").isin([d for d in days if d is not None])
+        if None in days:
+            on_days = on_days | F.col("posted_day").isNull()
+        return (spark.read.schema(_SEEN_SCHEMA).parquet(f"{self.root}/seen")
+                .where(on_days & (F.col("batch_id") < batch_id)).select("post_id"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
         first = first_deliveries(batch, POST_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         self._held.append(first)
-        low = None
-        if self.horizon_s is not None:
-            low = first.agg(F.min("received_at")).first()[0]
-        seen = self._seen(spark, batch_id, low)
-        fresh = first
-        if seen is not None:
-            # ids of this batch that were seen before: the batch side is the small one
-            repeated = seen.join(small_side(first.select("post_id")), "post_id", "left_semi")
-            fresh = first.join(repeated, "post_id", "left_anti")
+        seen = self._seen(first, batch_id)
+        fresh = first if seen is None else first.join(seen, "post_id", "left_anti")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         self._held.append(fresh)
-        (fresh.select("post_id", F.to_date("received_at").alias("first_day"),
-                      F.lit(batch_id).alias("batch_id"))
+        (fresh.select("post_id", _posted_day(), F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("first_day", "batch_id").parquet(f"{self.root}/seen"))
+         .partitionBy("posted_day", "batch_id").parquet(f"{self.root}/seen"))
         return fresh
 
     def release(self) -> None:
@@ -93,6 +83,6 @@ class FirstDeliveries:
 
 _SEEN_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()),
-    T.StructField("first_day", T.DateType()),
+    T.StructField("posted_day", T.DateType()),
     T.StructField("batch_id", T.LongType()),
 ])

@@ -17,18 +17,13 @@ LEMMAS = [("paid", "pay"), ("was", "be"), ("left", "leave"), ("says", "say")]
 RELATIONS = [("pay",), ("be",), ("leave",)]
 
 
-def dicts(spark, inline_max=E.INLINE_MAX):
+@pytest.fixture
+def d(spark):
     return E.Dictionaries(
-        lexicon=E.load_lexicon(table(spark, "sentiment_lexicon", LEXICON), inline_max),
-        lemmas=E.load_lemmas(table(spark, "lemma_map", LEMMAS), inline_max),
-        relations=E.load_relations(table(spark, "relation_verbs", RELATIONS), inline_max),
-        gazetteer=E.load_gazetteer(table(spark, "entity_gazetteer", GAZETTEER), inline_max))
-
-
-@pytest.fixture(params=["inlined", "joined"])
-def d(spark, request):
-    """Every enrichment test runs with the dictionaries inlined and with them joined."""
-    return dicts(spark, E.INLINE_MAX if request.param == "inlined" else 0)
+        lexicon=E.load_lexicon(table(spark, "sentiment_lexicon", LEXICON)),
+        lemmas=E.load_lemmas(table(spark, "lemma_map", LEMMAS)),
+        relations=E.load_relations(table(spark, "relation_verbs", RELATIONS)),
+        gazetteer=E.load_gazetteer(table(spark, "entity_gazetteer", GAZETTEER)))
 
 
 def posts(spark, texts):

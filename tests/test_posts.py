@@ -2,8 +2,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import pytest
-
 from tessera.operators import posts as P
 
 from helpers import as_dict, sorted_rows, table
@@ -20,25 +18,18 @@ def phrases(spark):
     return table(spark, "track_phrases", [(1, "impeachment process"), (2, "breaking")])
 
 
-@pytest.fixture(params=["inlined", "joined"])
-def terms(spark, request):
-    """Every tracking test runs with the phrase list inlined and with it joined."""
-    return P.phrase_terms(phrases(spark), P.INLINE_PHRASES_MAX if request.param == "inlined" else 0)
-
-
-def test_track_filter_matches_whole_words_in_any_order(spark, terms):
+def test_track_filter_matches_whole_words_in_any_order(spark):
     texts = ["BREAKING! news", "#breaking today", "the process of impeachment", "Groundbreaking",
              "Impeachment: alone", "breakingnews", "Process, then IMPEACHMENT.", ""]
-    tracked = P.track_filter(posts_df(spark, texts), phrases(spark), terms)
+    tracked = P.track_filter(posts_df(spark, texts), phrases(spark))
     assert sorted(r.post_id for r in tracked.collect()) == [1, 2, 3, 7]
-    flags = P.with_tracked_flag(posts_df(spark, texts), phrases(spark), "t", terms)
+    flags = P.with_tracked_flag(posts_df(spark, texts), phrases(spark), "t")
     assert sorted(r.post_id for r in flags.collect() if r.t) == [1, 2, 3, 7]
 
 
-def test_phrase_matches_count_a_post_for_each_phrase(spark, terms):
+def test_phrase_matches_count_a_post_for_each_phrase(spark):
     texts = ["breaking: impeachment process", "breaking", "nothing"]
-    got = sorted_rows(P.phrase_matches(posts_df(spark, texts), phrases(spark), "post_id",
-                                       terms=terms))
+    got = sorted_rows(P.phrase_matches(posts_df(spark, texts), phrases(spark), "post_id"))
     assert got == [(1, 1), (1, 2), (2, 2)]
 
 

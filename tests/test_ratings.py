@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tessera.operators import ratings as R
@@ -97,3 +99,14 @@ def test_last_rating_is_exact_for_very_large_times(spark):
     lines = lines_df(spark, ["1,2,3.5,9007199254740993", "1,2,4.5,9007199254740992"])
     row = R.repeated_user_movie_ratings(lines).first()
     assert (row.last_time, row.last_rating, row.n_distinct_ratings) == (9007199254740993, 3.5, 2)
+
+
+def test_months_of_times_beyond_the_calendar_are_null(spark):
+    lines = table(spark, "rating_lines", [(1, "f", 1, "1,2,4.0,1578900000"), (2, "f", 2, "1,2,3.0,1578900000000000")])
+    got = {r.month: (r.n, r.avg_rating) for r in R.monthly_rating_activity(lines).collect()}
+    assert got == {date(2020, 1, 1): (1, 4.0), None: (1, 3.0)}
+
+
+def test_strict_mean_of_clean_lines(spark):
+    lines = table(spark, "rating_lines", [(1, "f", 1, "1,2,4.0,5"), (2, "f", 2, "3,2,3.0,5"), (3, "f", 3, "3,9,0.5,5")])
+    assert {r.movie_id: r.avg_rating for r in R.movie_mean_rating_strict(lines).collect()} == {"2": 3.5, "9": 0.5}

@@ -14,10 +14,12 @@ from tessera.operators import enrich as E
 from tessera.operators import posts as P
 from tessera.operators.common import top_k_per_group
 from tessera.streaming import jobs as S
+from tessera.streaming.sinks import read_batches
 
 from helpers import sorted_rows, table
 
 T0 = datetime(2020, 1, 13, 0, 0, 0)
+CLOSING = T0 + timedelta(days=3)
 TAGS = ["#breaking", "#a", "#b", "#B", "#c,", "#"]
 
 
@@ -57,8 +59,11 @@ def dictionaries(spark, tables):
         .write.parquet(os.path.join(tables, "relation_verbs.parquet"))
 
 
-def run_in_waves(spark, tmp_path, job, **config):
+def run_in_waves(spark, tmp_path, job, closing=False, **config):
+    """``closing`` ends the stream with an empty post days later, which completes every interval."""
     rows = sorted(make_posts(), key=lambda r: r[2])
+    if closing:
+        rows.append((-1, CLOSING, CLOSING, 0, "user0", ""))
     tables, landing, root = str(tmp_path / "tables"), str(tmp_path / "landing"), str(tmp_path / "out")
     dictionaries(spark, tables)
     cuts = [0, len(rows) // 3, 2 * len(rows) // 3, len(rows)]
@@ -93,21 +98,43 @@ def test_ingest_reads_the_same_after_compaction(spark, tmp_path):
 
 
 def test_trending_tags_equal_batch_top_k(spark, tmp_path):
-    got, raw, tables = run_in_waves(spark, tmp_path, S.trending_hashtags)
+    got, raw, tables = run_in_waves(spark, tmp_path, S.trending_hashtags, closing=True)
     counts = P.stream_hashtag_counts(tracked_first(spark, raw, tables))
     want = top_k_per_group(counts, ["window_start"], 10, [F.desc("n"), F.asc("tag")])
     assert sorted_rows(got) == sorted_rows(want, "window_start", "rank", "tag", "n")
 
 
-def test_feed_with_redelivery_horizon_lists_each_post_once(spark, tmp_path):
-    got, raw, tables = run_in_waves(spark, tmp_path, S.tracked_post_feed,
-                                    redelivery_horizon_s=3600)
+def test_open_intervals_are_not_emitted(spark, tmp_path):
+    got, raw, _ = run_in_waves(spark, tmp_path, S.stream_hashtag_counts)
+    last = raw.agg(F.max("received_at")).first()[0]
+    assert 0 < got.count() == got.where(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= F.lit(last)).count()
+    assert got.count() == got.select("window_start", "tag").distinct().count()
+
+
+def test_live_feed_runs_until_it_is_stopped(spark, tmp_path):
+    tables, landing, root = str(tmp_path / "tables"), str(tmp_path / "landing"), str(tmp_path / "out")
+    dictionaries(spark, tables)
+    os.makedirs(landing)
+    query = S.tracked_post_feed(spark, S.StreamConfig(source=landing, tables=tables, root=root,
+                                                      trigger={"processingTime": "1 second"}))
+    try:
+        rows = make_posts(12)
+        land(spark, landing, rows, 0)
+        query.processAllAvailable()
+        want = P.format_post_lines(tracked_first(spark, table(spark, "social_posts", rows), tables))
+        assert sorted_rows(read_batches(spark, f"{root}/lines")) == sorted_rows(want)
+    finally:
+        query.stop()
+
+
+def test_feed_lists_each_post_once(spark, tmp_path):
+    got, raw, tables = run_in_waves(spark, tmp_path, S.tracked_post_feed)
     want = P.format_post_lines(tracked_first(spark, raw, tables))
     assert sorted_rows(got) == sorted_rows(want, *got.columns)
 
 
 def test_event_time_windows_drop_very_late_posts(spark, tmp_path):
-    got, raw, tables = run_in_waves(spark, tmp_path, S.event_time_top_hashtags)
+    got, raw, tables = run_in_waves(spark, tmp_path, S.event_time_top_hashtags, closing=True)
     first = tracked_first(spark, raw, tables)
     on_time = first.where(F.col("received_at") <= F.col("created_at") + F.expr("INTERVAL 2 HOURS"))
     tags = P.extract_hashtags(P.with_interval(on_time, "created_at"), "window_start")
