@@ -8,8 +8,9 @@ more required matches lets fewer pairs through to verification.
 Groups of many near copies would still give all their pairs. Two steps avoid that:
 documents with equal shingle sets count as one; and every document is first compared with the
 most typical holder of each shared shingle. Pairs that this connects already, directly or
-through the holder, need no comparison. All other pairs that share enough are verified on
-their whole shingle sets, so no link between unconnected documents is missed.
+through the holder, need no comparison. Of all other pairs, 128-bit sketches rule out those
+that differ in too many shingles; pairs that share enough are verified on their whole shingle
+sets, so no link between unconnected documents is missed.
 """
 
 from __future__ import annotations
@@ -69,6 +70,13 @@ def _class_of(items: np.ndarray) -> int | None:
     return int(mix(items + np.uint64(len(items))).sum().astype(np.int64)) if len(items) else None
 
 
+def _sketch_of(items: np.ndarray) -> np.ndarray:
+    """128 bits in two numbers: whether an odd number of shingles falls on each. Every bit in which
+    two sketches differ stands for at least one shingle that only one of the sets has."""
+    odd = np.bincount((items >> np.uint64(57)).astype(np.int64), minlength=128) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _rare_first(items: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The shingles with their frequency level in the upper bits, sorted."""
     level = levels[(items & np.uint64(len(levels) - 1)).astype(np.int64)].astype(np.uint64)
@@ -76,17 +84,19 @@ def _rare_first(items: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def shingle_classes(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """(doc_id, n_shingles, class): documents with equal shingle sets have the same class, a
-    64-bit digest of the set. Null for documents without words."""
+    """(doc_id, n_shingles, class, sketch_a, sketch_b): documents with equal shingle sets have the
+    same class, a 64-bit digest of the set, and sketch. The class is null for documents without words."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            n, own = zip(*[(len(s), _class_of(s)) for s in _sets(batch.column(1), words)])
+            n, own, sketch = zip(*[(len(s), _class_of(s), _sketch_of(s)) for s in _sets(batch.column(1), words)])
+            sketch_a, sketch_b = np.stack(sketch, 1)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_shingles": pa.array(n, pa.int64()),
-                                              "class": pa.array(own, pa.int64())})
+                                              "class": pa.array(own, pa.int64()),
+                                              "sketch_a": sketch_a, "sketch_b": sketch_b})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id bigint, n_shingles bigint, class bigint")
+        digest, "doc_id bigint, n_shingles bigint, class bigint, sketch_a bigint, sketch_b bigint")
 
 
 def frequency_levels(docs: DataFrame, words: int = WORDS, slots: int = SLOTS) -> np.ndarray:
@@ -154,6 +164,12 @@ def _aligned(n_a: Column, pos_a: Column, n_b: Column, pos_b: Column, percent: in
     return 100 * most >= percent * (n_a + n_b - most)
 
 
+def _agree(x: str, y: str, percent: int) -> Column:
+    """Whether the sketches of two sets leave room for their similarity."""
+    differ = sum(F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in ("sketch_a", "sketch_b"))
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+
+
 def _rest(n: Column, l: Column, percent: int) -> Column:
     """Shingles beyond a document's prefix."""
     return F.ceil(percent * n / 100) - l
@@ -228,8 +244,9 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, per
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label"))
     own = labels.withColumnRenamed("a", "class")
     hubs = labels.select(F.col("a").alias("hub"), F.col("label").alias("hub_label"))
-    labelled = (held.join(own, "class", "left").join(hubs, "hub", "left").select(
-        "shingle", "class", "n", "pos", "l", F.coalesce("label", "class").alias("label"),
+    sketches = classes.groupBy("class").agg(F.min("sketch_a").alias("sketch_a"), F.min("sketch_b").alias("sketch_b"))
+    labelled = (held.join(sketches, "class").join(own, "class", "left").join(hubs, "hub", "left").select(
+        "shingle", "class", "n", "pos", "l", "sketch_a", "sketch_b", F.coalesce("label", "class").alias("label"),
         F.coalesce("hub_label", "hub").alias("hub_label")))
     labelled = _stored(labelled, "labelled-shingles")
     # of two documents with different labels, at least one has another label than the typical holder
@@ -237,7 +254,8 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, per
     right = labelled.alias("y")
     met = left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
                     & ((F.col("y.label") == F.col("y.hub_label")) | (F.col("x.class") < F.col("y.class")))
-                    & _close(F.col("x.n"), F.col("y.n"), percent) & _aligned(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"), percent))
+                    & _close(F.col("x.n"), F.col("y.n"), percent) & _agree("x", "y", percent)
+                    & _aligned(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"), percent))
     shared = met.groupBy(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).agg(
         F.count(F.lit(1)).alias("shared"), F.max(F.least("x.l", "y.l")).alias("needed"),
         F.max(F.greatest(_rest(F.col("x.n"), F.col("x.l"), percent), _rest(F.col("y.n"), F.col("y.l"), percent))).alias("rest"),
