@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import string
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,6 +36,9 @@ _CHUNK_IDS = 1 << 20         # ids framed or checked at once
 _KNOWN_WORDS = 1_500_000     # words whose ids a Python worker remembers, from task to task
 _NO_ID = -(1 << 63)          # stands for a null document id
 _HEAD, _TAIL = 12, 4         # bytes around a payload
+_LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+_MARKS = string.punctuation.replace("'", "")     # an apostrophe may belong to the letters behind it
+_PLAIN = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 
 _INDEX = "doc_id bigint, file string, part int, file_no int, offset bigint, n_bytes bigint, n_tokens bigint"
 _RECORD = "doc_id bigint, start bigint, ids binary"
@@ -43,33 +48,32 @@ _RECORD = "doc_id bigint, start bigint, ids binary"
 def word_encoder(tokenizer_file: str, id_type: str) -> Callable[[str], bytes]:
     """Encode texts with a tokenizer whose tokens never hold or cross white space, as bytes of
     ``id_type``. Words between spaces are then tokenized alike wherever they stand, so each is
-    encoded once and remembered. Where the tokenizer passes plain letters to its model in lower
-    case, apart from a comma or full stop behind them, such words go to the model directly."""
+    encoded once and remembered. Where the tokenizer only spells letters its own way, one by one,
+    and parts them from punctuation behind them, words are spelled here and go to its model directly."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    model = tokenizer.model
+    model, code = tokenizer.model, np.dtype(id_type).char
 
     def pieces(word: str) -> list[str]:
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(word))]
 
-    letters = string.ascii_lowercase
-    direct = (tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None
-              and all(pieces(letters.upper() + end) == [letters, end] for end in ",."))
-
-    def encode(word: str) -> list[int]:
-        if direct and word.isascii() and word.isalpha():
-            return [token.id for token in model.tokenize(word.lower())]
-        return tokenizer.encode(word, add_special_tokens=False).ids
+    direct = tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None
+    if direct:
+        spelling = {ord(c): "".join(pieces(c)) for c in _LETTERS}
+        direct = pieces(_LETTERS + _MARKS) == [_LETTERS.translate(spelling), _MARKS]
 
     class Known(dict):
         def __missing__(self, word: str) -> bytes:
             if len(self) >= _KNOWN_WORDS:
                 self.clear()
-            if direct and word[-1:] in (",", ".") and word[:-1].isascii() and word[:-1].isalpha():
-                found = self[word[:-1]] + self[word[-1]]
+            plain = _PLAIN.fullmatch(word) if direct else None
+            if plain is None:
+                found = array(code, tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            elif plain[2]:
+                found = self[plain[1]] + self[plain[2]]
             else:
-                found = np.array(encode(word), id_type).tobytes()
+                found = array(code, [token.id for token in model.tokenize(word.translate(spelling))]).tobytes()
             self[word] = found
             return found
 
