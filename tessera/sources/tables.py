@@ -71,6 +71,7 @@ RELATION_VERBS = T.StructType([
 
 SCHEMAS = {
     "rating_lines": RATING_LINES,
+    "clean_rating_lines": RATING_LINES,
     "rating_manifests": RATING_MANIFESTS,
     "corpus_lines": CORPUS_LINES,
     "social_posts": SOCIAL_POSTS,

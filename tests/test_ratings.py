@@ -78,10 +78,21 @@ def test_strict_mean_job_fails_on_unreadable_rating(spark, tmp_path):
     rating_lines(spark, ["1,10,4", "1,10,NaN"]).write.parquet(str(folder / "rating_lines.parquet"))
     out = tmp_path / "out"
     with pytest.raises(Exception, match="unreadable rating"):
-        jobs.movie_mean_rating_job(spark, str(folder), str(out)).collect()
+        jobs.movie_mean_rating_job(spark, str(folder), str(out), lines="rating_lines").collect()
     assert not out.exists()
 
 
+def test_strict_mean_job_writes_sorted_means_of_clean_lines(spark, tmp_path):
+    folder = tmp_path / "tables"
+    rating_lines(spark, ["1,9,4,5", "2,9, 4,5\r", "3,9,+4,5", "4,9,1e0,5,x", "1,10,4.0,5"]).write.parquet(
+        str(folder / "clean_rating_lines.parquet"))
+    rating_lines(spark, ["userId,movieId,rating,time"]).write.parquet(str(folder / "rating_lines.parquet"))
+    out = tmp_path / "out"
+    got = jobs.movie_mean_rating_job(spark, str(folder), str(out))
+    assert as_dict(got, "movie_id", "avg_rating") == {"10": 4.0, "9": 3.25}
+    assert "".join(p.read_text() for p in sorted(out.glob("part-*"))) == "10\t4.0\n9\t3.25\n"
+
+
 def test_jobs_write_sorted_kv_lines_and_refuse_existing_output(spark, tmp_path):
     folder = tmp_path / "tables"
     rating_lines(spark, ["2,10,4", "10,7,3", "a,1,1", "B,1,1", "2,3,3"]).write.parquet(
