@@ -31,8 +31,9 @@ WORDS = 4              # per shingle
 PERCENT = 85           # least similarity
 MOST_MATCHES = 8       # largest l
 SLOTS = 1 << 20        # counters for shingle frequencies
-ID_ROWS = 2_000_000    # document ids that are broadcast; more are joined by a shuffle
+ID_ROWS = 2_000_000    # rows whose numbers are broadcast; more are joined by a shuffle
 _ROWS = 1000           # texts hashed at once
+ROW = "_row"           # column that tells rows apart, as ids may be missing or repeated
 _VERIFY = 0.01         # cost of comparing one shingle of a candidate, in index entries
 _SEPARATES = separator_table(BLANKS)
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)   # factors for a word's place in a shingle
@@ -84,19 +85,19 @@ def _rare_first(items: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def shingle_classes(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """(doc_id, n_shingles, class, sketch_a, sketch_b): documents with equal shingle sets have the
+    """(_row, doc_id, n_shingles, class, sketch_a, sketch_b): documents with equal shingle sets have the
     same class, a 64-bit digest of the set, and sketch. The class is null for documents without words."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            n, own, sketch = zip(*[(len(s), _class_of(s), _sketch_of(s)) for s in _sets(batch.column(1), words)])
+            n, own, sketch = zip(*[(len(s), _class_of(s), _sketch_of(s)) for s in _sets(batch.column(2), words)])
             sketch_a, sketch_b = np.stack(sketch, 1)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_shingles": pa.array(n, pa.int64()),
+            yield pa.RecordBatch.from_pydict({ROW: batch.column(0), "doc_id": batch.column(1), "n_shingles": pa.array(n, pa.int64()),
                                               "class": pa.array(own, pa.int64()),
                                               "sketch_a": sketch_a, "sketch_b": sketch_b})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id bigint, n_shingles bigint, class bigint, sketch_a bigint, sketch_b bigint")
+    return docs.select(ROW, F.col("doc_id").cast("long"), "text").mapInArrow(
+        digest, f"{ROW} bigint, doc_id bigint, n_shingles bigint, class bigint, sketch_a bigint, sketch_b bigint")
 
 
 def frequency_levels(docs: DataFrame, words: int = WORDS, slots: int = SLOTS) -> np.ndarray:
@@ -185,10 +186,10 @@ def verify(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int = W
     """The pairs (a, b) of classes with ``linked``, decided on whole shingle sets."""
     spark = docs.sparkSession
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    holders = classes.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    holders = classes.join(wanted, "class").groupBy("class").agg(F.min(ROW).alias(ROW))
     holders = _stored(holders, "holders")
     listed = F.broadcast(holders) if holders.count() <= ID_ROWS else holders
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(listed, "doc_id").select("class", "text")
+    texts = docs.select(ROW, "text").join(listed, ROW).select("class", "text")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,19 +266,36 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, per
     return links.unionByName(rest.where("linked")).select("a", "b")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each, written so that it stays the same whenever they are read."""
+    path = fresh_path(docs.sparkSession, "numbered-documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _grouped(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """(_row, doc_id, n_shingles, group) for every numbered row; rows without words have no group."""
+    classes = _stored(shingle_classes(rows, words), "shingle-classes")
+    linked = connected_components(similar_classes(rows, classes.where("class is not null"), words, percent), "a", "b")
+    return classes.join(linked.withColumnRenamed("vertex", "class"), "class", "left").select(
+        ROW, "doc_id", "n_shingles", F.coalesce("component", "class").alias("group"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document: the smallest doc_id that links
     lead to. Documents without words are linked with nothing."""
-    classes = _stored(shingle_classes(docs, words), "shingle-classes")
-    linked = connected_components(similar_classes(docs, classes.where("class is not null"), words, percent), "a", "b")
-    joined = classes.join(linked.withColumnRenamed("vertex", "class"), "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "class").alias("group"))
+    joined = _grouped(_numbered(docs.select("doc_id", "text")), words, percent)
     least = joined.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return joined.join(least, "group", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
-    groups = near_duplicate_groups(docs, words, percent)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("_kept"), "left_semi")
+    """The document with the smallest id of each group, with all its columns: the first of those
+    that share this id, and one without an id only if the whole group has none. Documents without
+    words all stay."""
+    rows = _numbered(docs)
+    grouped = _stored(_grouped(rows, words, percent), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = grouped.where("group is not null").groupBy("group").agg(F.min_by(ROW, order).alias(ROW))
+    kept = first.select(ROW).unionByName(grouped.where("group is null").select(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
