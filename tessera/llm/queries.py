@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (backoff, contamination, mixing, near_duplicates, neighbours, quality, secrets, shards,
-                         token_records, url_filter)
+from tessera.llm import (backoff, contamination, conversation_trie, mixing, near_duplicates, neighbours, pieces, quality,
+                         secrets, shards, token_records, url_filter, whitening)
 from tessera.session import fresh_path
 
 
@@ -68,3 +68,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a classifier taught by the labelled ones."""
     return quality.score_quality(_table(spark, folder, "documents"), quality.acceptable(_table(spark, folder, "labels")))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents to pieces, decode them again and summarise both."""
+    model = pieces.default_model()
+    encoded = pieces.encode_texts(_table(spark, folder, "documents"), model)
+    return pieces.piece_digest(pieces.decode_ids(encoded, model))
+
+
+def shared_conversation_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix tree of all conversations, each rebuilt on the first one of its group."""
+    turns = _table(spark, folder, "conversations")
+    return conversation_trie.prefix_trie(turns, conversation_trie.grouped_rebuilds(turns))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates along the leading components, scaled to deviation 1."""
+    return whitening.whitening_report(_table(spark, folder, "embeddings"))
