@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE = "▁"             # stands for a space within pieces
-_KNOWN_WORDS = 1_500_000     # words whose ids a Python worker remembers, from task to task
+_KNOWN_WORDS = 1_000_000     # words whose ids a Python worker remembers, from task to task
 _LONG_WORD = 80              # longer ones are not remembered
 _WORDS = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")     # each with the spaces before it but one
-_BATCH_BYTES = 8 << 20       # text encoded before a task hands on its rows
+_BATCH_BYTES = 4 << 20       # text encoded before a task hands on its rows
 _BYTE, _USER_DEFINED = 6, 4  # kinds of piece
 
 _ENCODED = "ids array<int>, begins array<long>, ends array<long>"
@@ -191,31 +191,34 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(arrays), kind))
 
 
+def _encoded(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(i, ids, begins, ends) for batches of (i, text)."""
+    own = encoder(model_file)
+    for batch in batches:
+        first, held, found = 0, 0, ([], [], [])
+        for i, text in enumerate(batch.column(1)):
+            text = text.as_py() or ""
+            ids, begins, ends = own.encode(text)
+            size = ends[-1] if len(ends) else 0
+            for into, outer, inner in zip(found, ((own.begin_id, own.end_id), (0, size), (0, size)), (ids, begins, ends)):
+                into.append(np.concatenate([outer[:1], inner, outer[1:]]))
+            held += len(text)
+            if held >= _BATCH_BYTES or i + 1 == len(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, i + 1 - first), _lists(found[0], pa.int32()),
+                     _lists(found[1], pa.int64()), _lists(found[2], pa.int64())], ["i", "ids", "begins", "ends"])
+                first, held, found = i + 1, 0, ([], [], [])
+
+
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, ids, begins, ends): the piece ids of every row's whole text between the model's begin
     and end ids, and each piece's byte span in the text; the two outer ids have empty spans.
 
     Null and empty texts give the two outer ids alone. Rows with null or repeated ids are kept as
     they are; other columns are left out."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(model_file)
-        for batch in batches:
-            first, held, found = 0, 0, ([], [], [])
-            for i, text in enumerate(batch.column(1)):
-                text = text.as_py() or ""
-                ids, begins, ends = own.encode(text)
-                size = ends[-1] if len(ends) else 0
-                for into, outer, inner in zip(found, ((own.begin_id, own.end_id), (0, size), (0, size)), (ids, begins, ends)):
-                    into.append(np.concatenate([outer[:1], inner, outer[1:]]))
-                held += len(text)
-                if held >= _BATCH_BYTES or i + 1 == len(batch):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, i + 1 - first), _lists(found[0], pa.int32()),
-                         _lists(found[1], pa.int64()), _lists(found[2], pa.int64())], ["i", "ids", "begins", "ends"])
-                    first, held, found = i + 1, 0, ([], [], [])
-
     rows = docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("t"))
-    return rows.mapInArrow(encode, f"i {rows.schema['i'].dataType.simpleString()}, {_ENCODED}").withColumnRenamed("i", id_col)
+    return rows.mapInArrow(functools.partial(_encoded, model_file),
+                           f"i {rows.schema['i'].dataType.simpleString()}, {_ENCODED}").withColumnRenamed("i", id_col)
 
 
 def decode_ids(encoded: DataFrame, model_file: str, ids_col: str = "ids") -> DataFrame:
@@ -233,18 +236,20 @@ def decode_ids(encoded: DataFrame, model_file: str, ids_col: str = "ids") -> Dat
     return kept.mapInArrow(decode, T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())]))
 
 
-def piece_digest(decoded: DataFrame) -> DataFrame:
-    """Per encoded and decoded row: the number of ids, SHA-256 sums of the ids (as little-endian
-    32-bit integers) and of the decoded text, and the number of text bytes that pieces cover."""
+def round_trip_digest(docs: DataFrame, model_file: str) -> DataFrame:
+    """Encode every whole text, decode its ids again and summarise both: the number of ids, SHA-256
+    sums of the ids (as little-endian 32-bit integers) and of the decoded text, and the number of
+    text bytes that pieces cover. Only these sums leave a task."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.values.to_numpy() for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in ids], pa.int64()),
-                 pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids])] + batch.columns[2:],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "covered_bytes"])
-
-    covered = F.aggregate(F.zip_with("begins", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda n, x: n + x)
-    return (decoded.select("doc_id", "ids", F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
-                           covered.alias("covered_bytes"))
-            .mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, covered_bytes long"))
+        model = encoder(model_file)
+        for batch in _encoded(model_file, batches):
+            ids = [x.values.to_numpy() for x in batch.column("ids")]
+            spans = zip(batch.column("begins"), batch.column("ends"))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("i"), "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
+                "ids_sha256": [hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids],
+                "decoded_sha256": [hashlib.sha256(model.decode(x).encode()).hexdigest() for x in ids],
+                "covered_bytes": pa.array([int((b.values.to_numpy() - a.values.to_numpy()).sum()) for a, b in spans], pa.int64())})
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, covered_bytes long")

@@ -72,9 +72,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents to pieces, decode them again and summarise both."""
-    model = pieces.default_model()
-    encoded = pieces.encode_texts(_table(spark, folder, "documents"), model)
-    return pieces.piece_digest(pieces.decode_ids(encoded, model))
+    return pieces.round_trip_digest(_table(spark, folder, "documents"), pieces.default_model())
 
 
 def shared_conversation_starts(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_documents_come_back_from_their_ids(spark, docs, library):
     want = [(i or 0, library.encode(t or "", add_bos=True, add_eos=True)) for i, t, _ in rows]
     assert sorted((r.decoded_by or 0, r.ids, r.decoded) for r in back.collect()) == sorted(
         (i, ids, library.decode(ids)) for i, ids in want)
-    digest = {r.doc_id: r for r in pieces.piece_digest(pieces.decode_ids(encoded, pieces.default_model())).collect()}
+    digest = {r.doc_id: r for r in pieces.round_trip_digest(docs(*rows), pieces.default_model()).collect()}
     assert digest[1].n_tokens == digest[2].n_tokens == 2
     assert digest[4].decoded_sha256 == hashlib.sha256(("é" * 70_000).encode()).hexdigest()
     assert digest[4].covered_bytes == 140_000
