@@ -14,6 +14,7 @@ from tessera.operators import enrich as E
 from tessera.operators import graph as G
 from tessera.operators import posts as P
 from tessera.operators import ratings as rops
+from tessera.operators import similar
 from tessera.operators import sketches as S
 from tessera.operators import words as wops
 from tessera.sources import ratings as rsrc
@@ -130,6 +131,13 @@ def approx_movie_rating_quantiles(spark, tables):
     return rops.approx_movie_rating_quantiles(rating_lines(spark, tables, ["line"]))
 
 
+def similar_movies(spark, tables, k: int = 10, liked: float = 4.0):
+    """For each movie, the k movies most liked by the same users."""
+    ratings = rsrc.decimal_ratings(read_table(spark, tables, "clean_rating_lines", ["line"]))
+    likes = ratings.where(F.col("rating") >= liked).select("user_id", F.col("movie_id").alias("item_id"))
+    return similar.similar_items(likes, k).withColumnsRenamed({"item_id": "movie_id"})
+
+
 # --- text corpus --------------------------------------------------------------------
 
 

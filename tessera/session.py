@@ -95,6 +95,13 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The absolute path that ``path`` names on its storage, without scheme or host."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system API (any scheme)."""
     jvm = spark.sparkContext._jvm

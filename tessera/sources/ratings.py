@@ -54,6 +54,31 @@ def valid_ratings(lines: DataFrame, *keep: str) -> DataFrame:
                         F.get(parts, 3).try_cast("bigint").alias("rated_at"))
 
 
+def decimal_ratings(lines: DataFrame, *keep: str) -> DataFrame:
+    """``user_id, movie_id`` (exact text) and ``rating DOUBLE`` of the lines whose third field is a
+    decimal number, plus ``keep`` columns; other lines are skipped."""
+    return (lines.select(*keep, R.fields("line").alias("_f"))
+            .select(*keep, R.field("_f", 1).alias("user_id"), R.field("_f", 2).alias("movie_id"),
+                    R.strict_decimal_rating(R.field("_f", 3)).alias("rating"))
+            .where(F.col("rating").isNotNull()))
+
+
+def listed_paths(manifest_lines: DataFrame) -> DataFrame:
+    """The distinct paths that manifest lines name: a run of ``/`` counts as one, empty lines name
+    nothing, any other difference is a different path."""
+    path = F.regexp_replace("line", "/+", "/")
+    return manifest_lines.select(path.alias("path")).where(F.col("path") != F.lit("")).distinct()
+
+
+def current_ratings(lines: DataFrame) -> DataFrame:
+    """(user_id, movie_id, rating, rated_at) of each pair's latest valid rating, the larger one if two
+    have the same time. Times of more than 18 digits are invalid."""
+    timed = lines.where(F.col("line").rlike(r",[0-9]{1,18}\r?\z"))
+    latest = F.max(F.struct("rated_at", "rating")).alias("_l")
+    return (valid_ratings(timed).groupBy("user_id", "movie_id").agg(latest)
+            .select("user_id", "movie_id", "_l.rating", "_l.rated_at"))
+
+
 def manifest_entries(manifests: DataFrame) -> DataFrame:
     """Manifest entries naming a path (empty manifest lines are ignored)."""
     return manifests.where(F.col("path") != F.lit(""))
