@@ -81,6 +81,36 @@ def phrase_matches(posts: DataFrame, phrases: DataFrame, *keep: str) -> DataFram
     return posts.join(_matches(posts, phrases), "post_id").select(*keep, F.col("phrase_id").cast("int"))
 
 
+def _phrase_keys(phrases: DataFrame) -> DataFrame:
+    """(phrase_id, terms, key): each phrase's different terms and the longest one, by which it is found."""
+    return (phrase_terms(phrases).groupBy("phrase_id", "phrase").agg(
+        F.collect_set("term").alias("terms"), F.max(F.struct(F.length("term"), "term"))["term"].alias("key"))
+        .select(F.col("phrase_id").cast("int").alias("phrase_id"), "terms", "key"))
+
+
+def _words_with_phrases(posts: DataFrame, phrases: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns for each different word of each post, its place ``_at`` and, if the word is the
+    key of a phrase whose terms are all in the post, that phrase's id. Works row by row, also on streams."""
+    words = posts.select(*keep, F.array_distinct(lower_word_runs(F.col("text"))).alias("_words"))
+    each = words.select(*keep, "_words", F.posexplode_outer("_words").alias("_at", "_word"))
+    found = each.join(_phrase_keys(phrases), F.col("_word") == F.col("key"), "left")
+    complete = F.size(F.array_except("terms", "_words")) == 0
+    return found.select(*keep, "_at", F.when(complete, F.col("phrase_id")).alias("phrase_id"))
+
+
+def flag_tracked(posts: DataFrame, phrases: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns and ``tracked`` of every post, once for each phrase it matches and once more if
+    its first word finds none. For streams whose posts are reduced to one row each afterwards."""
+    rows = _words_with_phrases(posts, phrases, *keep)
+    tracked = F.col("phrase_id").isNotNull()
+    return rows.where(tracked | (F.coalesce("_at", F.lit(0)) == 0)).select(*keep, tracked.alias("tracked"))
+
+
+def stream_phrase_matches(posts: DataFrame, phrases: DataFrame, *keep: str) -> DataFrame:
+    """(keep..., phrase_id) as :func:`phrase_matches` gives it, row by row and so on streams too."""
+    return _words_with_phrases(posts, phrases, *keep).where(F.col("phrase_id").isNotNull()).select(*keep, "phrase_id")
+
+
 def format_post_lines(posts: DataFrame) -> DataFrame:
     """(post_id, line): ``<name> says at <UTC time> the following: <text>`` with every LF
     of the text replaced by a space."""

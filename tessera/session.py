@@ -110,6 +110,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless it is there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete a path this process created earlier in the same run."""
     jvm = spark.sparkContext._jvm

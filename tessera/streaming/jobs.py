@@ -11,8 +11,10 @@ returns the running query, and its tables under ``root`` can be read with
 :func:`tessera.streaming.sinks.read_batches` while it runs.
 
 Post streams are first reduced to each post's earliest delivery
-(:func:`tessera.streaming.sources.first_delivery_stream`); per-batch work then reuses
-the batch operators of :mod:`tessera.operators`.
+(:func:`tessera.streaming.sources.first_delivery_stream`). Counts per interval are windowed
+aggregates with a watermark: an interval is emitted once, when the stream has passed its end, and
+rows that come after that are dropped. Other work on a batch reuses the batch operators of
+:mod:`tessera.operators`.
 """
 
 from __future__ import annotations
@@ -25,15 +27,16 @@ from pyspark.sql import functions as F
 
 from tessera.functions.ratings import field as rating_field
 from tessera.functions.ratings import nonempty
-from tessera.functions.text import whitespace_words
+from tessera.functions.text import hashtag_tokens, whitespace_words
 from tessera.operators import enrich as E
 from tessera.operators import posts as P
 from tessera.operators.common import explode_all, top_k_per_group
+from tessera.session import make_folder
 from tessera.sources.tables import read_table
 from tessera.sources.text_files import text_stream
-from tessera.streaming.sinks import (BatchTableSink, ConsoleSink, FoldedTable, IntervalSink,
-                                     RunningTotalsSink, prepared, read_batches)
-from tessera.streaming.sources import FirstDeliveries, read_post_stream
+from tessera.streaming.bursts import BURST_COLUMNS, HistoryPerTag
+from tessera.streaming.sinks import BatchTableSink, ConsoleSink, RunningTotalsSink, held, read_batches
+from tessera.streaming.sources import first_delivery_stream, read_post_stream
 
 LIVE_FEED = {"processingTime": "60 seconds"}
 LIVE_NLP = {"processingTime": "2 seconds"}
@@ -49,9 +52,7 @@ class StreamConfig:
     trigger: dict = field(default_factory=lambda: dict(CATCH_UP))
     max_files_per_trigger: int | None = None
     source_glob: str | None = None
-
-    def first_deliveries(self) -> FirstDeliveries:
-        return FirstDeliveries(f"{self.root}/first_deliveries")
+    disorder: str = "0 seconds"     # how far arrival times may fall back from one batch to the next
 
 
 def _run(df: DataFrame, sink, checkpoint: str, trigger: dict, output_mode: str = "append"):
@@ -73,6 +74,17 @@ def _posts(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     return read_post_stream(spark, cfg.source, cfg.max_files_per_trigger, glob=cfg.source_glob)
 
 
+def _first(spark: SparkSession, cfg: StreamConfig, *keep: str) -> DataFrame:
+    """Every post once, as first delivered."""
+    return first_delivery_stream(_posts(spark, cfg), *keep)
+
+
+def _tracked(spark: SparkSession, cfg: StreamConfig, *keep: str) -> DataFrame:
+    """Every post once, as first delivered; only tracked ones with their text."""
+    flagged = P.flag_tracked(_posts(spark, cfg), read_table(spark, cfg.tables, "track_phrases"), *P.POST_COLUMNS)
+    return first_delivery_stream(flagged, *keep, tracked="tracked")
+
+
 def _tracker(spark: SparkSession, cfg: StreamConfig):
     """A filter keeping tracked posts."""
     phrases = read_table(spark, cfg.tables, "track_phrases")
@@ -87,36 +99,30 @@ def _dicts(spark: SparkSession, cfg: StreamConfig, **which) -> E.Dictionaries:
 # --- ingest --------------------------------------------------------------------------
 
 
-def merge_delivery_summaries(summaries: DataFrame) -> DataFrame:
-    """Fold per-batch post summaries (as written by :func:`post_stream_ingest`) into one
-    row per post: the earliest delivery's columns, all deliveries, the latest arrival."""
-    rest = [c for c in P.POST_COLUMNS if c not in ("post_id", "received_at")]
-    packed = F.struct(F.col("received_at"), *[F.col(c) for c in rest])
-    folded = summaries.groupBy("post_id").agg(
-        F.min(packed).alias("_p"), F.sum("n_deliveries").alias("n_deliveries"),
-        F.max("last_received_at").alias("last_received_at"))
-    return folded.select("post_id", *[F.col(f"_p.{c}").alias(c) for c in P.POST_COLUMNS
-                                      if c != "post_id"], "n_deliveries", "last_received_at")
+def _keep_state(df: DataFrame, checkpoint: str, trigger: dict):
+    """Run a grouped aggregate whose result is only kept as stream state."""
+    query = df.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if _finished(trigger):
+        query.awaitTermination()
+    return query
 
 
 def post_stream_ingest(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
-    """Upsert the delivered stream into a posts table keyed by post_id.
-
-    Each batch writes one summary row per post it saw; the table is the fold of all
-    summaries, so redeliveries in any later batch merge into the same post. Returns the
-    table as of the end of the run.
-    """
-    sink = BatchTableSink(cfg.root, {"summaries": P.merge_deliveries})
-    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
-    if not _finished(cfg.trigger):
-        return query
-    return post_table(cfg.root).read(spark)
+    """Upsert the delivered stream into a table keyed by post_id: each post's earliest delivery, the
+    number of its deliveries and the last one's time.
 
+    The table is the stream's state: every batch changes the rows of its own posts, and
+    :func:`ingested_posts` reads the rows as of the last finished batch, at any time."""
+    query = _keep_state(P.merge_deliveries(_posts(spark, cfg)), f"{cfg.root}/_checkpoint", cfg.trigger)
+    return ingested_posts(spark, cfg.root) if _finished(cfg.trigger) else query
 
-def post_table(root: str) -> FoldedTable:
-    """The ingested posts table of a job root: per-batch summaries folded per post;
-    ``post_table(root).compact(spark)`` snapshots it so later reads stay bounded."""
-    return FoldedTable(root, "summaries", merge_delivery_summaries)
+
+def ingested_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The posts table that :func:`post_stream_ingest` keeps under ``root``."""
+    state = spark.read.format("statestore").load(f"{root}/_checkpoint")
+    first, n, last = [F.col("value")[f.name] for f in state.schema["value"].dataType]
+    return state.select(F.col("key.post_id").alias("post_id"), *[first[c].alias(c) for c in P.POST_COLUMNS if c != "post_id"],
+                        n.alias("n_deliveries"), last.alias("last_received_at"))
 
 
 # --- per-post outputs ----------------------------------------------------------------
@@ -125,9 +131,8 @@ def post_table(root: str) -> FoldedTable:
 def tracked_post_feed(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """Readable lines of tracked posts, ``<name> says at <time> the following: <text>``."""
     tracked = _tracker(spark, cfg)
-    sink = BatchTableSink(cfg.root, {"lines": lambda b: P.format_post_lines(tracked(b))},
-                          cfg.first_deliveries())
-    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    sink = BatchTableSink(cfg.root, {"lines": lambda b: P.format_post_lines(tracked(b))})
+    query = _run(_first(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
     if not _finished(cfg.trigger):
         return query
     return sink.table(spark, "lines")
@@ -138,8 +143,8 @@ def watch_tracked_feed(spark: SparkSession, cfg: StreamConfig, rows: int = 20):
     console; returns the running query."""
     tracked = _tracker(spark, cfg)
     sink = ConsoleSink({"lines": lambda b: P.format_post_lines(tracked(b)).select("line")},
-                       rows, cfg.first_deliveries())
-    return _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+                       rows)
+    return _run(_first(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
 
 
 def stream_post_sentiment(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
@@ -147,9 +152,8 @@ def stream_post_sentiment(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     tracked = _tracker(spark, cfg)
     d = _dicts(spark, cfg, lexicon=True)
     sink = BatchTableSink(cfg.root, {
-        "sentiment": lambda b: E.post_sentiment(tracked(b), d.lexicon, "received_at")},
-        cfg.first_deliveries())
-    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+        "sentiment": lambda b: E.post_sentiment(tracked(b), d.lexicon, "received_at")})
+    query = _run(_first(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
     if not _finished(cfg.trigger):
         return query
     return sink.table(spark, "sentiment")
@@ -159,16 +163,13 @@ class _NlpSink(BatchTableSink):
     """Annotates each tracked batch once (sentences, tokens, post sentiment) and derives
     the person-sentiment and relation-triple outputs from that one annotation."""
 
-    def __init__(self, root, tracked, d: E.Dictionaries, outputs: list[str], prepare):
-        super().__init__(root, {}, prepare)
+    def __init__(self, root, tracked, d: E.Dictionaries, outputs: list[str]):
+        super().__init__(root, {})
         self.tracked, self.d, self.wanted = tracked, d, outputs
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch, release = prepared(self.prepare, batch, batch_id)
-        try:
+        with held(batch) as batch:
             self._annotate(batch, batch_id)
-        finally:
-            release()
 
     def _annotate(self, batch: DataFrame, batch_id: int) -> None:
         d = self.d
@@ -192,8 +193,8 @@ def post_nlp(spark: SparkSession, cfg: StreamConfig, outputs=("persons", "triple
     """One read of the tracked stream feeding person-sentiment and relation-triple
     outputs. Returns {output name: DataFrame}."""
     d = _dicts(spark, cfg, lexicon=True, lemmas=True, relations=True, gazetteer=True)
-    sink = _NlpSink(cfg.root, _tracker(spark, cfg), d, list(outputs), cfg.first_deliveries())
-    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    sink = _NlpSink(cfg.root, _tracker(spark, cfg), d, list(outputs))
+    query = _run(_first(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
     if not _finished(cfg.trigger):
         return query
     return {name: read_batches(spark, f"{cfg.root}/{name}") for name in outputs}
@@ -224,8 +225,8 @@ def stream_person_mean_sentiment(spark: SparkSession, cfg: StreamConfig) -> Data
         return (E.person_mentions(tracked(b), d.lexicon, d.gazetteer)
                 .groupBy("person").agg(F.count(F.lit(1)).alias("n_mentions"),
                                        F.sum("sentiment").alias("sentiment_sum")))
-    sink = RunningTotalsSink(cfg.root, ["person"], partial, cfg.first_deliveries())
-    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
+    sink = RunningTotalsSink(cfg.root, ["person"], partial)
+    query = _run(_first(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
     if not _finished(cfg.trigger):
         return query
     totals = sink.table(spark)
@@ -236,16 +237,23 @@ def stream_person_mean_sentiment(spark: SparkSession, cfg: StreamConfig) -> Data
 # --- per-interval outputs ------------------------------------------------------------
 
 
-def _interval_job(spark, cfg, keys, partial, finish, columns, lateness_s=0, interval_s=60):
-    """Emit each interval once posts from beyond its end have arrived; the last ones stay open
-    until then."""
-    sink = IntervalSink(cfg.root, keys, partial, finish, interval_s, "received_at", lateness_s,
-                        cfg.first_deliveries())
-    query = _run(_posts(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
-    return sink.table(spark).select("window_start", *columns) if _finished(cfg.trigger) else query
+def _interval_counts(rows: DataFrame, time: str, keys: list[str], interval_s: int, n: str | None = None) -> DataFrame:
+    """(window_start, keys..., n) of complete intervals: the number of rows, or the sum of column ``n``.
+    ``time`` has a watermark."""
+    total = F.sum(n) if n else F.count(F.lit(1))
+    return (rows.groupBy(F.window(time, f"{interval_s} seconds").alias("_w"), *keys).agg(total.alias("n"))
+            .select(F.col("_w.start").alias("window_start"), *keys, "n"))
+
+
+def _interval_job(spark, cfg, counts: DataFrame, columns, finish=lambda counts: counts, name=""):
+    """Write what ``finish`` makes of the complete intervals of each batch."""
+    sink = BatchTableSink(cfg.root, {"final": finish})
+    query = _run(counts, sink, f"{cfg.root}/_checkpoint{name}", cfg.trigger)
+    return sink.table(spark, "final").select("window_start", *columns) if _finished(cfg.trigger) else query
 
 
 def _top(keys_order, k=10):
+    """The ``k`` first keys of every interval; a batch holds all keys of an interval that it completes."""
     def finish(counts: DataFrame) -> DataFrame:
         ranked = top_k_per_group(counts, ["window_start"], k, keys_order)
         return ranked.select("window_start", F.col("rank").cast("int"),
@@ -253,116 +261,135 @@ def _top(keys_order, k=10):
     return finish
 
 
+def _tags(posts: DataFrame, time: str) -> DataFrame:
+    return explode_all(posts, hashtag_tokens("text"), "_t", time).select(time, F.col("_t.tag").alias("tag"))
+
+
+def _arriving_tags(posts: DataFrame, cfg: StreamConfig, interval_s: int) -> DataFrame:
+    return _interval_counts(_tags(posts.withWatermark("received_at", cfg.disorder), "received_at"), "received_at", ["tag"], interval_s)
+
+
 def trending_hashtags(spark: SparkSession, cfg: StreamConfig, k: int = 10,
                       interval_s: int = 60) -> DataFrame:
     """(window_start, rank, tag, n): top k tags of tracked posts per arrival interval,
     emitted once the interval is complete."""
-    tracked = _tracker(spark, cfg)
-
-    def partial(b):
-        return P.stream_hashtag_counts(tracked(b), interval_s)
-    return _interval_job(spark, cfg, ["tag"], partial,
-                             _top([F.desc("n"), F.asc("tag")], k), interval_s=interval_s,
-                         columns=["rank", "tag", "n"])
+    counts = _arriving_tags(_tracked(spark, cfg, "received_at", "text"), cfg, interval_s)
+    return _interval_job(spark, cfg, counts, ["rank", "tag", "n"], _top([F.desc("n"), F.asc("tag")], k))
 
 
 def stream_hashtag_counts(spark: SparkSession, cfg: StreamConfig,
                           interval_s: int = 60) -> DataFrame:
     """(window_start, tag, n): tag occurrences of tracked posts per arrival interval."""
-    tracked = _tracker(spark, cfg)
-    return _interval_job(spark, cfg, ["tag"],
-                             lambda b: P.stream_hashtag_counts(tracked(b), interval_s),
-                             lambda c: c, interval_s=interval_s,
-                         columns=["tag", "n"])
+    return _interval_job(spark, cfg, _arriving_tags(_tracked(spark, cfg, "received_at", "text"), cfg, interval_s), ["tag", "n"])
+
+
+def hashtag_bursts(spark: SparkSession, cfg: StreamConfig, least: int = 3, factor: float = 3.0,
+                   interval_s: int = 60, history: int = 60) -> DataFrame:
+    """(window_start, tag, n, mean_before): arrival intervals in which a tag occurs at least ``least`` times
+    and at least ``factor`` times its mean over the ``history`` intervals before, all posts counted.
+    An interval's bursts are emitted once, when it is complete."""
+    counts = _arriving_tags(_first(spark, cfg, "received_at", "text"), cfg, interval_s)
+    shares = counts.select(F.pmod(F.xxhash64("tag"), F.lit(16)).alias("share"), F.unix_seconds("window_start").alias("start"), "tag", "n")
+    bursts = shares.groupBy("share").transformWithStateInPandas(
+        HistoryPerTag(least, factor, interval_s, history), BURST_COLUMNS, "Append", "None")
+    return _interval_job(spark, cfg, bursts.withColumn("window_start", F.timestamp_seconds("start")).drop("start"),
+                         ["tag", "n", "mean_before"])
 
 
 def event_time_top_hashtags(spark: SparkSession, cfg: StreamConfig, k: int = 10,
                             max_delay_s: int = 7200, interval_s: int = 60) -> DataFrame:
     """(window_start, rank, tag, n) per window of posting time. Posts delivered more than
-    ``max_delay_s`` after posting are dropped, so a window is final once the stream has
-    moved ``max_delay_s`` past its end; state is bounded by that delay."""
-    tracked = _tracker(spark, cfg)
-    delay_ok = (F.unix_micros("received_at") - F.unix_micros("created_at")
-                <= F.lit(max_delay_s * 1_000_000))
-
-    def partial(b):
-        on_time = tracked(b.where(delay_ok))
-        tags = P.extract_hashtags(P.with_interval(on_time, "created_at", interval_s),
-                                  "window_start")
-        return tags.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n"))
-    return _interval_job(spark, cfg, ["tag"], partial,
-                             _top([F.desc("n"), F.asc("tag")], k),
-                             lateness_s=max_delay_s, interval_s=interval_s,
-                         columns=["rank", "tag", "n"])
+    ``max_delay_s`` after posting are dropped, so a window is final once the stream has moved that far
+    past its end. All on-time copies of a post come within that delay, so ids are forgotten after it."""
+    on_time = F.unix_micros("received_at") - F.unix_micros("created_at") <= F.lit(max_delay_s * 1_000_000)
+    posts = _posts(spark, cfg).where(on_time).withWatermark("created_at", f"{max_delay_s} seconds")
+    flagged = P.flag_tracked(posts, read_table(spark, cfg.tables, "track_phrases"), "post_id", "created_at", "text")
+    once = flagged.where("tracked").dropDuplicates(["post_id", "created_at"])
+    return _interval_job(spark, cfg, _interval_counts(_tags(once, "created_at"), "created_at", ["tag"], interval_s),
+                         ["rank", "tag", "n"], _top([F.desc("n"), F.asc("tag")], k))
 
 
 def keyword_hits_per_interval(spark: SparkSession, cfg: StreamConfig,
                               interval_s: int = 60) -> DataFrame:
     """(window_start, phrase_id, n_posts): posts matching each phrase per interval."""
-    phrases = read_table(spark, cfg.tables, "track_phrases")
-
-    def partial(b):
-        hits = P.keyword_hits_per_interval(b, phrases, interval_s)
-        return hits.withColumnRenamed("n_posts", "n")
-    return _interval_job(spark, cfg, ["phrase_id"], partial, lambda c: c,
-                             interval_s=interval_s,
-                         columns=["phrase_id", F.col("n").alias("n_posts")])
+    posts = _first(spark, cfg, "received_at", "text").withWatermark("received_at", cfg.disorder)
+    hits = P.stream_phrase_matches(posts, read_table(spark, cfg.tables, "track_phrases"), "received_at")
+    return _interval_job(spark, cfg, _interval_counts(hits, "received_at", ["phrase_id"], interval_s),
+                         ["phrase_id", F.col("n").alias("n_posts")])
+
+
+def _relayed_top(spark, cfg, keys: list[str], partial, order, k: int, interval_s: int):
+    """The top k of counts that only batch operators can make. A first query writes each batch's counts
+    per interval; a second one adds them up and closes the intervals.
+
+    Each batch also writes its latest arrival without keys, which moves the second query on where
+    nothing was found. A batch that is written again after a failure has the same rows and batch number,
+    so the second query takes them once."""
+    # Rows count as late once their time is not after the watermark. Times lie just behind the start of
+    # their interval and the watermark just before them, so an interval stays open until a later one begins.
+    time = (F.col("window_start") + F.expr("INTERVAL '0.001' SECOND")).alias("time")
+
+    def counts(batch: DataFrame) -> DataFrame:
+        timed = P.with_interval(batch, "received_at", interval_s)
+        latest = timed.agg(F.max("window_start").alias("window_start")).where(F.col("window_start").isNotNull())
+        return partial(timed).select(time, *keys, "n").unionByName(
+            latest.select(time, F.lit(0).cast("long").alias("n")), allowMissingColumns=True)
+
+    first = _run(_first(spark, cfg), BatchTableSink(cfg.root, {"partial": counts}), f"{cfg.root}/_checkpoint", cfg.trigger)
+    if not _finished(cfg.trigger):
+        make_folder(spark, f"{cfg.root}/partial")
+    schema = ", ".join(["time timestamp", *[f"{c} string" for c in keys], "n long", "batch_id long"])
+    parts = (spark.readStream.schema(schema).parquet(f"{cfg.root}/partial").withWatermark("time", f"{cfg.disorder} 1 millisecond")
+             .dropDuplicates(["batch_id", "time", *keys]))
+    closed = _interval_counts(parts, "time", keys, interval_s, "n").where(F.col("n") > 0)
+    found = _interval_job(spark, cfg, closed, ["rank", *keys, "n"], _top(order, k), "_totals")
+    return found if _finished(cfg.trigger) else (first, found)
 
 
 def top_persons_per_interval(spark: SparkSession, cfg: StreamConfig, k: int = 10,
                              interval_s: int = 60) -> DataFrame:
     """(window_start, rank, person, n): most mentioned persons of tracked posts per
-    arrival interval."""
+    arrival interval. A live run returns its two queries."""
     d = _dicts(spark, cfg, lexicon=True, gazetteer=True)
     tracked = _tracker(spark, cfg)
 
     def partial(b):
-        timed = P.with_interval(tracked(b), "received_at", interval_s)
-        return (E.person_mentions(timed, d.lexicon, d.gazetteer, "window_start")
+        return (E.person_mentions(tracked(b), d.lexicon, d.gazetteer, "window_start")
                 .groupBy("window_start", "person").agg(F.count(F.lit(1)).alias("n")))
-    return _interval_job(spark, cfg, ["person"], partial,
-                             _top([F.desc("n"), F.asc("person")], k), interval_s=interval_s,
-                         columns=["rank", "person", "n"])
+    return _relayed_top(spark, cfg, ["person"], partial, [F.desc("n"), F.asc("person")], k, interval_s)
 
 
 def stream_top_relation_triples(spark: SparkSession, cfg: StreamConfig, k: int = 10,
                                 interval_s: int = 60) -> DataFrame:
-    """(window_start, rank, subject, relation, object, n) per arrival interval."""
+    """(window_start, rank, subject, relation, object, n) per arrival interval. A live run returns its
+    two queries."""
     d = _dicts(spark, cfg, lemmas=True, relations=True, gazetteer=True)
     tracked = _tracker(spark, cfg)
 
     def partial(b):
-        timed = P.with_interval(tracked(b), "received_at", interval_s)
-        rows = E.sentence_rows(timed, "window_start")
+        rows = E.sentence_rows(tracked(b), "window_start")
         return E.count_triples(
             explode_all(E.with_triples(rows, d), F.col("triples"), "_t", "window_start")
             .select("window_start", "_t.subject", "_t.relation", "_t.object"),
             "window_start")
-    return _interval_job(spark, cfg, ["subject", "relation", "object"], partial,
-                             _top(E.triple_order(), k), interval_s=interval_s,
-                         columns=["rank", "subject", "relation", "object", "n"])
+    return _relayed_top(spark, cfg, ["subject", "relation", "object"], partial, E.triple_order(), k, interval_s)
 
 
 # --- files landing in a folder ---------------------------------------------------------
 
 
-def count_table(root: str, key: str) -> FoldedTable:
-    """The running counts of an incremental counter's root: the newest total per key;
-    ``count_table(root, key).compact(spark)`` snapshots it so later reads stay bounded."""
-    def latest(updates: DataFrame) -> DataFrame:
-        return updates.groupBy(key).agg(F.max_by("n", "batch_id").alias("n")).select(key, "n")
-    return FoldedTable(root, "updates", latest)
+def running_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The counts that an incremental counter keeps under ``root``, as of its last finished batch."""
+    state = spark.read.format("statestore").load(f"{root}/_checkpoint")
+    count = state.schema["value"].dataType.names[0]
+    return state.select("key.*", F.col("value")[count].alias("n"))
 
 
-def _count_updates(spark, counted: DataFrame, key: str, root: str, trigger: dict,
-                   checkpoint: str) -> DataFrame:
-    """Running counts per key in the state store; each batch writes the keys it changed
-    (with their new totals) to ``updates/batch_id=N``; the table is the latest total."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
-    totals = counted.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    _run(totals, write, checkpoint, trigger, output_mode="update")
-    return count_table(root, key).read(spark)
+def _keep_counts(spark, counted: DataFrame, key: str, root: str, trigger: dict | None):
+    """Running counts per key, kept as stream state."""
+    trigger = trigger or dict(CATCH_UP)
+    query = _keep_state(counted.groupBy(key).agg(F.count(F.lit(1)).alias("n")), f"{root}/_checkpoint", trigger)
+    return running_counts(spark, root) if _finished(trigger) else query
 
 
 def incremental_word_count(spark: SparkSession, landing: str, root: str,
@@ -372,8 +399,7 @@ def incremental_word_count(spark: SparkSession, landing: str, root: str,
     counted exactly once across restarts (the checkpoint records the files taken)."""
     lines = text_stream(spark, landing, max_files_per_trigger)
     words = explode_all(lines, whitespace_words("line"), "word")
-    return _count_updates(spark, words, "word", root, trigger or dict(CATCH_UP),
-                          f"{root}/_checkpoint")
+    return _keep_counts(spark, words, "word", root, trigger)
 
 
 def incremental_movie_counts(spark: SparkSession, landing: str, root: str,
@@ -385,5 +411,4 @@ def incremental_movie_counts(spark: SparkSession, landing: str, root: str,
     # text_stream already dropped one trailing CR from each line
     movies = (lines.where(F.col("line") != F.lit(""))
               .select(nonempty(rating_field(F.split("line", ",", -1), 2)).alias("movie_id")))
-    return _count_updates(spark, movies, "movie_id", root, trigger or dict(CATCH_UP),
-                          f"{root}/_checkpoint")
+    return _keep_counts(spark, movies, "movie_id", root, trigger)

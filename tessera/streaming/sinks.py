@@ -4,36 +4,32 @@ Every sink writes micro-batch ``N`` into its own ``batch_id=N`` folder with over
 a batch that is replayed after a failure replaces its earlier attempt instead of adding
 to it; the streaming checkpoint makes sure a committed batch is never run again. The
 table a sink maintains is the union of its batch folders.
-
-``IntervalSink`` aggregates per fixed interval. Counts of intervals still open are
-carried from batch to batch in a small ``open/batch_id=N`` table (only the open intervals,
-so it stays bounded); an interval is emitted exactly once, in the batch in which the
-stream's progress passes its end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import list_files, path_exists
+from tessera.session import delete_path, list_files, path_exists
 
 
 def batch_path(root: str, batch_id) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def prepared(prepare, batch: DataFrame, batch_id: int):
-    """(DataFrame to work on, release callback): the batch after ``prepare`` (such as
-    :class:`tessera.streaming.sources.FirstDeliveries`), or the batch itself, persisted
-    so that every output of the batch shares one evaluation."""
-    if prepare is None:
-        held = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        return held, held.unpersist
-    return prepare(batch, batch_id), prepare.release
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """The batch, persisted so that every output of it shares one evaluation."""
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
@@ -45,73 +41,20 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
-class FoldedTable:
-    """A table kept as per-batch deltas under ``root/<deltas>/batch_id=N`` and read as their
-    fold (``fold`` maps deltas, with their batch_id column, to the table).
-
-    ``compact`` writes the fold as of the newest delta to ``root/snapshots/as_of=N``;
-    reads then fold that snapshot with only the deltas after it (pruned by batch_id), so
-    the cost of a read is bounded by the deltas since the last compaction rather than by
-    the whole history. Compaction may run while the stream keeps writing deltas.
-    """
-
-    def __init__(self, root: str, deltas: str, fold: Callable[[DataFrame], DataFrame]):
-        self.root, self.deltas, self.fold = root, deltas, fold
-
-    def _ids(self, spark: SparkSession, sub: str, prefix: str) -> list[int]:
-        return [int(n.split("=", 1)[1]) for n in list_files(spark, f"{self.root}/{sub}")
-                if n.startswith(prefix) and n.split("=", 1)[1].isdigit()]
-
-    def _finished(self, spark: SparkSession, snapshot: int) -> bool:
-        return path_exists(spark, f"{self.root}/snapshots/as_of={snapshot}/_SUCCESS")
-
-    def _unfolded(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        deltas = spark.read.parquet(f"{self.root}/{self.deltas}")
-        deltas = deltas.withColumn("batch_id", F.col("batch_id").cast("long"))
-        if upto is not None:
-            deltas = deltas.where(F.col("batch_id") <= upto)
-        snaps = [s for s in self._ids(spark, "snapshots", "as_of=")
-                 if (upto is None or s <= upto) and self._finished(spark, s)]
-        if snaps:
-            last = max(snaps)
-            base = spark.read.parquet(f"{self.root}/snapshots/as_of={last}")
-            deltas = deltas.where(F.col("batch_id") > last).unionByName(base)
-        return deltas
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.fold(self._unfolded(spark))
-
-    def compact(self, spark: SparkSession) -> int | None:
-        """Snapshot the fold as of the newest delta; returns its batch id."""
-        ids = self._ids(spark, self.deltas, "batch_id=")
-        if not ids:
-            return None
-        last = max(ids)
-        if not self._finished(spark, last):
-            (self.fold(self._unfolded(spark, last)).withColumn("batch_id", F.lit(last).cast("long"))
-             .write.mode("overwrite").parquet(f"{self.root}/snapshots/as_of={last}"))
-        return last
-
-
 class BatchTableSink:
     """foreachBatch callable: ``outputs`` maps an output name to a function of the batch
     DataFrame; each output is written under ``root/<name>/batch_id=N``. The batch is
     persisted once, so all outputs share one evaluation of the batch plan."""
 
-    def __init__(self, root: str, outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                 prepare=None):
+    def __init__(self, root: str, outputs: dict[str, Callable[[DataFrame], DataFrame]]):
         self.root = root
         self.outputs = outputs
-        self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch, release = prepared(self.prepare, batch, batch_id)
-        try:
+        with held(batch) as batch:
             for name, fn in self.outputs.items():
                 fn(batch).write.mode("overwrite").parquet(
                     batch_path(f"{self.root}/{name}", batch_id))
-        finally:
-            release()
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return read_batches(spark, f"{self.root}/{name}")
@@ -121,42 +64,38 @@ class ConsoleSink:
     """foreachBatch callable that prints the first ``rows`` rows of each output of a
     batch, for watching a live stream; only that many rows reach the driver."""
 
-    def __init__(self, outputs: dict[str, Callable[[DataFrame], DataFrame]], rows: int = 20,
-                 prepare=None):
-        self.outputs, self.rows, self.prepare = outputs, rows, prepare
+    def __init__(self, outputs: dict[str, Callable[[DataFrame], DataFrame]], rows: int = 20):
+        self.outputs, self.rows = outputs, rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch, release = prepared(self.prepare, batch, batch_id)
-        try:
+        with held(batch) as batch:
             for name, fn in self.outputs.items():
                 print(f"-- batch {batch_id}: {name}")
                 fn(batch).show(self.rows, truncate=False)
-        finally:
-            release()
 
 
 class RunningTotalsSink:
     """foreachBatch callable keeping running sums per key in ``totals/batch_id=N``: the
-    previous batch's totals plus this batch's partial sums."""
+    previous batch's totals plus this batch's partial sums. The newest two tables stay, and those
+    that earlier runs left."""
 
-    def __init__(self, root: str, keys: list[str], partial, prepare=None):
-        self.root, self.keys, self.partial, self.prepare = root, keys, partial, prepare
+    def __init__(self, root: str, keys: list[str], partial):
+        self.root, self.keys, self.partial = root, keys, partial
+        self._written: list[int] = []
 
     def _path(self, batch_id) -> str:
         return f"{self.root}/totals/batch_id={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch, release = prepared(self.prepare, batch, batch_id)
-        try:
-            part = self.partial(batch)
-            if batch_id > 0 and path_exists(spark, self._path(batch_id - 1)):
-                part = part.unionByName(spark.read.parquet(self._path(batch_id - 1)))
-            sums = [F.sum(c).alias(c) for c in part.columns if c not in self.keys]
-            (part.groupBy(*self.keys).agg(*sums).write.mode("overwrite")
-             .parquet(self._path(batch_id)))
-        finally:
-            release()
+        part = self.partial(batch)
+        if batch_id > 0 and path_exists(spark, self._path(batch_id - 1)):
+            part = part.unionByName(spark.read.parquet(self._path(batch_id - 1)))
+        sums = [F.sum(c).alias(c) for c in part.columns if c not in self.keys]
+        part.groupBy(*self.keys).agg(*sums).write.mode("overwrite").parquet(self._path(batch_id))
+        self._written.append(batch_id)
+        while len(self._written) > 2:
+            delete_path(spark, self._path(self._written.pop(0)))
 
     def table(self, spark: SparkSession) -> DataFrame:
         ids = [int(n.split("=", 1)[1]) for n in list_files(spark, f"{self.root}/totals")
@@ -164,81 +103,3 @@ class RunningTotalsSink:
         if not ids:
             raise RuntimeError("the stream has not completed a batch yet")
         return spark.read.parquet(self._path(max(ids)))
-
-
-class IntervalSink:
-    """foreachBatch callable for per-interval aggregates over a stream in arrival order.
-
-    ``partial(batch)`` returns ``(window_start, keys..., n)`` for the batch. The stream's
-    progress is the largest ``progress_col`` seen so far minus ``lateness``; an interval
-    [start, start + interval) is complete once progress reaches its end. Complete
-    intervals go through ``finish`` (e.g. a per-interval top k) into
-    ``root/final/batch_id=N``; an interval still open is never emitted. Counts for an interval
-    that was emitted before are late: they go to ``root/late/batch_id=N``.
-    """
-
-    def __init__(self, root: str, keys: list[str], partial: Callable[[DataFrame], DataFrame],
-                 finish: Callable[[DataFrame], DataFrame], interval_s: int = 60,
-                 progress_col: str = "received_at", lateness_s: int = 0, prepare=None):
-        self.root = root
-        self.keys = keys
-        self.partial = partial
-        self.finish = finish
-        self.interval_s = interval_s
-        self.progress_col = progress_col
-        self.lateness_s = lateness_s
-        self._last: tuple[int, int | None] | None = None
-        self.prepare = prepare
-
-    def _open(self, batch_id) -> str:
-        return f"{self.root}/open/batch_id={batch_id}"
-
-    def _progress_path(self, batch_id) -> str:
-        return f"{self.root}/progress/batch_id={batch_id}"
-
-    def _progress(self, spark: SparkSession, batch_id: int) -> int | None:
-        if self._last is not None and self._last[0] == batch_id:
-            return self._last[1]
-        path = self._progress_path(batch_id)
-        if batch_id < 0 or not path_exists(spark, path):
-            return None
-        return spark.read.parquet(path).first()["progress_us"]
-
-    def _ends_by(self, limit_us: int):
-        end = F.unix_micros(F.col("window_start")) + F.lit(self.interval_s * 1_000_000)
-        return end <= F.lit(limit_us)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch, release = prepared(self.prepare, batch, batch_id)
-        merged = None
-        try:
-            prev = self._progress(spark, batch_id - 1)
-            seen = batch.agg(F.max(F.unix_micros(self.progress_col)).alias("m")).first()["m"]
-            cur = prev
-            if seen is not None:
-                cand = seen - self.lateness_s * 1_000_000
-                cur = cand if prev is None else max(prev, cand)
-            part = self.partial(batch)
-            if prev is not None:
-                part.where(self._ends_by(prev)).write.mode("overwrite").parquet(
-                    batch_path(f"{self.root}/late", batch_id))
-                part = part.where(~self._ends_by(prev))
-            if batch_id > 0 and path_exists(spark, self._open(batch_id - 1)):
-                part = part.unionByName(spark.read.parquet(self._open(batch_id - 1)))
-            merged = (part.groupBy("window_start", *self.keys).agg(F.sum("n").alias("n"))
-                      .persist(StorageLevel.MEMORY_AND_DISK))
-            done = self._ends_by(cur) if cur is not None else F.lit(False)
-            self.finish(merged.where(done)).write.mode("overwrite").parquet(
-                batch_path(f"{self.root}/final", batch_id))
-            merged.where(~done).write.mode("overwrite").parquet(self._open(batch_id))
-            spark.createDataFrame([(cur,)], "progress_us bigint").write.mode("overwrite") \
-                .parquet(self._progress_path(batch_id))
-            self._last = (batch_id, cur)
-        finally:
-            if merged is not None:
-                merged.unpersist()
-            release()
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, f"{self.root}/final")

@@ -6,13 +6,16 @@ declared post schema; any other stream with the same columns works with the oper
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
-from tessera.operators.posts import POST_COLUMNS, first_deliveries
-from tessera.session import list_files
+from tessera.operators.posts import POST_COLUMNS
 from tessera.sources.tables import SOCIAL_POSTS
 
 
@@ -29,60 +32,27 @@ def read_post_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.load(path)
 
 
-def _posted_day() -> Column:
-    return F.to_date("created_at").alias("posted_day")
-
-
-class FirstDeliveries:
-    """Reduce each micro-batch of a post stream to posts delivered for the first time.
+def first_delivery_stream(posts: DataFrame, *keep: str, buckets: int = 16, tracked: str | None = None) -> DataFrame:
+    """Every post of a delivery stream once, as its earliest copy, with ``keep`` columns (all by default).
 
-    Within a batch, the earliest copy of each post wins (a grouped ``min`` on
-    received_at, exact whatever the order rows arrive in). Across batches, posts whose id
-    was let through by an earlier batch are dropped with an anti-join against the
-    ``seen`` table. Each batch writes the ids it let through to
-    ``seen/posted_day=D/batch_id=N`` (dynamic partition overwrite, so a replayed batch
-    replaces its own folders), and a restarted query neither repeats nor loses a post.
-
-    All copies of a post carry the same posting time, so a batch reads only the ids of the days
-    on which its posts were posted, and a copy is recognised however late it comes.
+    The ids let through are stream state, a packed list for each posting day and each of ``buckets``
+    shares of the ids, so a batch touches only the lists of its own days. Copies in one batch may come
+    in any order; a copy in a later batch is a later delivery. With ``tracked``, a boolean column, posts
+    where it does not hold lose their text: they only tell how far the stream has come.
     """
-
-    def __init__(self, root: str):
-        self.root = root
-        self._held: list[DataFrame] = []
-
-    def _seen(self, first: DataFrame, batch_id: int) -> DataFrame | None:
-        """The ids let through by earlier batches, of the days that ``first`` has."""
-        spark = first.sparkSession
-        if not any(n.startswith("posted_day=") for n in list_files(spark, f"{self.root}/seen")):
-            return None
-        days = [r[0] for r in first.select(_posted_day()).distinct().collect()]
-        on_days = F.col("posted_day").isin([d for d in days if d is not None])
-        if None in days:
-            on_days = on_days | F.col("posted_day").isNull()
-        return (spark.read.schema(_SEEN_SCHEMA).parquet(f"{self.root}/seen")
-                .where(on_days & (F.col("batch_id") < batch_id)).select("post_id"))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        first = first_deliveries(batch, POST_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(first)
-        seen = self._seen(first, batch_id)
-        fresh = first if seen is None else first.join(seen, "post_id", "left_anti")
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(fresh)
-        (fresh.select("post_id", _posted_day(), F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("posted_day", "batch_id").parquet(f"{self.root}/seen"))
-        return fresh
-
-    def release(self) -> None:
-        for df in self._held:
-            df.unpersist()
-        self._held.clear()
-
-
-_SEEN_SCHEMA = T.StructType([
-    T.StructField("post_id", T.LongType()),
-    T.StructField("posted_day", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
-])
+    columns = list(keep) or list(POST_COLUMNS)
+    taken = list(dict.fromkeys(["post_id", "received_at", *columns, *([tracked] if tracked else [])]))
+    order = ["received_at", tracked] if tracked else ["received_at"]
+
+    def fresh(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.frombuffer(state.get[0], np.int64) if state.exists else np.zeros(0, np.int64)
+        rows = pd.concat(list(frames)).sort_values(order, ascending=[True, False][:len(order)]).drop_duplicates("post_id")
+        rows = rows[~np.isin(rows["post_id"], seen)]
+        state.update((np.append(seen, rows["post_id"].to_numpy(np.int64)).tobytes(),))
+        if tracked:
+            rows["text"] = rows["text"].where(rows[tracked], None)
+        yield rows[columns]
+
+    schema = T.StructType([posts.schema[c] for c in columns])
+    return (posts.select(*taken, F.pmod(F.xxhash64("post_id"), F.lit(buckets)).alias("_share"), F.to_date("created_at").alias("_day"))
+            .groupBy("_share", "_day").applyInPandasWithState(fresh, schema, "ids binary", "append", "NoTimeout"))

@@ -30,6 +30,7 @@ def make_posts(n=120):
         received = created + timedelta(seconds=(i % 7) * 3 + (9000 if i % 29 == 0 else 0))
         tags = " ".join(TAGS[(i + k) % len(TAGS)] for k in range(i % 4))
         words = "breaking news" if i % 3 else "impeachment process"
+        tags = tags or "#end"       # the last interval has tags too
         text = f"Piravel paid Tuvesk. It was {'excellent' if i % 2 else 'bad'}! {words}\n{tags}"
         rows.append((i, created, received, i % 5, f"user{i % 5}", text))
         if i % 10 == 0:
@@ -86,17 +87,6 @@ def test_ingest_merges_copies_across_restarts(spark, tmp_path):
     assert sorted_rows(got) == sorted_rows(P.merge_deliveries(raw))
 
 
-def test_ingest_reads_the_same_after_compaction(spark, tmp_path):
-    def ingest_then_compact(sp, cfg):
-        table = S.post_stream_ingest(sp, cfg)
-        S.post_table(cfg.root).compact(sp)
-        return table
-    got, raw, _ = run_in_waves(spark, tmp_path, ingest_then_compact)
-    root = str(tmp_path / "out")
-    assert sorted_rows(S.post_table(root).read(spark)) == sorted_rows(P.merge_deliveries(raw))
-    assert sorted_rows(got) == sorted_rows(P.merge_deliveries(raw))
-
-
 def test_trending_tags_equal_batch_top_k(spark, tmp_path):
     got, raw, tables = run_in_waves(spark, tmp_path, S.trending_hashtags, closing=True)
     counts = P.stream_hashtag_counts(tracked_first(spark, raw, tables))
@@ -133,6 +123,48 @@ def test_feed_lists_each_post_once(spark, tmp_path):
     assert sorted_rows(got) == sorted_rows(want, *got.columns)
 
 
+def test_bursts_stand_out_from_the_hour_before(spark, tmp_path):
+    got, raw, _ = run_in_waves(spark, tmp_path, lambda sp, cfg: S.hashtag_bursts(sp, cfg, least=1, factor=2, history=5), closing=True)
+    counts = {(r.window_start, r.tag): r.n for r in P.stream_hashtag_counts(P.first_deliveries(raw)).collect()}
+    want = []
+    for (start, tag), n in counts.items():
+        mean = sum(counts.get((start - timedelta(minutes=m), tag), 0) for m in range(1, 6)) / 5
+        if n >= 2 * mean:
+            want.append((start, tag, n, mean))
+    assert len(want) > 5 and sorted_rows(got) == sorted(want)
+
+
+def test_top_persons_equal_batch_top_k(spark, tmp_path):
+    got, raw, tables = run_in_waves(spark, tmp_path, S.top_persons_per_interval, closing=True)
+    lex = E.load_lexicon(spark.read.parquet(os.path.join(tables, "sentiment_lexicon.parquet")))
+    gaz = E.load_gazetteer(spark.read.parquet(os.path.join(tables, "entity_gazetteer.parquet")))
+    counts = (E.person_mentions(P.with_interval(tracked_first(spark, raw, tables)), lex, gaz, "window_start")
+              .groupBy("window_start", "person").agg(F.count(F.lit(1)).alias("n")))
+    want = top_k_per_group(counts, ["window_start"], 10, [F.desc("n"), F.asc("person")])
+    assert sorted_rows(got) == sorted_rows(want, *got.columns)
+
+
+def test_phrases_are_matched_row_by_row_as_in_tables(spark):
+    posts = table(spark, "social_posts", [(i, T0, T0, 1, "u", text) for i, text in enumerate(
+        ["Process of impeachment, breaking", "breaking", "impeachment", "", "#BREAKING a", "process breaking process"])])
+    phrases = table(spark, "track_phrases", [(1, "impeachment process"), (2, "breaking"), (3, " "), (4, "breaking")])
+    assert sorted_rows(P.stream_phrase_matches(posts, phrases, "post_id")) == sorted_rows(P.phrase_matches(posts, phrases, "post_id"))
+    flagged = P.flag_tracked(posts, phrases, "post_id").groupBy("post_id").agg(F.max("tracked"))
+    assert sorted_rows(flagged) == sorted_rows(P.with_tracked_flag(posts, phrases), "post_id", "tracked")
+
+
+def test_live_counter_runs_until_it_is_stopped(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "counts")
+    landing.mkdir()
+    query = S.incremental_word_count(spark, str(landing), root, trigger={"processingTime": "1 second"})
+    try:
+        (landing / "a.txt").write_text("x y x\n")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r.word: r.n for r in S.running_counts(spark, root).collect()} == {"x": 2, "y": 1}
+
+
 def test_event_time_windows_drop_very_late_posts(spark, tmp_path):
     got, raw, tables = run_in_waves(spark, tmp_path, S.event_time_top_hashtags, closing=True)
     first = tracked_first(spark, raw, tables)
@@ -168,8 +200,6 @@ def test_incremental_word_count_counts_each_file_once(spark, tmp_path):
         (landing / f"wave-{i}").mkdir(parents=True)
         (landing / f"wave-{i}" / name).write_bytes(body.encode())
         got = S.incremental_word_count(spark, str(landing), root)
-        if i == 1:
-            S.count_table(root, "word").compact(spark)
     assert {r.word: r.n for r in got.collect()} == {"x": 2, "y": 2, "z": 2, "q": 1}
 
 
