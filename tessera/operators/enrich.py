@@ -6,8 +6,9 @@ table and a list of relation verbs), not from trained language models, so they a
 as good as those lists: negation, inflections missing from the lemma table and names
 missing from the name list are not recognised.
 
-Dictionaries are tables. Tokens are exploded, joined to them and gathered back per sentence, so
-the cost per token does not depend on the size of a dictionary.
+Dictionaries are tables that words are joined to, so the cost per word does not depend on the size of
+a dictionary. Word rows hold a few words at most, never their sentence. Posts that come one row per
+post_id, partitioned by it, are annotated where they lie: all grouping is by post_id first.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ class Dictionaries:
     lexicon: DataFrame | None = None     # (word, score)
     lemmas: DataFrame | None = None      # (word, lemma)
     relations: DataFrame | None = None   # (lemma)
-    gazetteer: DataFrame | None = None   # (first, words, entity, entity_type)
+    gazetteer: DataFrame | None = None   # (first, n_tokens, name, entity, entity_type)
 
 
 def load_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -47,29 +48,11 @@ def load_relations(relation_verbs: DataFrame) -> DataFrame:
 
 
 def load_gazetteer(gazetteer: DataFrame) -> DataFrame:
-    """Name list. An entry's words are its own word runs; entries are found by their first
-    word, so a sentence position is only compared with entries starting with it."""
-    return (gazetteer.select(F.regexp_extract_all("entity", F.lit(WORD_RUN_PATTERN), 0)
-                             .alias("words"), "entity", "entity_type")
-            .where(F.size("words") > 0)
-            .select(F.get("words", 0).alias("first"), "words", "entity", "entity_type"))
-
-
-def _per_token(sentences: DataFrame, source: str, table: DataFrame, key: str,
-               value: Column, name: str) -> DataFrame:
-    """Add ARRAY ``name`` aligned with the array column ``source`` of each sentence row:
-    ``value`` computed from ``table`` joined on ``key`` = the element (left join, so
-    ``value`` sees nulls for elements not in the table). The array is gathered back per
-    sentence: a sentence's own tokens, never a whole group of sentences."""
-    elems = explode_all(sentences.select("post_id", "sent_idx", source), F.col(source), "_e",
-                        "post_id", "sent_idx", pos="_pos")
-    joined = elems.join(table, elems["_e"] == table[key], "left")
-    gathered = (joined.groupBy("post_id", "sent_idx")
-                .agg(F.sort_array(F.collect_list(F.struct("_pos", value.alias("_v")))).alias("_l"))
-                .select("post_id", "sent_idx", F.transform("_l", lambda x: x["_v"]).alias(name)))
-    return (sentences.join(gathered, ["post_id", "sent_idx"], "left")
-            .withColumn(name, F.coalesce(F.col(name), F.array().cast(
-                gathered.schema[name].dataType.simpleString()))))
+    """Name list: each entry with its word runs joined by spaces, their number and the first one."""
+    words = F.regexp_extract_all("entity", F.lit(WORD_RUN_PATTERN), 0)
+    return (gazetteer.select(words.alias("_w"), "entity", "entity_type").where(F.size("_w") > 0)
+            .select(F.get("_w", 0).alias("first"), F.size("_w").alias("n_tokens"), F.array_join("_w", " ").alias("name"),
+                    "entity", "entity_type"))
 
 
 def sentence_rows(posts: DataFrame, *keep) -> DataFrame:
@@ -88,63 +71,21 @@ def sentence_table(posts: DataFrame) -> DataFrame:
     return sentence_rows(posts).select("post_id", "sent_idx", "sentence", "tokens")
 
 
-def sentence_sentiment(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(post_id, sent_idx, sentiment): dictionary class 0..4 of every sentence."""
-    return (_with_sentence_class(sentences, lexicon)
-            .select("post_id", "sent_idx", F.col("_class").alias("sentiment")))
+def sentence_sentiment(sentences: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
+    """(post_id, keep..., sent_idx, sentiment): dictionary class 0..4 of every sentence, 2 plus its
+    words' scores within these bounds."""
+    words = sentences.select("post_id", *keep, "sent_idx", F.explode_outer("tokens").alias("_w"))
+    scored = words.join(lexicon, F.lower("_w") == lexicon["word"], "left")
+    total = F.coalesce(F.sum("score"), F.lit(0)) + 2
+    return scored.groupBy("post_id", *keep, "sent_idx").agg(
+        F.greatest(F.lit(0), F.least(F.lit(4), total)).cast("int").alias("sentiment"))
 
 
-def _with_lower_tokens(sentences: DataFrame) -> DataFrame:
-    return sentences.withColumn("_low", F.transform("tokens", lambda t: F.lower(t)))
-
-
-def _clamped_class(scores: Column) -> Column:
-    total = F.aggregate(scores, F.lit(0), lambda acc, v: acc + v)
-    return F.greatest(F.lit(0), F.least(F.lit(4), F.lit(2) + total)).cast("int")
-
-
-def _with_sentence_class(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Sentence rows plus ``_class``, scoring words by a join with the lexicon."""
-    scored = _per_token(_with_lower_tokens(sentences), "_low", lexicon, "word",
-                        F.coalesce(F.col("score"), F.lit(0)), "_scores")
-    return scored.withColumn("_class", _clamped_class(F.col("_scores"))).drop("_low", "_scores")
-
-
-def with_sentence_classes(posts: DataFrame, lexicon: DataFrame, *keep) -> DataFrame:
-    """(post_id, keep..., _classes): the sentence classes as their own column, so later
-    steps read the array instead of re-splitting the text. They are gathered back per post
-    (one post's sentences, a bounded list)."""
-    classes = _with_sentence_class(sentence_rows(posts.select("post_id", "text")), lexicon)
-    per_post = (classes.groupBy("post_id")
-                .agg(F.sort_array(F.collect_list(F.struct("sent_idx", "_class"))).alias("_l"))
-                .select("post_id", F.transform("_l", lambda x: x["_class"]).alias("_classes")))
-    return (posts.select("post_id", *keep).join(per_post, "post_id", "left")
-            .withColumn("_classes", F.coalesce("_classes", F.array().cast("array<int>"))))
-
-
-def _mean_class() -> Column:
-    n = F.size("_classes")
-    total = F.aggregate("_classes", F.lit(0), lambda acc, c: acc + c)
-    return F.when(n > 0, total.cast("double") / n)
-
-
-def post_sentiment(posts: DataFrame, lexicon: DataFrame, *keep) -> DataFrame:
+def post_sentiment(posts: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
     """(post_id, keep..., n_sentences, sentiment) for posts with at least one sentence:
-    the unweighted mean of the sentence classes. Posts without a sentence are dropped above a generator, so
-    the optimizer cannot push that test down into a second evaluation of the text."""
-    staged = with_sentence_classes(posts, lexicon, *keep)
-    n = F.size("_classes")
-    summary = F.when(n > 0, F.array(F.struct(n.cast("int").alias("n_sentences"),
-                                             _mean_class().alias("sentiment"))))
-    return (explode_all(staged, summary, "_s", "post_id", *keep)
-            .select("post_id", *keep, "_s.n_sentences", "_s.sentiment"))
-
-
-def with_post_sentiment(posts: DataFrame, lexicon: DataFrame, *keep) -> DataFrame:
-    """(post_id, text, keep..., sentiment): every post with its mean sentence class (null
-    when it has no sentence)."""
-    staged = with_sentence_classes(posts, lexicon, "text", *keep)
-    return staged.select("post_id", "text", *keep, _mean_class().alias("sentiment"))
+    the unweighted mean of the sentence classes."""
+    return (sentence_sentiment(sentence_rows(posts, *keep), lexicon, *keep).groupBy("post_id", *keep)
+            .agg(F.count(F.lit(1)).cast("int").alias("n_sentences"), F.avg("sentiment").alias("sentiment")))
 
 
 def lemma_table(sentences: DataFrame, lemmas: DataFrame) -> DataFrame:
@@ -157,62 +98,46 @@ def lemma_table(sentences: DataFrame, lemmas: DataFrame) -> DataFrame:
                     F.coalesce("_lemma", F.lower("token")).alias("lemma")))
 
 
-def _with_lemma_array(sentences: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """Sentence rows plus ``_lem``, the lemma of every token."""
-    return (_per_token(_with_lower_tokens(sentences), "_low", lemmas, "word",
-                       F.coalesce(F.col("lemma"), F.col("_e")), "_lem").drop("_low"))
-
-
-def _with_candidates(sentences: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Sentence rows plus ``_found``: name-list matches found by joining each token with
-    the entries starting with it, then comparing the following tokens."""
-    toks = explode_all(sentences.select("post_id", "sent_idx", "tokens"), F.col("tokens"),
-                       "_t", "post_id", "sent_idx", "tokens", pos="_pos")
-    hits = (toks.join(gazetteer, toks["_t"] == gazetteer["first"])
-            .where(F.slice("tokens", F.col("_pos") + 1, F.size("words")) == F.col("words")))
-    found = (hits.groupBy("post_id", "sent_idx").agg(F.collect_list(F.struct(
-        F.col("_pos").alias("pos"), F.size("words").alias("n_tokens"), "entity", "entity_type"))
-        .alias("_found")))
-    empty = "array<struct<pos:int,n_tokens:int,entity:string,entity_type:string>>"
-    return (sentences.join(found, ["post_id", "sent_idx"], "left")
-            .withColumn("_found", F.coalesce("_found", F.array().cast(empty))))
-
+def _sentence_mentions(sentences: DataFrame, gazetteer: DataFrame, *keep: str) -> DataFrame:
+    """(post_id, keep..., sent_idx, mentions) of sentences with mentions: runs of tokens equal
+    (case-sensitive) to a name-list entry, minus those lying strictly inside another's span.
 
-def with_mentions(sentences: DataFrame, gazetteer: DataFrame, name: str = "mentions") -> DataFrame:
-    """Add ARRAY<STRUCT<pos, n_tokens, entity, entity_type>>: runs of tokens equal
-    (case-sensitive) to a name-list entry, minus matches lying strictly inside another
-    match's span. All matches are built in one projection and filtered in the next, so
-    the match list is computed once per sentence."""
-    found = _with_candidates(sentences, gazetteer)
+    A token that starts some entry takes the tokens after it along, as many as the longest entry has;
+    the runs of the lengths that its entries have are then looked up as a whole."""
+    longest = gazetteer.agg(F.max("n_tokens")).scalar()
+    tokens = (sentences.select("post_id", *keep, "sent_idx", "tokens", F.posexplode("tokens").alias("pos", "_t"))
+              .select("post_id", *keep, "sent_idx", "pos", "_t", F.slice("tokens", F.col("pos") + 1, longest).alias("_run")))
+    starts = gazetteer.select(F.col("first").alias("_t"), F.col("n_tokens").alias("_n")).distinct()
+    runs = tokens.join(starts, "_t").withColumn("_name", F.array_join(F.slice("_run", F.lit(1), F.col("_n")), " ")).drop("_run", "_t")
+    hits = runs.join(gazetteer, (runs["_name"] == gazetteer["name"]) & (runs["_n"] == gazetteer["n_tokens"]))
+    found = hits.groupBy("post_id", *keep, "sent_idx").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "n_tokens", "entity", "entity_type"))).alias("_found"))
 
     def inside_other(m):
         return F.exists("_found", lambda o: (o["n_tokens"] > m["n_tokens"])
                         & (o["pos"] <= m["pos"])
                         & (o["pos"] + o["n_tokens"] >= m["pos"] + m["n_tokens"]))
-    return (found.withColumn(name, F.filter("_found", lambda m: ~inside_other(m)))
-            .drop("_found"))
+    return found.select("post_id", *keep, "sent_idx", F.filter("_found", lambda m: ~inside_other(m)).alias("mentions"))
 
 
-def entity_mentions(sentences: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """(post_id, sent_idx, pos, n_tokens, entity, entity_type): one row per mention."""
-    return (with_mentions(sentences, gazetteer)
-            .transform(lambda df: explode_all(df, F.col("mentions"), "_m", "post_id", "sent_idx"))
-            .select("post_id", "sent_idx", F.col("_m.pos").cast("int").alias("pos"),
-                    F.col("_m.n_tokens").cast("int").alias("n_tokens"),
-                    F.col("_m.entity").alias("entity"),
-                    F.col("_m.entity_type").alias("entity_type")))
+def entity_mentions(sentences: DataFrame, gazetteer: DataFrame, *keep: str) -> DataFrame:
+    """(post_id, keep..., sent_idx, pos, n_tokens, entity, entity_type): one row per mention."""
+    return (_sentence_mentions(sentences, gazetteer, *keep)
+            .select("post_id", *keep, "sent_idx", F.explode("mentions").alias("_m")).select("post_id", *keep, "sent_idx", "_m.*"))
+
+
+def named_persons(posts: DataFrame, gazetteer: DataFrame, *keep: str) -> DataFrame:
+    """(post_id, keep..., person): every PERSON mention."""
+    return (entity_mentions(sentence_rows(posts, *keep), gazetteer, *keep).where(F.col("entity_type") == "PERSON")
+            .select("post_id", *keep, F.col("entity").alias("person")))
 
 
 def person_mentions(posts: DataFrame, lexicon: DataFrame, gazetteer: DataFrame,
                     *keep: str) -> DataFrame:
     """(post_id, keep..., person, sentiment): every PERSON mention with its whole post's
-    mean sentence class. The post's sentiment is computed in the post's row and carried
-    onto its sentence rows, so mentions need no join with a sentiment table."""
-    scored = with_post_sentiment(posts, lexicon, *keep)
-    rows = with_mentions(sentence_rows(scored, "sentiment", *keep), gazetteer)
-    persons = F.filter("mentions", lambda m: m["entity_type"] == F.lit("PERSON"))
-    return explode_all(rows, persons, "_m", "post_id", *keep, "sentiment") \
-        .select("post_id", *keep, F.col("_m.entity").alias("person"), "sentiment")
+    mean sentence class."""
+    scores = post_sentiment(posts, lexicon).select("post_id", "sentiment")
+    return named_persons(posts, gazetteer, *keep).join(scores, "post_id").select("post_id", *keep, "person", "sentiment")
 
 
 def person_sentiment(posts: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -236,37 +161,36 @@ def entity_mention_counts(sentences: DataFrame, gazetteer: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("n_mentions"), F.count_distinct("post_id").alias("n_posts"))
 
 
-def with_triples(sentences: DataFrame, d: Dictionaries, name: str = "triples") -> DataFrame:
-    """Add ARRAY<STRUCT<subject, relation, object>> to sentence rows.
+def _relation_words(lemmas: DataFrame, relations: DataFrame) -> DataFrame:
+    """(word, relation): every word whose base form makes a relation; a word without an entry in the
+    lemma table is its own base form."""
+    known = lemmas.join(relations, "lemma", "left_semi").select("word", F.col("lemma").alias("relation"))
+    own = relations.select(F.col("lemma").alias("word"), F.col("lemma").alias("relation"))
+    return known.unionByName(own.join(lemmas, "word", "left_anti"))
+
+
+def relation_triples(sentences: DataFrame, d: Dictionaries, *keep: str) -> DataFrame:
+    """(post_id, keep..., sent_idx, subject, relation, object), neither counted nor deduplicated.
 
     For each word with a word on both sides whose lemma is a relation verb: subject is the
     mention ending just before it, else the previous lemma; object is the mention
     starting just after it, else the next lemma.
     """
-    staged = _with_lemma_array(with_mentions(sentences, d.gazetteer, "_mentions"), d.lemmas)
-    staged = _per_token(staged, "_lem", d.relations, "lemma", F.col("lemma").isNotNull(), "_isrel")
-    lem, mentions = F.col("_lem"), F.col("_mentions")
-    inner = F.when(F.size(lem) >= 3, F.sequence(F.lit(1), F.size(lem) - 2)) \
-        .otherwise(F.array().cast("array<int>"))
-    verbs = F.filter(inner, lambda i: F.get(F.col("_isrel"), i))
-
-    def ending_at(i):
-        return F.get(F.filter(mentions, lambda m: m["pos"] + m["n_tokens"] == i), 0)["entity"]
-
-    def starting_at(i):
-        return F.get(F.filter(mentions, lambda m: m["pos"] == i), 0)["entity"]
-    triples = F.transform(verbs, lambda i: F.struct(
-        F.coalesce(ending_at(i), F.get(lem, i - 1)).alias("subject"),
-        F.get(lem, i).alias("relation"),
-        F.coalesce(starting_at(i + 1), F.get(lem, i + 1)).alias("object")))
-    return staged.withColumn(name, triples).drop("_mentions", "_lem", "_isrel")
-
-
-def relation_triples(sentences: DataFrame, d: Dictionaries) -> DataFrame:
-    """(post_id, sent_idx, subject, relation, object), neither counted nor deduplicated."""
-    return (with_triples(sentences, d)
-            .transform(lambda df: explode_all(df, F.col("triples"), "_t", "post_id", "sent_idx"))
-            .select("post_id", "sent_idx", "_t.subject", "_t.relation", "_t.object"))
+    at = ["post_id", *keep, "sent_idx"]
+    words = (sentences.select(*at, "tokens", F.posexplode("tokens").alias("_at", "_w"))
+             .select(*at, "_at", F.lower("_w").alias("word"), F.lower(F.get("tokens", F.col("_at") - 1)).alias("_before"),
+                     F.lower(F.get("tokens", F.col("_at") + 1)).alias("_after"))
+             .where(F.col("_before").isNotNull() & F.col("_after").isNotNull()))
+    verbs = words.join(_relation_words(d.lemmas, d.relations), "word")
+    for side in ("_before", "_after"):
+        own = d.lemmas.select(F.col("word").alias(side), F.col("lemma").alias(f"{side}_lemma"))
+        verbs = verbs.join(own, side, "left")
+    named = verbs.join(_sentence_mentions(sentences, d.gazetteer).withColumnsRenamed({"post_id": "_post", "sent_idx": "_sent"}),
+                       (F.col("post_id") == F.col("_post")) & (F.col("sent_idx") == F.col("_sent")), "left")
+    mention = lambda beside: F.get(F.filter("mentions", beside), 0)["entity"]
+    return named.select(
+        *at, F.coalesce(mention(lambda m: m["pos"] + m["n_tokens"] == F.col("_at")), "_before_lemma", "_before").alias("subject"),
+        "relation", F.coalesce(mention(lambda m: m["pos"] == F.col("_at") + 1), "_after_lemma", "_after").alias("object"))
 
 
 def count_triples(triples: DataFrame, *group: str) -> DataFrame:

@@ -229,8 +229,9 @@ def delivery_lateness_report(spark, tables):
 def hashtag_sentiment(spark, tables):
     """Mean dictionary sentiment of the posts carrying each hashtag."""
     d = dictionaries(spark, tables, lexicon=True)
-    scored = E.post_sentiment(posts(spark, tables, ["post_id", "text"]), d.lexicon, "text")
-    return (P.post_tag_sets(scored, "sentiment").groupBy("tag").agg(
+    ps = posts(spark, tables, ["post_id", "text"])
+    scored = P.post_tag_sets(ps).join(E.post_sentiment(ps, d.lexicon), "post_id")
+    return (scored.groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("sentiment").alias("avg_sentiment")))
 
 

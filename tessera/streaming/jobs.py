@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ from tessera.session import make_folder
 from tessera.sources.tables import read_table
 from tessera.sources.text_files import text_stream
 from tessera.streaming.bursts import BURST_COLUMNS, HistoryPerTag
-from tessera.streaming.sinks import BatchTableSink, ConsoleSink, RunningTotalsSink, held, read_batches
+from tessera.streaming.sinks import BatchTableSink, ConsoleSink, RunningTotalsSink, read_batches
 from tessera.streaming.sources import first_delivery_stream, read_post_stream
 
 LIVE_FEED = {"processingTime": "60 seconds"}
@@ -159,41 +158,14 @@ def stream_post_sentiment(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     return sink.table(spark, "sentiment")
 
 
-class _NlpSink(BatchTableSink):
-    """Annotates each tracked batch once (sentences, tokens, post sentiment) and derives
-    the person-sentiment and relation-triple outputs from that one annotation."""
-
-    def __init__(self, root, tracked, d: E.Dictionaries, outputs: list[str]):
-        super().__init__(root, {})
-        self.tracked, self.d, self.wanted = tracked, d, outputs
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with held(batch) as batch:
-            self._annotate(batch, batch_id)
-
-    def _annotate(self, batch: DataFrame, batch_id: int) -> None:
-        d = self.d
-        scored = E.with_post_sentiment(self.tracked(batch), d.lexicon)
-        rows = E.with_mentions(E.sentence_rows(scored, "sentiment"), d.gazetteer)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if "persons" in self.wanted:
-                persons = F.filter("mentions", lambda m: m["entity_type"] == F.lit("PERSON"))
-                (explode_all(rows, persons, "_m", "post_id", "sentiment")
-                 .select("post_id", F.col("_m.entity").alias("person"), "sentiment")
-                 .write.mode("overwrite").parquet(f"{self.root}/persons/batch_id={batch_id}"))
-            if "triples" in self.wanted:
-                (E.relation_triples(rows.drop("mentions"), d)
-                 .write.mode("overwrite").parquet(f"{self.root}/triples/batch_id={batch_id}"))
-        finally:
-            rows.unpersist()
-
-
 def post_nlp(spark: SparkSession, cfg: StreamConfig, outputs=("persons", "triples")):
     """One read of the tracked stream feeding person-sentiment and relation-triple
     outputs. Returns {output name: DataFrame}."""
-    d = _dicts(spark, cfg, lexicon=True, lemmas=True, relations=True, gazetteer=True)
-    sink = _NlpSink(cfg.root, _tracker(spark, cfg), d, list(outputs))
+    tracked = _tracker(spark, cfg)
+    d = _dicts(spark, cfg, gazetteer=True, lexicon="persons" in outputs, lemmas="triples" in outputs, relations="triples" in outputs)
+    made = {"persons": lambda b: E.person_sentiment(tracked(b), d.lexicon, d.gazetteer),
+            "triples": lambda b: E.relation_triples(E.sentence_table(tracked(b)), d)}
+    sink = BatchTableSink(cfg.root, {name: made[name] for name in outputs})
     query = _run(_first(spark, cfg), sink, f"{cfg.root}/_checkpoint", cfg.trigger)
     if not _finished(cfg.trigger):
         return query
@@ -350,11 +322,11 @@ def top_persons_per_interval(spark: SparkSession, cfg: StreamConfig, k: int = 10
                              interval_s: int = 60) -> DataFrame:
     """(window_start, rank, person, n): most mentioned persons of tracked posts per
     arrival interval. A live run returns its two queries."""
-    d = _dicts(spark, cfg, lexicon=True, gazetteer=True)
+    d = _dicts(spark, cfg, gazetteer=True)
     tracked = _tracker(spark, cfg)
 
     def partial(b):
-        return (E.person_mentions(tracked(b), d.lexicon, d.gazetteer, "window_start")
+        return (E.named_persons(tracked(b), d.gazetteer, "window_start")
                 .groupBy("window_start", "person").agg(F.count(F.lit(1)).alias("n")))
     return _relayed_top(spark, cfg, ["person"], partial, [F.desc("n"), F.asc("person")], k, interval_s)
 
@@ -368,10 +340,7 @@ def stream_top_relation_triples(spark: SparkSession, cfg: StreamConfig, k: int =
 
     def partial(b):
         rows = E.sentence_rows(tracked(b), "window_start")
-        return E.count_triples(
-            explode_all(E.with_triples(rows, d), F.col("triples"), "_t", "window_start")
-            .select("window_start", "_t.subject", "_t.relation", "_t.object"),
-            "window_start")
+        return E.count_triples(E.relation_triples(rows, d, "window_start"), "window_start")
     return _relayed_top(spark, cfg, ["subject", "relation", "object"], partial, E.triple_order(), k, interval_s)
 
 
