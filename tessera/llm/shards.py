@@ -6,8 +6,8 @@ first. Groups that take a noticeable part of a shard are placed before all other
 is bounded by that part. All others are dealt into cells of bounded size, and each cell fills
 the remaining capacity evenly, so cells are packed independently of each other.
 
-Only a group that would fill an eighth of a shard by itself is split, into pieces that are
-placed like groups.
+Only a group with more bytes than one shard can hold is split, into pieces of half a shard or less
+that are placed like groups.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from tessera.session import fresh_path
 
 SHARDS = 24
 LARGE = 1 / 200       # of a shard's capacity: groups above it are placed first
-PIECE = 1 / 8         # of a shard's capacity: groups above it are split
 CELL_GROUPS = 20_000  # groups packed together, on average
 _NEEDS = ["size", "words", "rows"]
 _WEIGHTS = np.array([4.0, 1.0, 1.0])   # even bytes matter most
@@ -57,7 +56,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     capacity = np.array([max(total[c] or 0, 1) / shards for c in _NEEDS])
     part = F.greatest(*[F.col(c) / float(x) for c, x in zip(_NEEDS, capacity)])
     # each takes over LARGE of a shard in one of three ways, so they are at most 3 * shards / LARGE
-    large = groups.where(part > LARGE).select("group", F.least(F.ceil(part / PIECE), F.col("rows")).alias("pieces"))
+    filled = F.col("size") / float(capacity[_NEEDS.index("size")])
+    pieces = F.when(filled > 1, F.least(F.ceil(2 * filled), F.col("rows"))).otherwise(1).cast("long")
+    large = groups.where(part > LARGE).select("group", pieces.alias("pieces"))
     large = spark.createDataFrame(large.toPandas(), "group string, pieces bigint")
     rows = (rows.join(F.broadcast(large), "group", "left")
             .withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.col("pieces"))).drop("pieces"))
