@@ -30,13 +30,14 @@ from tessera.functions.text import hashtag_tokens, whitespace_words
 from tessera.operators import enrich as E
 from tessera.operators import posts as P
 from tessera.operators.common import explode_all, top_k_per_group
-from tessera.session import make_folder
+from tessera.session import DEFAULT_CONF, make_folder
 from tessera.sources.tables import read_table
 from tessera.sources.text_files import text_stream
 from tessera.streaming.bursts import BURST_COLUMNS, HistoryPerTag
 from tessera.streaming.sinks import BatchTableSink, ConsoleSink, RunningTotalsSink, read_batches
 from tessera.streaming.sources import first_delivery_stream, read_post_stream
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 LIVE_FEED = {"processingTime": "60 seconds"}
 LIVE_NLP = {"processingTime": "2 seconds"}
 CATCH_UP = {"availableNow": True}
@@ -54,16 +55,27 @@ class StreamConfig:
     disorder: str = "0 seconds"     # how far arrival times may fall back from one batch to the next
 
 
-def _run(df: DataFrame, sink, checkpoint: str, trigger: dict, output_mode: str = "append"):
-    query = (df.writeStream.foreachBatch(sink).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+def _start(writer, spark: SparkSession, checkpoint: str, trigger: dict):
+    """Start a query whose state is kept in RocksDB, whatever the session's setting; wait for its end
+    if the trigger has one."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
     if _finished(trigger):
         query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
     return query
 
 
+def _run(df: DataFrame, sink, checkpoint: str, trigger: dict):
+    return _start(df.writeStream.foreachBatch(sink).outputMode("append"), df.sparkSession, checkpoint, trigger)
+
+
 def _finished(trigger: dict) -> bool:
     """Whether a query with this trigger has ended once it was run."""
     return bool(trigger.get("availableNow") or trigger.get("once"))
@@ -100,10 +112,7 @@ def _dicts(spark: SparkSession, cfg: StreamConfig, **which) -> E.Dictionaries:
 
 def _keep_state(df: DataFrame, checkpoint: str, trigger: dict):
     """Run a grouped aggregate whose result is only kept as stream state."""
-    query = df.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    if _finished(trigger):
-        query.awaitTermination()
-    return query
+    return _start(df.writeStream.format("noop").outputMode("update"), df.sparkSession, checkpoint, trigger)
 
 
 def post_stream_ingest(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
