@@ -208,6 +208,15 @@ def delivery_lateness_report(posts: DataFrame, late_after_s: int = 60,
         F.max("_delay").alias("max_delay_s"))
 
 
+def late_post_effect(posts: DataFrame, bound_s: int = 7200, interval_s: int = 60) -> DataFrame:
+    """(window_start, n_tags, n_changed) per interval of posting time with any tag: its different tags, and
+    how many of them have another count once posts delivered more than ``bound_s`` late are left out."""
+    late = F.unix_micros("received_at") - F.unix_micros("created_at") > bound_s * 1_000_000
+    tags = extract_hashtags(with_interval(posts.withColumn("_late", late), "created_at", interval_s), "window_start", "_late")
+    counts = tags.groupBy("window_start", "tag").agg(F.max("_late").alias("_changed"))
+    return counts.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_tags"), F.count_if("_changed").alias("n_changed"))
+
+
 def with_interval(df: DataFrame, ts: str = "received_at", seconds: int = 60,
                   name: str = "window_start") -> DataFrame:
     """Add the start of the tumbling, epoch-aligned interval that ``ts`` falls in."""

@@ -235,6 +235,13 @@ def hashtag_sentiment(spark, tables):
         F.count(F.lit(1)).alias("n_posts"), F.avg("sentiment").alias("avg_sentiment")))
 
 
+def late_post_effect(spark, tables, bound_s: int = 7200):
+    """Per posting minute, how many tag counts of tracked posts change with posts delivered very late."""
+    tracked = P.track_filter(posts(spark, tables, ["post_id", "created_at", "received_at", "text"]),
+                             read_table(spark, tables, "track_phrases"))
+    return P.late_post_effect(tracked, bound_s)
+
+
 def sentiment_by_hour(spark, tables):
     """Mean post sentiment per posting hour."""
     d = dictionaries(spark, tables, lexicon=True)

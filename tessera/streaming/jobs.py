@@ -19,6 +19,8 @@ rows that come after that are dropped. Other work on a batch reuses the batch op
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,25 +57,32 @@ class StreamConfig:
     disorder: str = "0 seconds"     # how far arrival times may fall back from one batch to the next
 
 
-def _start(writer, spark: SparkSession, checkpoint: str, trigger: dict):
-    """Start a query whose state is kept in RocksDB, whatever the session's setting; wait for its end
-    if the trigger has one."""
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, as timers and keyed state in Python need."""
+    wanted = {STATE_STORE: DEFAULT_CONF[STATE_STORE],
+              # stores are many and small: do not set disk space aside for each
+              "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        yield
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _start(writer, checkpoint: str, trigger: dict):
+    """Start a query and wait for its end if the trigger has one."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if _finished(trigger):
         query.awaitTermination()
     return query
 
 
 def _run(df: DataFrame, sink, checkpoint: str, trigger: dict):
-    return _start(df.writeStream.foreachBatch(sink).outputMode("append"), df.sparkSession, checkpoint, trigger)
+    return _start(df.writeStream.foreachBatch(sink).outputMode("append"), checkpoint, trigger)
 
 
 def _finished(trigger: dict) -> bool:
@@ -112,7 +121,7 @@ def _dicts(spark: SparkSession, cfg: StreamConfig, **which) -> E.Dictionaries:
 
 def _keep_state(df: DataFrame, checkpoint: str, trigger: dict):
     """Run a grouped aggregate whose result is only kept as stream state."""
-    return _start(df.writeStream.format("noop").outputMode("update"), df.sparkSession, checkpoint, trigger)
+    return _start(df.writeStream.format("noop").outputMode("update"), checkpoint, trigger)
 
 
 def post_stream_ingest(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
@@ -273,8 +282,9 @@ def hashtag_bursts(spark: SparkSession, cfg: StreamConfig, least: int = 3, facto
     shares = counts.select(F.pmod(F.xxhash64("tag"), F.lit(16)).alias("share"), F.unix_seconds("window_start").alias("start"), "tag", "n")
     bursts = shares.groupBy("share").transformWithStateInPandas(
         HistoryPerTag(least, factor, interval_s, history), BURST_COLUMNS, "Append", "None")
-    return _interval_job(spark, cfg, bursts.withColumn("window_start", F.timestamp_seconds("start")).drop("start"),
-                         ["tag", "n", "mean_before"])
+    with _rocksdb_state(spark):
+        return _interval_job(spark, cfg, bursts.withColumn("window_start", F.timestamp_seconds("start")).drop("start"),
+                             ["tag", "n", "mean_before"])
 
 
 def event_time_top_hashtags(spark: SparkSession, cfg: StreamConfig, k: int = 10,
