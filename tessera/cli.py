@@ -2,7 +2,7 @@
 
     python -m tessera.cli list
     python -m tessera.cli run user_mean_rating --tables /data/tables --out /data/out/umr
-    python -m tessera.cli run word_count_job --tables /data/tables --output /data/out/wc
+    python -m tessera.cli run word_count_job --files /data/texts --output /data/out/wc
 
 ``run`` executes one report or job over the tables folder. Reports are written as Parquet
 to ``--out`` (which must not exist); jobs that write their own files take ``--output``.
@@ -42,7 +42,8 @@ def main(argv=None) -> None:
     sub.add_parser("list", help="list reports and jobs")
     run = sub.add_parser("run", help="run one report or job")
     run.add_argument("name")
-    run.add_argument("--tables", required=True, help="folder holding the input tables")
+    run.add_argument("--tables", help="folder holding the input tables")
+    run.add_argument("--files", help="folder of text files to read instead, for jobs that can")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--output", help="output folder of a job that writes its own files")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
@@ -56,9 +57,12 @@ def main(argv=None) -> None:
         return
     if args.name not in table:
         parser.error(f"unknown report or job {args.name!r}; see 'list'")
-    spark = build_session(args.master)
     fn = table[args.name]
-    kwargs = {"output": args.output} if args.output and "output" in inspect.signature(fn).parameters else {}
+    takes = inspect.signature(fn).parameters
+    if not args.tables and not (args.files and "files" in takes):
+        parser.error(f"{args.name} needs --tables" + (" or --files" if "files" in takes else ""))
+    spark = build_session(args.master)
+    kwargs = {key: value for key, value in (("output", args.output), ("files", args.files)) if value and key in takes}
     result = fn(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
