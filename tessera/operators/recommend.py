@@ -8,7 +8,6 @@ or the user's part alone, or the mean.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
