@@ -7,8 +7,9 @@ more required matches lets fewer pairs through to verification.
 
 Groups of many near copies would still give all their pairs. Two steps avoid that:
 documents with equal shingle sets count as one; and every document is first compared with the
-most typical holder of each shared shingle. Pairs that this connects already, directly or
-through the holder, need no comparison. Of all other pairs, 128-bit sketches rule out those
+most typical holder of each shared shingle, then with the most typical of those that this left
+apart. Pairs that this connects already, directly or through others, need no
+comparison. Of all other pairs, 256-bit sketches rule out those
 that differ in too many shingles; pairs that share enough are verified on their whole shingle
 sets, so no link between unconnected documents is missed.
 """
@@ -34,6 +35,9 @@ SLOTS = 1 << 20        # counters for shingle frequencies
 ID_ROWS = 2_000_000    # rows whose numbers are broadcast; more are joined by a shuffle
 _ROWS = 1000           # texts hashed at once
 ROW = "_row"           # column that tells rows apart, as ids may be missing or repeated
+SKETCH = [f"sketch_{i}" for i in range(4)]    # columns of 64 bits each
+HUB_ROUNDS = 3         # times that documents are compared with typical ones before all remaining pairs are
+MARKS = 1 << 26        # bits that tell which shingles several documents share
 _VERIFY = 0.01         # cost of comparing one shingle of a candidate, in index entries
 _SEPARATES = separator_table(BLANKS)
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)   # factors for a word's place in a shingle
@@ -72,9 +76,9 @@ def _class_of(items: np.ndarray) -> int | None:
 
 
 def _sketch_of(items: np.ndarray) -> np.ndarray:
-    """128 bits in two numbers: whether an odd number of shingles falls on each. Every bit in which
+    """64 bits for each column: whether an odd number of shingles falls on each bit. Every bit in which
     two sketches differ stands for at least one shingle that only one of the sets has."""
-    odd = np.bincount((items >> np.uint64(57)).astype(np.int64), minlength=128) & 1
+    odd = np.bincount((items >> np.uint64(32)).astype(np.int64) % (64 * len(SKETCH)), minlength=64 * len(SKETCH)) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -85,19 +89,17 @@ def _rare_first(items: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def shingle_classes(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """(_row, doc_id, n_shingles, class, sketch_a, sketch_b): documents with equal shingle sets have the
+    """(_row, doc_id, n_shingles, class, sketch_0, ...): documents with equal shingle sets have the
     same class, a 64-bit digest of the set, and sketch. The class is null for documents without words."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             n, own, sketch = zip(*[(len(s), _class_of(s), _sketch_of(s)) for s in _sets(batch.column(2), words)])
-            sketch_a, sketch_b = np.stack(sketch, 1)
             yield pa.RecordBatch.from_pydict({ROW: batch.column(0), "doc_id": batch.column(1), "n_shingles": pa.array(n, pa.int64()),
-                                              "class": pa.array(own, pa.int64()),
-                                              "sketch_a": sketch_a, "sketch_b": sketch_b})
+                                              "class": pa.array(own, pa.int64()), **dict(zip(SKETCH, np.stack(sketch, 1)))})
 
     return docs.select(ROW, F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, f"{ROW} bigint, doc_id bigint, n_shingles bigint, class bigint, sketch_a bigint, sketch_b bigint")
+        digest, ", ".join(f"{c} bigint" for c in (ROW, "doc_id", "n_shingles", "class", *SKETCH)))
 
 
 def frequency_levels(docs: DataFrame, words: int = WORDS, slots: int = SLOTS) -> np.ndarray:
@@ -130,22 +132,41 @@ def _unpacked(info: str = "info") -> list[Column]:
     return [bits(32, 28).alias("n"), bits(4, 28).alias("pos"), bits(0, 4).alias("l")]
 
 
-def prefix_index(docs: DataFrame, levels: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def _marks(shingles: DataFrame) -> np.ndarray:
+    """A bit for each shingle, ``MARKS`` in all; some other shingles fall on the same bits."""
+    place = F.col("shingle").bitwiseAND(F.lit(MARKS - 1))
+    bit = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
+    found = shingles.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return marks.view(np.uint64)
+
+
+def _marked(items: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    at = ((items & np.uint64(MARKS - 1)) >> np.uint64(6)).astype(np.int64)
+    return (marks[at] >> (items & np.uint64(63))) & np.uint64(1) > 0
+
+
+def prefix_index(docs: DataFrame, levels: np.ndarray, words: int = WORDS, percent: int = PERCENT,
+                 marks: np.ndarray | None = None) -> DataFrame:
     """(shingle, class, info) for every shingle in every document's prefix; info packs the number
-    of shingles n, the shingle's place among them and the document's l."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+    of shingles n, the shingle's place among them and the document's l. With ``marks``, shingles
+    without a mark are left out."""
+    shared = docs.sparkSession.sparkContext.broadcast((levels, marks))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, marks = shared.value
         for batch in batches:
             for k in range(0, len(batch), _ROWS):
                 kept, own, info = [], [], []
                 for items in _sets(batch.column(0).slice(k, _ROWS), words):
                     if len(items):
-                        ordered = _rare_first(items, shared.value)
+                        ordered = _rare_first(items, levels)
                         length, matches = _prefix(len(items), ordered, percent)
-                        kept.append(ordered[:length])
-                        own.append(np.full(length, _class_of(items)))
-                        info.append(_pack(len(items), np.arange(length), matches))
+                        place = np.arange(length) if marks is None else np.flatnonzero(_marked(ordered[:length], marks))
+                        kept.append(ordered[place])
+                        own.append(np.full(len(place), _class_of(items)))
+                        info.append(_pack(len(items), place, matches))
                 if kept:
                     yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(kept).view(np.int64),
                                                       "class": np.concatenate(own), "info": np.concatenate(info)})
@@ -167,7 +188,7 @@ def _aligned(n_a: Column, pos_a: Column, n_b: Column, pos_b: Column, percent: in
 
 def _agree(x: str, y: str, percent: int) -> Column:
     """Whether the sketches of two sets leave room for their similarity."""
-    differ = sum(F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in ("sketch_a", "sketch_b"))
+    differ = sum(F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in SKETCH)
     return (100 + percent) * differ <= (100 - percent) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
 
@@ -219,37 +240,66 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """(a, b): links between classes, enough to connect all that are connected."""
-    index = prefix_index(docs, frequency_levels(docs, words), words, percent)
-    # the holder with the fewest rarer shingles before this one is the most typical; the rank
-    # also carries its number of shingles
+def _typical(index: DataFrame) -> DataFrame:
+    """(shingle, hub, hub_n) for every shingle that several classes hold: the most typical holder is
+    the one with the fewest rarer shingles before this one."""
+    # the rank also carries the holder's number of shingles
     part = F.col("pos") * (1 << 16) / F.col("n")
     rank = F.shiftleft(part.cast("long"), 44) + F.shiftleft("n", 16) + F.col("class").bitwiseAND(F.lit(0xFFFF))
-    typical = (index.select("shingle", "class", *_unpacked()).groupBy("shingle").agg(
-        F.min_by("class", rank).alias("hub"), F.min(rank).alias("_r"), F.min("class").alias("_a"), F.max("class").alias("_b"))
-        .where("_a <> _b").select("shingle", "hub", F.shiftright("_r", 16).bitwiseAND(F.lit((1 << 28) - 1)).alias("hub_n")))
-    held = _stored(index.join(typical, "shingle").distinct().select("shingle", "class", "hub", "hub_n", *_unpacked()),
-                   "shared-shingles")
+    return (index.groupBy("shingle").agg(F.min_by("class", rank).alias("hub"), F.min(rank).alias("_r"),
+                                         F.min("class").alias("_a"), F.max("class").alias("_b"))
+            .where("_a <> _b").select("shingle", "hub", F.shiftright("_r", 16).bitwiseAND(F.lit((1 << 28) - 1)).alias("hub_n")))
+
+
+def _near_hub(held: DataFrame, percent: int) -> DataFrame:
+    """(a, b): classes and typical holders that share enough of their prefixes to be similar."""
+    return (held.where((F.col("class") != F.col("hub")) & _close(F.col("n"), F.col("hub_n"), percent))
+            .groupBy(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
+            .agg(F.count(F.lit(1)).alias("shared"), F.max(_rest(F.col("n"), F.col("l"), percent)).alias("rest"),
+                 F.max(F.col("n") + F.col("hub_n")).alias("n"))
+            .where(_likely(F.col("shared"), F.col("rest"), F.col("n"), percent)).select("a", "b"))
 
-    near_hub = (held.where((F.col("class") != F.col("hub")) & _close(F.col("n"), F.col("hub_n"), percent))
-                .groupBy(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
-                .agg(F.count(F.lit(1)).alias("shared"), F.max(_rest(F.col("n"), F.col("l"), percent)).alias("rest"),
-                     F.max(F.col("n") + F.col("hub_n")).alias("n"))
-                .where(_likely(F.col("shared"), F.col("rest"), F.col("n"), percent)).select("a", "b"))
-    first = verify(docs, classes, near_hub, words, percent)
 
-    # documents with a common label are connected: by a link to the same one, or to each other
-    links = first.where("linked")
+def _labels(links: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """(class, label) for linked classes: the least label among a class and those linked to it, at
+    first the classes themselves. Classes with a common label are connected."""
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label"))
-    own = labels.withColumnRenamed("a", "class")
-    hubs = labels.select(F.col("a").alias("hub"), F.col("label").alias("hub_label"))
-    sketches = classes.groupBy("class").agg(F.min("sketch_a").alias("sketch_a"), F.min("sketch_b").alias("sketch_b"))
-    labelled = (held.join(sketches, "class").join(own, "class", "left").join(hubs, "hub", "left").select(
-        "shingle", "class", "n", "pos", "l", "sketch_a", "sketch_b", F.coalesce("label", "class").alias("label"),
-        F.coalesce("hub_label", "hub").alias("hub_label")))
-    labelled = _stored(labelled, "labelled-shingles")
+    both = both.unionByName(links.select("a", F.col("a").alias("b"))).unionByName(links.select(F.col("b").alias("a"), "b"))
+    if labels is None:
+        return both.groupBy(F.col("a").alias("class")).agg(F.min("b").alias("label"))
+    known = labels.select(F.col("class").alias("b"), "label")
+    return (both.join(known, "b", "left").groupBy(F.col("a").alias("class"))
+            .agg(F.min(F.coalesce("label", "b")).alias("label")))
+
+
+def _labelled(held: DataFrame, labels: DataFrame) -> DataFrame:
+    hubs = labels.select(F.col("class").alias("hub"), F.col("label").alias("hub_label"))
+    return (held.join(labels, "class", "left").join(hubs, "hub", "left")
+            .withColumns({"label": F.coalesce("label", "class"), "hub_label": F.coalesce("hub_label", "hub")}))
+
+
+def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """(a, b): links between classes, enough to connect all that are connected."""
+    levels = frequency_levels(docs, words)
+    typical = _stored(_typical(prefix_index(docs, levels, words, percent).select("shingle", "class", *_unpacked())), "typical-holders")
+    index = prefix_index(docs, levels, words, percent, _marks(typical))
+    held = _stored(index.join(typical, "shingle").distinct().select("shingle", "class", "hub", "hub_n", *_unpacked()),
+                   "shared-shingles")
+
+    tested = verify(docs, classes, _near_hub(held, percent), words, percent)
+    labels = _stored(_labels(tested.where("linked"), None), "labels")
+    apart = held
+    for _ in range(HUB_ROUNDS - 1):
+        apart = _stored(_labelled(apart, labels).where("label <> hub_label").select("shingle", "class", "n", "pos", "l"), "apart")
+        apart = apart.join(_typical(apart), "shingle")
+        near = _near_hub(apart, percent).join(tested, ["a", "b"], "left_anti")
+        new = verify(docs, classes, near, words, percent)
+        tested = tested.unionByName(new)
+        labels = _stored(_labels(tested.where("linked"), labels), "labels")
+
+    sketches = classes.groupBy("class").agg(*[F.min(s).alias(s) for s in SKETCH])
+    labelled = _stored(_labelled(held, labels).join(sketches, "class").select(
+        "shingle", "class", "n", "pos", "l", *SKETCH, "label", "hub_label"), "labelled-shingles")
     # of two documents with different labels, at least one has another label than the typical holder
     left = labelled.where("label <> hub_label").alias("x")
     right = labelled.alias("y")
@@ -262,8 +312,8 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, per
         F.max(F.greatest(_rest(F.col("x.n"), F.col("x.l"), percent), _rest(F.col("y.n"), F.col("y.l"), percent))).alias("rest"),
         F.max(F.col("x.n") + F.col("y.n")).alias("n"))
     likely = shared.where((F.col("shared") >= F.col("needed")) & _likely(F.col("shared"), F.col("rest"), F.col("n"), percent))
-    rest = verify(docs, classes, likely.select("a", "b").join(first, ["a", "b"], "left_anti"), words, percent)
-    return links.unionByName(rest.where("linked")).select("a", "b")
+    rest = verify(docs, classes, likely.select("a", "b").join(tested, ["a", "b"], "left_anti"), words, percent)
+    return tested.unionByName(rest).where("linked").select("a", "b")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
