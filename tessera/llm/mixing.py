@@ -97,9 +97,11 @@ def plan_mixture(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), share: f
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mix: every document as often as its source's target asks for, columns unchanged."""
     _, sources = plan_mixture(docs, **options)
-    mixed = _with_sources(docs, sources).withColumn("_n", copies(_key(docs), F.col("_s.rate"), F.col("_s.seed")))
+    # all columns in one, so that none can clash with those added here
+    rows = docs.select(F.struct("*").alias("doc"), "source", _key(docs).alias("key"))
+    mixed = _with_sources(rows, sources).withColumn("_n", copies(F.col("key"), F.col("_s.rate"), F.col("_s.seed")))
     repeated = mixed.where("_n > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    return repeated.select(*docs.columns)
+    return repeated.select("doc.*")
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:

@@ -8,10 +8,9 @@ more required matches lets fewer pairs through to verification.
 Groups of many near copies would still give all their pairs. Two steps avoid that:
 documents with equal shingle sets count as one; and every document is first compared with the
 most typical holder of each shared shingle, then with the most typical of those that this left
-apart. Pairs that this connects already, directly or through others, need no
-comparison. Of all other pairs, 256-bit sketches rule out those
-that differ in too many shingles; pairs that share enough are verified on their whole shingle
-sets, so no link between unconnected documents is missed.
+apart. Pairs that this connects already, directly or through others, need no comparison. Of all
+other pairs, 256-bit sketches rule out those that differ in too many shingles; pairs that share
+enough are verified on their whole shingle sets, so no link between unconnected documents is missed.
 """
 
 from __future__ import annotations
@@ -343,9 +342,10 @@ def keep_one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = P
     """The document with the smallest id of each group, with all its columns: the first of those
     that share this id, and one without an id only if the whole group has none. Documents without
     words all stay."""
-    rows = _numbered(docs)
-    grouped = _stored(_grouped(rows, words, percent), "groups")
+    # all columns in one, so that none can clash with the row's number
+    rows = _numbered(docs.select(F.struct("*").alias("doc")))
+    grouped = _stored(_grouped(rows.select(ROW, "doc.doc_id", "doc.text"), words, percent), "groups")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
     first = grouped.where("group is not null").groupBy("group").agg(F.min_by(ROW, order).alias(ROW))
     kept = first.select(ROW).unionByName(grouped.where("group is null").select(ROW))
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    return rows.join(kept, ROW, "left_semi").select("doc.*")
