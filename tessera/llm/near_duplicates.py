@@ -280,10 +280,11 @@ def _labelled(held: DataFrame, labels: DataFrame) -> DataFrame:
 def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(a, b): links between classes, enough to connect all that are connected."""
     levels = frequency_levels(docs, words)
-    typical = _stored(_typical(prefix_index(docs, levels, words, percent).select("shingle", "class", *_unpacked())), "typical-holders")
-    index = prefix_index(docs, levels, words, percent, _marks(typical))
-    held = _stored(index.join(typical, "shingle").distinct().select("shingle", "class", "hub", "hub_n", *_unpacked()),
-                   "shared-shingles")
+    several = (prefix_index(docs, levels, words, percent).groupBy("shingle")
+               .agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a <> b"))
+    index = _stored(prefix_index(docs, levels, words, percent, _marks(several)), "prefix-index")
+    index = index.select("shingle", "class", *_unpacked())
+    held = _stored(index.join(_typical(index), "shingle").distinct(), "shared-shingles")
 
     tested = verify(docs, classes, _near_hub(held, percent), words, percent)
     labels = _stored(_labels(tested.where("linked"), None), "labels")
