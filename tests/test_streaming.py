@@ -6,14 +6,17 @@ operators over all delivered rows."""
 from __future__ import annotations
 
 import os
+import tracemalloc
 from datetime import datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.operators import enrich as E
 from tessera.operators import posts as P
 from tessera.operators.common import top_k_per_group
 from tessera.streaming import jobs as S
+from tessera.streaming.bursts import HistoryPerTag
 from tessera.streaming.sinks import read_batches
 
 from helpers import sorted_rows, table
@@ -134,6 +137,28 @@ def test_bursts_stand_out_from_the_hour_before(spark, tmp_path):
     assert len(want) > 5 and sorted_rows(got) == sorted(want)
 
 
+def test_bursts_of_a_steady_tag_need_little_memory():
+    """A tag in 4,000 minutes of one batch; pairing its minutes with each other would take 16 million rows."""
+    class Past:
+        kept = None
+        exists = lambda self: self.kept is not None
+        get = lambda self: self.kept
+        update = lambda self, value: setattr(self, "kept", value)
+
+    job = HistoryPerTag(least=3, factor=1.5, interval_s=60, history=60)
+    job._past = Past()
+    counts = {(60 * i, tag): 3 + i * i % 11 for i in range(4000) for tag in ("#a", "#b") if tag == "#a" or i % 50 == 0}
+    rows = pd.DataFrame([(start, tag, n) for (start, tag), n in counts.items()], columns=["start", "tag", "n"])
+    tracemalloc.start()
+    got = [r for part in (rows[rows["start"] < 90_000], rows[rows["start"] >= 90_000])
+           for found in job.handleInputRows((0,), iter([part]), None) for r in found.itertuples(index=False, name=None)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    means = {(start, tag): sum(counts.get((start - 60 * m, tag), 0) for m in range(1, 61)) / 60 for start, tag in counts}
+    assert sorted(got) == sorted((*key, n, means[key]) for key, n in counts.items() if n >= 1.5 * means[key])
+    assert len(got) > 100 and peak < 20e6
+
+
 def test_top_persons_equal_batch_top_k(spark, tmp_path):
     got, raw, tables = run_in_waves(spark, tmp_path, S.top_persons_per_interval, closing=True)
     lex = E.load_lexicon(spark.read.parquet(os.path.join(tables, "sentiment_lexicon.parquet")))
