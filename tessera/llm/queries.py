@@ -61,7 +61,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each document is predicted by word pairs of the whole corpus."""
+    """How well the rest of the corpus predicts each document, word by word."""
     return backoff.score_documents(_table(spark, folder, "documents"))
 
 
