@@ -209,26 +209,20 @@ def verify(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int = W
     holders = classes.join(wanted, "class").groupBy("class").agg(F.min(ROW).alias(ROW))
     holders = _stored(holders, "holders")
     listed = F.broadcast(holders) if holders.count() <= ID_ROWS else holders
-    texts = docs.select(ROW, "text").join(listed, ROW).select("class", "text")
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict({"class": batch.column(0), "items": pa.array(
-                [s.tobytes() for s in _sets(batch.column(1), words)], pa.binary())})
+    # texts take less room than their shingle sets, and travel with every pair
+    texts = _stored(docs.select(ROW, "text").join(listed, ROW).select("class", "text"), "texts-compared")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(_sets(batch.column(2), words), _sets(batch.column(3), words)):
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_pydict({"a": batch.column(0), "b": batch.column(1), "linked": pa.array(linked, pa.bool_())})
 
-    sets = _stored(texts.mapInArrow(collect, "class bigint, items binary"), "shingle-sets")
-    first = pairs.join(sets.select(F.col("class").alias("a"), F.col("items").alias("x")), "a")
-    both = first.join(sets.select(F.col("class").alias("b"), F.col("items").alias("y")), "b")
+    first = pairs.join(texts.select(F.col("class").alias("a"), F.col("text").alias("x")), "a")
+    both = first.join(texts.select(F.col("class").alias("b"), F.col("text").alias("y")), "b")
     return _stored(both.select("a", "b", "x", "y").mapInArrow(
         compare, "a bigint, b bigint, linked boolean").distinct(), "verified")
 
