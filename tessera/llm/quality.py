@@ -90,7 +90,8 @@ class Logistic:
     bias: float = 0.0
 
     def logit(self, flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        summed = np.concatenate([[0.0], np.cumsum(self.weights[flat])])
+        summed = np.zeros(len(flat) + 1)
+        np.cumsum(self.weights[flat], out=summed[1:])
         return summed[bounds[1:]] - summed[bounds[:-1]] + self.bias
 
 
@@ -106,11 +107,11 @@ def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def fit(rows: list[np.ndarray], labels: np.ndarray, size: int, steps: int = 200, ridge: float = 2e-3) -> Logistic:
     """Fit by gradient steps scaled to each feature's history."""
     flat, bounds = _flat(rows)
-    owner = np.repeat(np.arange(len(rows)), np.diff(bounds))
+    sizes = np.diff(bounds)
     model, seen, seen_bias = Logistic(np.zeros(size)), np.full(size, 1e-8), 1e-8
     for _ in range(steps):
         error = (_sigmoid(model.logit(flat, bounds)) - labels) / max(len(rows), 1)
-        slope = np.bincount(flat, error[owner], size) + ridge * model.weights
+        slope = np.bincount(flat, np.repeat(error, sizes), size) + ridge * model.weights
         seen += slope ** 2
         seen_bias += error.sum() ** 2
         model.weights -= 0.3 * slope / np.sqrt(seen)
@@ -194,7 +195,11 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
     if not (good >= 0).any():
         return QualityModel(Logistic(np.zeros(TEXT_SIZE)), Logistic(np.zeros(METADATA_SIZE)), np.array([5.0, 0.0, 0.0]))
     rows = lambda name: [np.asarray(x.values) for x in found[name].combine_chunks()]
-    return co_train(rows("text"), rows("metadata"), good)
+    model = co_train(rows("text"), rows("metadata"), good)
+    # later jobs need the memory of the samples
+    del found, good
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
