@@ -8,9 +8,11 @@ more required matches lets fewer pairs through to verification.
 Groups of many near copies would still give all their pairs. Two steps avoid that:
 documents with equal shingle sets count as one; and every document is first compared with the
 most typical holder of each shared shingle, then with the most typical of those that this left
-apart. Pairs that this connects already, directly or through others, need no comparison. Of all
-other pairs, 256-bit sketches rule out those that differ in too many shingles; pairs that share
-enough are verified on their whole shingle sets, so no link between unconnected documents is missed.
+apart. Pairs that this connects already, directly or through others, need no comparison. All other
+pairs meet only where their first shared shingle can be, not once for each one that they share.
+Sketches rule out those that differ in too many shingles: short ones where documents meet, then ones
+as long as the documents ask for. What remains is verified on whole shingle sets, so no link between
+unconnected documents is missed.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.hashed_counts import count_features
@@ -81,6 +83,19 @@ def _sketch_of(items: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def _long_sketch_of(items: np.ndarray) -> bytes:
+    """The same with a bit or more for each shingle, in a power of two."""
+    bits = max(64, 1 << (len(items) - 1).bit_length()) if len(items) else 64
+    odd = np.bincount((items & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def _differ(x: bytes, y: bytes) -> int:
+    """Bits in which two long sketches differ; the longer one is folded to the length of the other."""
+    a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+
+
 def _rare_first(items: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The shingles with their frequency level in the upper bits, sorted."""
     level = levels[(items & np.uint64(len(levels) - 1)).astype(np.int64)].astype(np.uint64)
@@ -88,17 +103,19 @@ def _rare_first(items: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def shingle_classes(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """(_row, doc_id, n_shingles, class, sketch_0, ...): documents with equal shingle sets have the
-    same class, a 64-bit digest of the set, and sketch. The class is null for documents without words."""
+    """(_row, doc_id, n_shingles, class, sketch_0, ..., long_sketch): documents with equal shingle sets have
+    the same class, a 64-bit digest of the set, and sketches. The class is null for documents without words."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            n, own, sketch = zip(*[(len(s), _class_of(s), _sketch_of(s)) for s in _sets(batch.column(2), words)])
+            n, own, sketch, long = zip(*[(len(s), _class_of(s), _sketch_of(s), _long_sketch_of(s))
+                                         for s in _sets(batch.column(2), words)])
             yield pa.RecordBatch.from_pydict({ROW: batch.column(0), "doc_id": batch.column(1), "n_shingles": pa.array(n, pa.int64()),
-                                              "class": pa.array(own, pa.int64()), **dict(zip(SKETCH, np.stack(sketch, 1)))})
+                                              "class": pa.array(own, pa.int64()), **dict(zip(SKETCH, np.stack(sketch, 1))),
+                                              "long_sketch": pa.array(long, pa.binary())})
 
     return docs.select(ROW, F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, ", ".join(f"{c} bigint" for c in (ROW, "doc_id", "n_shingles", "class", *SKETCH)))
+        digest, ", ".join(f"{c} bigint" for c in (ROW, "doc_id", "n_shingles", "class", *SKETCH)) + ", long_sketch binary")
 
 
 def frequency_levels(docs: DataFrame, words: int = WORDS, slots: int = SLOTS) -> np.ndarray:
@@ -178,11 +195,12 @@ def _close(n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
 
 
-def _aligned(n_a: Column, pos_a: Column, n_b: Column, pos_b: Column, percent: int) -> Column:
-    """Whether sets that share the shingles at these places can be similar: before and after
-    them, they share no more than the one with fewer shingles there has."""
-    most = F.least(pos_a, pos_b) + F.least(n_a - pos_a, n_b - pos_b)
-    return 100 * most >= percent * (n_a + n_b - most)
+def _first_shared(x: str, y: str, percent: int) -> Column:
+    """Whether a shingle can be the first that two similar sets share. They then share no more than
+    what follows it in each, and the shared shingle before it, if any, is not the same in both."""
+    most = F.least(F.col(f"{x}.n") - F.col(f"{x}.pos"), F.col(f"{y}.n") - F.col(f"{y}.pos"))
+    return ((100 + percent) * most >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n"))) & F.coalesce(
+        F.col(f"{x}.before") != F.col(f"{y}.before"), F.lit(True))
 
 
 def _agree(x: str, y: str, percent: int) -> Column:
@@ -227,6 +245,24 @@ def verify(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int = W
         compare, "a bigint, b bigint, linked boolean").distinct(), "verified")
 
 
+def _maybe_similar(classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose long sketches leave room for their similarity."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    known = _stored(classes.join(wanted, "class").groupBy("class").agg(
+        F.min(F.struct("n_shingles", "long_sketch")).alias("set")), "sketches-compared")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.array([_differ(x.as_py(), y.as_py()) for x, y in zip(batch.column(3), batch.column(4))], np.int64)
+            room = (100 + percent) * differ <= (100 - percent) * batch.column(2).to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(room))
+
+    both = (pairs.join(known.select(F.col("class").alias("a"), F.col("set").alias("x")), "a")
+            .join(known.select(F.col("class").alias("b"), F.col("set").alias("y")), "b"))
+    return both.select("a", "b", (F.col("x.n_shingles") + F.col("y.n_shingles")).alias("n"), F.col("x.long_sketch").alias("x"),
+                       F.col("y.long_sketch").alias("y")).mapInArrow(compare, "a bigint, b bigint")
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -292,21 +328,20 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int = WORDS, per
         labels = _stored(_labels(tested.where("linked"), labels), "labels")
 
     sketches = classes.groupBy("class").agg(*[F.min(s).alias(s) for s in SKETCH])
-    labelled = _stored(_labelled(held, labels).join(sketches, "class").select(
-        "shingle", "class", "n", "pos", "l", *SKETCH, "label", "hub_label"), "labelled-shingles")
+    # the shingle before is the last one that the document shares with any other
+    before = F.lag("shingle").over(Window.partitionBy("class").orderBy("pos"))
+    placed = held.withColumn("before", before).where(100 * (F.col("n") - F.col("pos")) >= percent * F.col("n"))
+    labelled = _stored(_labelled(placed, labels).join(sketches, "class").select(
+        "shingle", "class", "n", "pos", "before", *SKETCH, "label", "hub_label"), "labelled-shingles")
     # of two documents with different labels, at least one has another label than the typical holder
     left = labelled.where("label <> hub_label").alias("x")
     right = labelled.alias("y")
     met = left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
                     & ((F.col("y.label") == F.col("y.hub_label")) | (F.col("x.class") < F.col("y.class")))
-                    & _close(F.col("x.n"), F.col("y.n"), percent) & _agree("x", "y", percent)
-                    & _aligned(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"), percent))
-    shared = met.groupBy(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.max(F.least("x.l", "y.l")).alias("needed"),
-        F.max(F.greatest(_rest(F.col("x.n"), F.col("x.l"), percent), _rest(F.col("y.n"), F.col("y.l"), percent))).alias("rest"),
-        F.max(F.col("x.n") + F.col("y.n")).alias("n"))
-    likely = shared.where((F.col("shared") >= F.col("needed")) & _likely(F.col("shared"), F.col("rest"), F.col("n"), percent))
-    rest = verify(docs, classes, likely.select("a", "b").join(tested, ["a", "b"], "left_anti"), words, percent)
+                    & _first_shared("x", "y", percent) & _agree("x", "y", percent))
+    pairs = met.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
+    likely = _stored(_maybe_similar(classes, _stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs-met"), percent), "pairs-left")
+    rest = verify(docs, classes, likely, words, percent)
     return tested.unionByName(rest).where("linked").select("a", "b")
 
 
