@@ -29,6 +29,7 @@ WORD_SLOTS = 1 << 18
 _BINS = 16
 _LOUD = 4                # times that a ratio counts as much as a word
 _ROWS = 1000
+_BLOCK = 1 << 19         # features added up at once
 METADATA = ("source", "lang", "n_chars")
 _SEPARATES = separator_table(NOT_ALPHANUMERIC)
 
@@ -82,6 +83,13 @@ def metadata_features(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.stack(columns, 1)
 
 
+def _blocks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that have about ``_BLOCK`` features each."""
+    edges = np.searchsorted(bounds, np.arange(_BLOCK, bounds[-1], _BLOCK))
+    edges = np.unique(np.concatenate([[0], edges, [len(bounds) - 1]]))
+    return zip(edges[:-1], edges[1:])
+
+
 @dataclass
 class Logistic:
     """Logistic regression on sets of features."""
@@ -90,9 +98,15 @@ class Logistic:
     bias: float = 0.0
 
     def logit(self, flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        summed = np.zeros(len(flat) + 1)
-        np.cumsum(self.weights[flat], out=summed[1:])
-        return summed[bounds[1:]] - summed[bounds[:-1]] + self.bias
+        total, before = np.zeros(len(bounds) - 1), 0.0
+        for a, b in _blocks(bounds):
+            own = bounds[a:b + 1] - bounds[a]
+            # one running sum over all parts, so that their size changes no result
+            summed = np.concatenate([[before], self.weights[flat[bounds[a]:bounds[b]]]])
+            np.cumsum(summed, out=summed)
+            before = summed[-1]
+            total[a:b] = summed[own[1:]] - summed[own[:-1]]
+        return total + self.bias
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -111,7 +125,10 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, size: int, steps: int = 200,
     model, seen, seen_bias = Logistic(np.zeros(size)), np.full(size, 1e-8), 1e-8
     for _ in range(steps):
         error = (_sigmoid(model.logit(flat, bounds)) - labels) / max(len(rows), 1)
-        slope = np.bincount(flat, np.repeat(error, sizes), size) + ridge * model.weights
+        slope = np.zeros(size)
+        for a, b in _blocks(bounds):
+            np.add.at(slope, flat[bounds[a]:bounds[b]].astype(np.intp), np.repeat(error[a:b], sizes[a:b]))
+        slope += ridge * model.weights
         seen += slope ** 2
         seen_bias += error.sum() ** 2
         model.weights -= 0.3 * slope / np.sqrt(seen)
