@@ -5,7 +5,8 @@ other only its metadata (source, language, length). Both start from labelled doc
 each round, each labels the unlabelled documents it is surest about, and the other learns from
 them. At the end both are calibrated and combined on labelled documents that neither has seen.
 
-Training uses bounded samples on the driver; scoring runs over all documents where they lie.
+Training uses bounded samples in a single task, and only the finished model comes to the driver;
+scoring runs over all documents where they lie.
 """
 
 from __future__ import annotations
@@ -186,6 +187,16 @@ def co_train(text: list[np.ndarray], metadata: list[np.ndarray], labels: np.ndar
     return QualityModel(models[0], models[1], _calibrate(*logits, labels[held_out]))
 
 
+def _learn(samples: pa.Table) -> QualityModel:
+    """The model for samples (doc_id, good, text, metadata), the last two as feature numbers."""
+    samples = samples.sort_by("doc_id")
+    good = samples["good"].to_numpy()
+    if not (good >= 0).any():
+        return QualityModel(Logistic(np.zeros(TEXT_SIZE)), Logistic(np.zeros(METADATA_SIZE)), np.array([5.0, 0.0, 0.0]))
+    rows = lambda name: [np.asarray(x.values) for x in samples[name].combine_chunks()]
+    return co_train(rows("text"), rows("metadata"), good)
+
+
 def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_unlabelled: int = MAX_UNLABELLED) -> QualityModel:
     """Train on ``docs`` with the rows of ``labels`` (doc_id, good). Labels that are null or have no
     document are ignored. Without any usable label every document counts as good."""
@@ -205,18 +216,30 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
                 "metadata": pa.array([f.astype(np.int32) for f in metadata_features(batch)], pa.list_(pa.int32()))})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = (docs.select("doc_id", "text", *METADATA).join(chosen, "doc_id")
-             .mapInArrow(describe, f"doc_id {id_type}, good int, text array<int>, metadata array<int>")
-             .dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id"))
-    good = found["good"].to_numpy()
-    if not (good >= 0).any():
-        return QualityModel(Logistic(np.zeros(TEXT_SIZE)), Logistic(np.zeros(METADATA_SIZE)), np.array([5.0, 0.0, 0.0]))
-    rows = lambda name: [np.asarray(x.values) for x in found[name].combine_chunks()]
-    model = co_train(rows("text"), rows("metadata"), good)
-    # later jobs need the memory of the samples
-    del found, good
-    pa.default_memory_pool().release_unused()
-    return model
+    sample_type = f"doc_id {id_type}, good int, text array<int>, metadata array<int>"
+    samples = (docs.select("doc_id", "text", *METADATA).join(chosen, "doc_id")
+               .mapInArrow(describe, sample_type).dropDuplicates(["doc_id"]))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(filter(len, batches))
+        if found:
+            model = _learn(pa.Table.from_batches(found))
+            # later tasks need the memory of the samples
+            del found
+            pa.default_memory_pool().release_unused()
+            yield pa.RecordBatch.from_pydict({
+                "text": [model.text.weights], "text_bias": [float(model.text.bias)],
+                "metadata": [model.metadata.weights], "metadata_bias": [float(model.metadata.bias)],
+                "combined": [model.combined]})
+
+    # the samples are bounded, so one task can hold them
+    learned = samples.repartition(1).mapInArrow(
+        learn, "text array<double>, text_bias double, metadata array<double>, metadata_bias double, combined array<double>").toArrow()
+    if not len(learned):
+        return _learn(pa.table({"doc_id": pa.array([], pa.int64()), "good": pa.array([], pa.int32())}))
+    weights = lambda name: learned[name][0].values.to_numpy()
+    return QualityModel(Logistic(weights("text"), learned["text_bias"][0].as_py()),
+                        Logistic(weights("metadata"), learned["metadata_bias"][0].as_py()), weights("combined"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
